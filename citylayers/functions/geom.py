@@ -200,13 +200,17 @@ def point_distance(geom, px, py) -> Column:
     return F.when(inside_evenodd(g, px, py), F.lit(0.0)).otherwise(F.sqrt(d2))
 
 
-def within_distance(geom, px, py, dist: float) -> Column:
-    """Point at distance <= ``dist`` from a polygon (inside counts as 0)."""
+def within_distance(geom, px, py, dist: float, strict: bool = False) -> Column:
+    """Point at distance <= ``dist`` (< with ``strict``) from a polygon; a point
+    inside counts as distance 0."""
     g, px, py = _c(geom), _c(px), _c(py)
     d2 = float(dist) * float(dist)
-    return F.exists(geom_edges(g), lambda e: _seg_dist2(e, px, py) <= d2) | inside_evenodd(
-        g, px, py
-    )
+
+    def close(e):
+        d = _seg_dist2(e, px, py)
+        return d < d2 if strict else d <= d2
+
+    return F.exists(geom_edges(g), close) | inside_evenodd(g, px, py)
 
 
 # ---------------------------------------------------------------- polygon tests
@@ -295,3 +299,30 @@ def area(geom) -> Column:
 
 def vertex_count(geom) -> Column:
     return F.size(F.flatten(F.flatten(_c(geom)["parts"])))
+
+
+def segment_distance2(e, f) -> Column:
+    """Squared distance between two closed segments (0 when they meet)."""
+    d = F.least(
+        _seg_dist2(f, e["ax"], e["ay"]),
+        _seg_dist2(f, e["bx"], e["by"]),
+        _seg_dist2(e, f["ax"], f["ay"]),
+        _seg_dist2(e, f["bx"], f["by"]),
+    )
+    return F.when(segments_meet(e, f), F.lit(0.0)).otherwise(d)
+
+
+def polygons_within(a, b, dist: float) -> Column:
+    """Closed polygons at planar distance <= ``dist`` (0 when they share a point)."""
+    a, b = _c(a), _c(b)
+    d2 = float(dist) * float(dist)
+    eb = geom_edges(b)
+    near = F.exists(geom_edges(a), lambda e: F.exists(eb, lambda f: segment_distance2(e, f) <= d2))
+    a_in_b = F.exists(ring_starts(a), lambda v: inside_evenodd(b, v["x"], v["y"]))
+    b_in_a = F.exists(ring_starts(b), lambda v: inside_evenodd(a, v["x"], v["y"]))
+    return boxes_overlap(a, b, float(dist)) & (near | a_in_b | b_in_a)
+
+
+def vertices(geom) -> Column:
+    """Every vertex of every ring, closing vertices included."""
+    return F.flatten(F.flatten(_c(geom)["parts"]))

@@ -156,8 +156,10 @@ def near_point_pairs(
     distance: float,
     poly_geom: str = "geom",
     cell_size: float | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """(poly_id, point_id) where the point lies within ``distance`` of the polygon."""
+    """(poly_id, point_id) where the point lies within ``distance`` of the
+    polygon (closer than ``distance`` with ``strict``)."""
     a = polys.select(F.col(poly_id).alias("_lid"), F.col(poly_geom).alias("_lg"))
     p = points.select(
         F.col(point_id).alias("_pid"), F.col(x).alias("_px"), F.col(y).alias("_py")
@@ -166,11 +168,32 @@ def near_point_pairs(
     if cell_size is None:
         cell_size = estimate_cell_size(polys, poly_geom, distance)
     cand = candidate_pairs(a, p, "_lg", "_pg", float(distance), cell_size)
-    return cand.where(G.within_distance("_lg", "_px", "_py", distance)).select(
+    return cand.where(G.within_distance("_lg", "_px", "_py", distance, strict)).select(
         F.col("_lid").alias(poly_id), F.col("_pid").alias(point_id)
     )
 
 
+def near_polygon_pairs(
+    left: DataFrame,
+    left_id: str,
+    right: DataFrame,
+    right_id: str,
+    distance: float,
+    left_geom: str = "geom",
+    right_geom: str = "geom",
+    cell_size: float | None = None,
+) -> DataFrame:
+    """(left_id, right_id) for polygons at planar distance <= ``distance``."""
+    a = left.select(F.col(left_id).alias("_lid"), F.col(left_geom).alias("_lg"))
+    b = right.select(F.col(right_id).alias("_rid"), F.col(right_geom).alias("_rg"))
+    if cell_size is None:
+        cell_size = estimate_cell_size(right, right_geom, distance)
+    cand = candidate_pairs(a, b, "_lg", "_rg", float(distance), cell_size)
+    return cand.where(G.polygons_within("_lg", "_rg", distance)).select(
+        F.col("_lid").alias(left_id), F.col("_rid").alias(right_id)
+    )
+
+
 def spatial_filter(layer: DataFrame, layer_id: str, mask: DataFrame, mask_id: str, **kw) -> DataFrame:
     """Whole features of ``layer`` that intersect any mask piece (no clipping)."""
     hit = intersecting_pairs(layer, layer_id, mask, mask_id, **kw).select(layer_id)

@@ -118,7 +118,7 @@ def station_hoods(stations: DataFrame, hoods: DataFrame) -> DataFrame:
 def ingest_station_list(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw station export and save it; returns the saved table."""
     st = clean_stations(read_table(spark, root, "bike_stations"))
-    path = output_path(spark, "stations", out_dir)
+    path = output_path(spark, "stations", out_dir, root)
     write_layer(st, path)
     return spark.read.parquet(path)
 
@@ -165,8 +165,8 @@ def ingest_trips(spark: SparkSession, root: str, out_dir: str | None = None) ->
             "reason": invalid_reason(),
         }
     )
-    good_path = output_path(spark, "trips", out_dir)
-    bad_path = output_path(spark, "trips_quarantine", out_dir)
+    good_path = output_path(spark, "trips", out_dir, root)
+    bad_path = output_path(spark, "trips_quarantine", out_dir, root)
     staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").partitionBy(
         "start_date"
     ).option("partitionOverwriteMode", "dynamic").parquet(good_path)
@@ -290,7 +290,7 @@ def station_activity_layer(spark: SparkSession, root: str, out_dir: str | None =
         ),
         C.WGS84,
     )
-    path = output_path(spark, "station_activity", out_dir)
+    path = output_path(spark, "station_activity", out_dir, root)
     write_layer(layer, path)
     return spark.read.parquet(path)
 
@@ -492,12 +492,18 @@ def station_pagerank(
     return ranks.select("station_id", "rank")
 
 
+def reproject_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Station points taken from degrees to state-plane feet."""
+    st = clean_stations(read_table(spark, root, "bike_stations"))
+    return stations_in_feet(st).select("station_id", "x", "y")
+
+
 def export_neighborhoods_geojson(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Neighbourhoods as line-delimited GeoJSON features, written one per line."""
     from ..sources.geojson import export_features
 
     hoods = neighborhood_layer(spark, root)
-    path = output_path(spark, "neighborhoods_geojson", out_dir)
+    path = output_path(spark, "neighborhoods_geojson", out_dir, root)
     feats = export_features(hoods, ["hood_id", "name"], id_col="hood_id")
     feats.select("feature").write.mode("overwrite").text(path)
     return feats.select("hood_id", "feature")

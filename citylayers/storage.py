@@ -8,6 +8,7 @@ which on a cluster names shared storage that survives executor loss.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
-def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """Folder for a job's written output."""
-    base = out_dir if out_dir else os.path.join(checkpoint_root(spark), "citylayers")
+def output_path(
+    spark: SparkSession, name: str, out_dir: str | None = None, source: str | None = None
+) -> str:
+    """Folder for a job's written output.
+
+    Without ``out_dir`` the folder sits in the shared checkpoint folder, under
+    a short digest of the source store, so outputs of different stores never
+    mix in one table.
+    """
+    if out_dir:
+        return os.path.join(out_dir, name)
+    base = os.path.join(checkpoint_root(spark), "citylayers")
+    if source:
+        base = os.path.join(base, hashlib.sha1(source.encode()).hexdigest()[:12])
     return os.path.join(base, name)
 
 
