@@ -37,6 +37,19 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _bound(fn, **inputs) -> Column:
+    """Evaluate ``fn`` over the given columns passed in as one lambda argument.
+
+    Predicates of a join compare columns of both sides inside nested lambdas.
+    Handing those columns to a single outer higher-order function, instead of
+    letting inner lambdas capture them, keeps every input a direct argument of
+    the expression, so the optimizer always sees that the predicate needs both
+    sides and never pushes part of it below the join.
+    """
+    probe = F.array(F.struct(*[_c(v).alias(k) for k, v in inputs.items()]))
+    return F.exists(probe, lambda q: F.coalesce(fn(q), F.lit(False)))
+
+
 # ---------------------------------------------------------------- constructors
 
 
@@ -171,14 +184,22 @@ def _in_box(g: Column, px: Column, py: Column) -> Column:
 
 def strictly_contains(geom, px, py) -> Column:
     """Point strictly inside: even-odd inside and on no edge."""
-    g, px, py = _c(geom), _c(px), _c(py)
-    return _in_box(g, px, py) & inside_evenodd(g, px, py) & ~on_boundary(g, px, py)
+
+    def test(q):
+        g, x, y = q["g"], q["x"], q["y"]
+        return _in_box(g, x, y) & inside_evenodd(g, x, y) & ~on_boundary(g, x, y)
+
+    return _bound(test, g=geom, x=px, y=py)
 
 
 def covers_point(geom, px, py) -> Column:
     """Point inside or on the boundary."""
-    g, px, py = _c(geom), _c(px), _c(py)
-    return _in_box(g, px, py) & (on_boundary(g, px, py) | inside_evenodd(g, px, py))
+
+    def test(q):
+        g, x, y = q["g"], q["x"], q["y"]
+        return _in_box(g, x, y) & (on_boundary(g, x, y) | inside_evenodd(g, x, y))
+
+    return _bound(test, g=geom, x=px, y=py)
 
 
 def _seg_dist2(e, px: Column, py: Column) -> Column:
@@ -203,14 +224,18 @@ def point_distance(geom, px, py) -> Column:
 def within_distance(geom, px, py, dist: float, strict: bool = False) -> Column:
     """Point at distance <= ``dist`` (< with ``strict``) from a polygon; a point
     inside counts as distance 0."""
-    g, px, py = _c(geom), _c(px), _c(py)
     d2 = float(dist) * float(dist)
 
-    def close(e):
-        d = _seg_dist2(e, px, py)
-        return d < d2 if strict else d <= d2
+    def test(q):
+        g, x, y = q["g"], q["x"], q["y"]
+
+        def close(e):
+            d = _seg_dist2(e, x, y)
+            return d < d2 if strict else d <= d2
+
+        return F.exists(geom_edges(g), close) | inside_evenodd(g, x, y)
 
-    return F.exists(geom_edges(g), close) | inside_evenodd(g, px, py)
+    return _bound(test, g=geom, x=px, y=py)
 
 
 # ---------------------------------------------------------------- polygon tests
@@ -261,12 +286,16 @@ def intersects(a, b) -> Column:
     Either some pair of edges meets, or a ring of one lies inside the other;
     probing the first vertex of every ring covers the second case.
     """
-    a, b = _c(a), _c(b)
-    eb = geom_edges(b)
-    edges_meet = F.exists(geom_edges(a), lambda e: F.exists(eb, lambda f: segments_meet(e, f)))
-    a_in_b = F.exists(ring_starts(a), lambda v: inside_evenodd(b, v["x"], v["y"]))
-    b_in_a = F.exists(ring_starts(b), lambda v: inside_evenodd(a, v["x"], v["y"]))
-    return boxes_overlap(a, b) & (edges_meet | a_in_b | b_in_a)
+
+    def test(q):
+        a, b = q["a"], q["b"]
+        eb = geom_edges(b)
+        edges_meet = F.exists(geom_edges(a), lambda e: F.exists(eb, lambda f: segments_meet(e, f)))
+        a_in_b = F.exists(ring_starts(a), lambda v: inside_evenodd(b, v["x"], v["y"]))
+        b_in_a = F.exists(ring_starts(b), lambda v: inside_evenodd(a, v["x"], v["y"]))
+        return edges_meet | a_in_b | b_in_a
+
+    return boxes_overlap(a, b) & _bound(test, a=a, b=b)
 
 
 # ---------------------------------------------------------------- measures
@@ -314,13 +343,17 @@ def segment_distance2(e, f) -> Column:
 
 def polygons_within(a, b, dist: float) -> Column:
     """Closed polygons at planar distance <= ``dist`` (0 when they share a point)."""
-    a, b = _c(a), _c(b)
     d2 = float(dist) * float(dist)
-    eb = geom_edges(b)
-    near = F.exists(geom_edges(a), lambda e: F.exists(eb, lambda f: segment_distance2(e, f) <= d2))
-    a_in_b = F.exists(ring_starts(a), lambda v: inside_evenodd(b, v["x"], v["y"]))
-    b_in_a = F.exists(ring_starts(b), lambda v: inside_evenodd(a, v["x"], v["y"]))
-    return boxes_overlap(a, b, float(dist)) & (near | a_in_b | b_in_a)
+
+    def test(q):
+        a, b = q["a"], q["b"]
+        eb = geom_edges(b)
+        near = F.exists(geom_edges(a), lambda e: F.exists(eb, lambda f: segment_distance2(e, f) <= d2))
+        a_in_b = F.exists(ring_starts(a), lambda v: inside_evenodd(b, v["x"], v["y"]))
+        b_in_a = F.exists(ring_starts(b), lambda v: inside_evenodd(a, v["x"], v["y"]))
+        return near | a_in_b | b_in_a
+
+    return boxes_overlap(a, b, float(dist)) & _bound(test, a=a, b=b)
 
 
 def vertices(geom) -> Column:
