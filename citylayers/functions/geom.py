@@ -68,19 +68,32 @@ def point(x, y) -> Column:
     return F.when(x.isNotNull() & y.isNotNull(), g)
 
 
+def let(value: Column, fn) -> Column:
+    """``fn(v)`` with ``value`` evaluated once and bound to ``v``.
+
+    Expressions inside higher-order functions are not de-duplicated, so a
+    value used several times is bound through a one-element array instead.
+    """
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
 def rebuild(kind: Column, parts: Column) -> Column:
     """A geometry from a kind and parts, with its bounding box recomputed."""
-    verts = F.flatten(F.flatten(parts))
-    xs = F.transform(verts, lambda v: v["x"])
-    ys = F.transform(verts, lambda v: v["y"])
-    return F.struct(
-        kind.alias("kind"),
-        F.array_min(xs).alias("xmin"),
-        F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"),
-        F.array_max(ys).alias("ymax"),
-        parts.alias("parts"),
-    )
+
+    def build(p):
+        verts = F.flatten(F.flatten(p))
+        xs = F.transform(verts, lambda v: v["x"])
+        ys = F.transform(verts, lambda v: v["y"])
+        return F.struct(
+            kind.alias("kind"),
+            F.array_min(xs).alias("xmin"),
+            F.array_min(ys).alias("ymin"),
+            F.array_max(xs).alias("xmax"),
+            F.array_max(ys).alias("ymax"),
+            p.alias("parts"),
+        )
+
+    return let(parts, build)
 
 
 def map_vertices(geom, fn) -> Column:
@@ -141,14 +154,17 @@ def ring_starts(geom) -> Column:
 
 def _crossings(ring: Column, px: Column, py: Column) -> Column:
     """Ray crossings to the right of (px, py) by one ring (PNPOLY rule)."""
+    return _edge_crossings(ring_edges(ring), px, py)
 
+
+def _edge_crossings(edges: Column, px: Column, py: Column) -> Column:
     def hit(e):
         up = e["by"] > e["ay"]
         straddle = (e["ay"] > py) != (e["by"] > py)
         cross = (e["bx"] - e["ax"]) * (py - e["ay"]) - (px - e["ax"]) * (e["by"] - e["ay"])
         return straddle & ((cross > 0) == up)
 
-    return F.size(F.filter(ring_edges(ring), hit))
+    return F.size(F.filter(edges, hit))
 
 
 def _on_segment(e, px: Column, py: Column) -> Column:
@@ -182,24 +198,40 @@ def _in_box(g: Column, px: Column, py: Column) -> Column:
     return (px >= g["xmin"]) & (px <= g["xmax"]) & (py >= g["ymin"]) & (py <= g["ymax"])
 
 
+def part_edges(geom) -> Column:
+    """Edges grouped by part: ``array<array<edge>>`` (all rings of a part together)."""
+    g = _c(geom)
+    return F.transform(g["parts"], lambda p: F.flatten(F.transform(p, ring_edges)))
+
+
+def _inside_by_part_edges(pe: Column, x: Column, y: Column) -> Column:
+    return F.exists(pe, lambda es: _edge_crossings(es, x, y) % 2 == 1)
+
+
+def _on_part_edges(pe: Column, x: Column, y: Column) -> Column:
+    return F.exists(pe, lambda es: F.exists(es, lambda e: _on_segment(e, x, y)))
+
+
 def strictly_contains(geom, px, py) -> Column:
     """Point strictly inside: even-odd inside and on no edge."""
+    g = _c(geom)
 
     def test(q):
-        g, x, y = q["g"], q["x"], q["y"]
-        return _in_box(g, x, y) & inside_evenodd(g, x, y) & ~on_boundary(g, x, y)
+        x, y = q["x"], q["y"]
+        return _inside_by_part_edges(q["pe"], x, y) & ~_on_part_edges(q["pe"], x, y)
 
-    return _bound(test, g=geom, x=px, y=py)
+    return _in_box(g, _c(px), _c(py)) & _bound(test, pe=part_edges(g), x=px, y=py)
 
 
 def covers_point(geom, px, py) -> Column:
     """Point inside or on the boundary."""
+    g = _c(geom)
 
     def test(q):
-        g, x, y = q["g"], q["x"], q["y"]
-        return _in_box(g, x, y) & (on_boundary(g, x, y) | inside_evenodd(g, x, y))
+        x, y = q["x"], q["y"]
+        return _on_part_edges(q["pe"], x, y) | _inside_by_part_edges(q["pe"], x, y)
 
-    return _bound(test, g=geom, x=px, y=py)
+    return _in_box(g, _c(px), _c(py)) & _bound(test, pe=part_edges(g), x=px, y=py)
 
 
 def _seg_dist2(e, px: Column, py: Column) -> Column:
@@ -227,15 +259,16 @@ def within_distance(geom, px, py, dist: float, strict: bool = False) -> Column:
     d2 = float(dist) * float(dist)
 
     def test(q):
-        g, x, y = q["g"], q["x"], q["y"]
+        x, y = q["x"], q["y"]
 
         def close(e):
             d = _seg_dist2(e, x, y)
             return d < d2 if strict else d <= d2
 
-        return F.exists(geom_edges(g), close) | inside_evenodd(g, x, y)
+        pe = q["pe"]
+        return F.exists(pe, lambda es: F.exists(es, close)) | _inside_by_part_edges(pe, x, y)
 
-    return _bound(test, g=geom, x=px, y=py)
+    return _bound(test, pe=part_edges(geom), x=px, y=py)
 
 
 # ---------------------------------------------------------------- polygon tests
@@ -288,14 +321,16 @@ def intersects(a, b) -> Column:
     """
 
     def test(q):
-        a, b = q["a"], q["b"]
-        eb = geom_edges(b)
-        edges_meet = F.exists(geom_edges(a), lambda e: F.exists(eb, lambda f: segments_meet(e, f)))
-        a_in_b = F.exists(ring_starts(a), lambda v: inside_evenodd(b, v["x"], v["y"]))
-        b_in_a = F.exists(ring_starts(b), lambda v: inside_evenodd(a, v["x"], v["y"]))
+        pa, pb = q["pa"], q["pb"]
+        ea, eb = F.flatten(pa), F.flatten(pb)
+        edges_meet = F.exists(ea, lambda e: F.exists(eb, lambda f: segments_meet(e, f)))
+        a_in_b = F.exists(q["sa"], lambda v: _inside_by_part_edges(pb, v["x"], v["y"]))
+        b_in_a = F.exists(q["sb"], lambda v: _inside_by_part_edges(pa, v["x"], v["y"]))
         return edges_meet | a_in_b | b_in_a
 
-    return boxes_overlap(a, b) & _bound(test, a=a, b=b)
+    return boxes_overlap(a, b) & _bound(
+        test, pa=part_edges(a), pb=part_edges(b), sa=ring_starts(a), sb=ring_starts(b)
+    )
 
 
 # ---------------------------------------------------------------- measures
@@ -346,14 +381,16 @@ def polygons_within(a, b, dist: float) -> Column:
     d2 = float(dist) * float(dist)
 
     def test(q):
-        a, b = q["a"], q["b"]
-        eb = geom_edges(b)
-        near = F.exists(geom_edges(a), lambda e: F.exists(eb, lambda f: segment_distance2(e, f) <= d2))
-        a_in_b = F.exists(ring_starts(a), lambda v: inside_evenodd(b, v["x"], v["y"]))
-        b_in_a = F.exists(ring_starts(b), lambda v: inside_evenodd(a, v["x"], v["y"]))
+        pa, pb = q["pa"], q["pb"]
+        ea, eb = F.flatten(pa), F.flatten(pb)
+        near = F.exists(ea, lambda e: F.exists(eb, lambda f: segment_distance2(e, f) <= d2))
+        a_in_b = F.exists(q["sa"], lambda v: _inside_by_part_edges(pb, v["x"], v["y"]))
+        b_in_a = F.exists(q["sb"], lambda v: _inside_by_part_edges(pa, v["x"], v["y"]))
         return near | a_in_b | b_in_a
 
-    return boxes_overlap(a, b, float(dist)) & _bound(test, a=a, b=b)
+    return boxes_overlap(a, b, float(dist)) & _bound(
+        test, pa=part_edges(a), pb=part_edges(b), sa=ring_starts(a), sb=ring_starts(b)
+    )
 
 
 def vertices(geom) -> Column:

@@ -21,16 +21,27 @@ from ..functions import crs as C
 from ..functions import geom as G
 
 
+_CELL_SIZES: dict = {}
+
+
 def estimate_cell_size(df: DataFrame, geom: str = "geom", grow: float = 0.0) -> float:
-    """Grid cell size near the median box extent of ``df`` (one small aggregate)."""
+    """Grid cell size near the median box extent of ``df`` plus twice ``grow``.
+
+    The median comes from one small aggregate over the box fields only, and is
+    remembered per plan, so joining the same layer again costs no job.
+    """
+    key = (df.semanticHash(), geom)
+    if key not in _CELL_SIZES:
+        _CELL_SIZES[key] = _median_extent(df, geom)
+    cell = _CELL_SIZES[key] + 2.0 * grow
+    return cell if cell > 0 else 1.0
+
+
+def _median_extent(df: DataFrame, geom: str) -> float:
     g = F.col(geom)
     ext = F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"])
     row = df.where(g.isNotNull()).select(F.percentile_approx(ext, 0.5, 1000).alias("m")).first()
-    median = float(row["m"]) if row is not None and row["m"] is not None else 0.0
-    cell = median + 2.0 * grow
-    if cell <= 0:
-        cell = 1.0
-    return cell
+    return float(row["m"]) if row is not None and row["m"] is not None else 0.0
 
 
 def _cell_index(v: Column, cell: float) -> Column:

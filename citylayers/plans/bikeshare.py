@@ -61,19 +61,34 @@ def normalize_bike_type(col="bike_type"):
     return F.lower(F.trim(F.col(col)))
 
 
-def station_counts(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(starts, ends) per station over distinct trips; NULL stations are skipped."""
+def station_activity(trips: DataFrame) -> DataFrame:
+    """(station_id, starts, ends) over distinct trips, in one aggregation.
+
+    Each trip becomes a start event and an end event; NULL stations are
+    skipped.  Starts and ends are 0 where a station has none of that kind.
+    """
     t = distinct_trips(trips.select("trip_id", "start_station", "end_station"))
-    starts = (
-        t.where(F.col("start_station").isNotNull())
-        .groupBy(F.col("start_station").alias("station_id"))
-        .agg(F.count(F.lit(1)).alias("starts"))
-    )
-    ends = (
-        t.where(F.col("end_station").isNotNull())
-        .groupBy(F.col("end_station").alias("station_id"))
-        .agg(F.count(F.lit(1)).alias("ends"))
+    ev = t.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("start_station").alias("station_id"), F.lit(1).alias("s"), F.lit(0).alias("e")),
+                F.struct(F.col("end_station").alias("station_id"), F.lit(0).alias("s"), F.lit(1).alias("e")),
+            )
+        ).alias("ev")
+    ).select("ev.*")
+    return (
+        ev.where(F.col("station_id").isNotNull())
+        .groupBy("station_id")
+        .agg(F.sum("s").cast("long").alias("starts"), F.sum("e").cast("long").alias("ends"))
     )
+
+
+def station_counts(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(starts, ends) per station over distinct trips; NULL stations are skipped
+    and stations with none of a kind have no row in that table."""
+    act = station_activity(trips)
+    starts = act.where(F.col("starts") > 0).select("station_id", "starts")
+    ends = act.where(F.col("ends") > 0).select("station_id", "ends")
     return starts, ends
 
 
@@ -84,11 +99,9 @@ def throughput(trips: DataFrame) -> DataFrame:
     none, and then so is ``total``.  A station that only starts trips has no
     row.
     """
-    starts, ends = station_counts(trips)
-    j = ends.join(starts, "station_id", "left")
-    return j.select(
-        "station_id", "ends", "starts", (F.col("ends") + F.col("starts")).alias("total")
-    )
+    act = station_activity(trips).where(F.col("ends") > 0)
+    starts = F.when(F.col("starts") > 0, F.col("starts"))
+    return act.select("station_id", "ends", starts.alias("starts"), (F.col("ends") + starts).alias("total"))
 
 
 def stations_in_feet(stations: DataFrame) -> DataFrame:
@@ -258,9 +271,10 @@ def neighborhood_ridership(spark: SparkSession, root: str) -> DataFrame:
     thr = throughput(read_table(spark, root, "bike_trips")).select("station_id", "total")
     rated = st.join(thr, "station_id").where(F.col("total").isNotNull())
     hoods = neighborhood_layer(spark, root)
-    tagged = rated.select("station_id", "lon", "lat", "total").join(
-        station_hoods(rated, hoods), "station_id", "left"
-    )
+    placed = station_hoods(st.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), hoods)
+    tagged = rated.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
+        "station_id", "total"
+    ).join(placed, "station_id", "left")
     per_hood = tagged.groupBy("hood_id").agg(
         F.sum("total").alias("trips"), F.count(F.lit(1)).alias("stations")
     )
@@ -278,8 +292,8 @@ def station_activity_layer(spark: SparkSession, root: str, out_dir: str | None =
     """Station layer with trips started and ended, saved for mapping."""
     raw = read_table(spark, root, "bike_stations")
     st = raw.where(F.col("station_id").isNotNull()).dropDuplicates(["station_id"])
-    starts, ends = station_counts(read_table(spark, root, "bike_trips"))
-    j = st.join(starts, "station_id", "left").join(ends, "station_id", "left")
+    act = station_activity(read_table(spark, root, "bike_trips"))
+    j = st.join(act, "station_id", "left")
     layer = C.with_crs(
         j.select(
             "station_id",

@@ -28,7 +28,7 @@ from ..operators import spatial as SP
 from ..operators import tables as TB
 from ..operators.validity import repair, validity_reason
 from ..sources.layers import write_layer
-from ..storage import output_path
+from ..storage import ensure_checkpoint_dir, output_path
 from .census import BLACK_NON_HISPANIC, HISPANIC, TOTAL_POPULATION, select_facts
 from .store import read_layer
 
@@ -133,7 +133,10 @@ def allocation_rows(
     lots = read_layer(spark, root, "tax_lots").select(
         "lot_id", "units_res", "res_area", adjusted_residential_area_expr().cast("double").alias("ara")
     )
-    rows = assign_lots(spark, root).join(lots, "lot_id")
+    ensure_checkpoint_dir(spark)
+    # three branches read the lot x zone rows: materialise them once in the
+    # shared checkpoint folder instead of repeating both grid joins
+    rows = assign_lots(spark, root).join(lots, "lot_id").checkpoint(eager=True)
     bg_tot = _zone_totals(rows, "bg_geoid", "bg")
     tr_tot = _zone_totals(rows, "tract_geoid", "tract")
     bg_pop = _zone_populations(spark, root, "block group", "bg_geoid", measures, year)
@@ -259,32 +262,31 @@ def _zone_exposure(spark: SparkSession, root: str, measures: Mapping[str, str],
 
 
 def _lot_exposure(rows: DataFrame, spark: SparkSession, root: str, measures) -> DataFrame:
+    """Allocated population on residential rows per flood label, for every
+    measure in one aggregation (a row counts for a measure when it is
+    residential under that measure's allocation)."""
     lots = lots_in_degrees(spark, root).select("lot_id", "geom")
     tagged = flood_tag(lots, "lot_id", flood_layer(spark, root)).select("lot_id", "flood_plain")
     res = rows.join(tagged, "lot_id", "left")
     aggs = []
     for m in measures:
-        aggs.append(TB.total(f"{m}_bg_alloc").cast("double").alias(f"{m}_bg_dasym"))
-        aggs.append(TB.total(f"{m}_tract_alloc").cast("double").alias(f"{m}_tract_dasym"))
+        is_res, _ = residential_flags(F.col(f"{m}_bg_alloc"), F.col(f"{m}_tract_alloc"))
+        aggs.append(F.count_if(is_res).alias(f"{m}_rows"))
+        aggs.append(TB.total(F.when(is_res, F.col(f"{m}_bg_alloc"))).cast("double").alias(f"{m}_bg_dasym"))
+        aggs.append(TB.total(F.when(is_res, F.col(f"{m}_tract_alloc"))).cast("double").alias(f"{m}_tract_dasym"))
     return res.groupBy("flood_plain").agg(*aggs)
 
 
-def _residential(rows: DataFrame, measure: str) -> DataFrame:
-    res, _ = residential_flags(F.col(f"{measure}_bg_alloc"), F.col(f"{measure}_tract_alloc"))
-    return rows.where(res)
-
-
 def lot_flood_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Allocated population on residential lots inside and outside the plain."""
-    rows = _residential(allocation_rows(spark, root), "pop")
-    out = _lot_exposure(rows, spark, root, ["pop"])
-    return out.select(
+    out = _lot_exposure(allocation_rows(spark, root), spark, root, ["pop"])
+    return out.where(F.col("pop_rows") > 0).select(
         "flood_plain", F.col("pop_bg_dasym").alias("pop_bg_dasym"), F.col("pop_tract_dasym").alias("pop_tract_dasym")
     )
 
 
 def _study(spark: SparkSession, root: str, measures: Mapping[str, str], year: int, out_dir, write: bool):
-    rows = allocation_rows(spark, root, measures, year).persist()
+    rows = allocation_rows(spark, root, measures, year)
     if write:
         lots = lots_in_degrees(spark, root).select("lot_id", "borough", "address", "geom")
         layer = rows.join(lots, "lot_id", "left")
@@ -292,22 +294,24 @@ def _study(spark: SparkSession, root: str, measures: Mapping[str, str], year: in
         pieces = flood_mask_pieces(spark, root)
         write_layer(pieces, output_path(spark, "flood_mask", out_dir, root))
     zone = _zone_exposure(spark, root, measures, year)
+    zone_wide = zone.groupBy("flood_plain").agg(
+        *[
+            F.max(F.when(F.col("level") == lvl, F.col(m))).alias(f"{m}_{tag}")
+            for m in measures
+            for lvl, tag in (("block group", "zbg"), ("tract", "ztract"))
+        ]
+    )
+    lot = _lot_exposure(rows, spark, root, list(measures))
+    joined = lot.join(zone_wide, "flood_plain", "left")
     out = None
     for m in measures:
-        lot = _lot_exposure(_residential(rows, m), spark, root, [m])
-        bg = zone.where(F.col("level") == "block group").select("flood_plain", F.col(m).alias("flood_pop_bg"))
-        tr = zone.where(F.col("level") == "tract").select("flood_plain", F.col(m).alias("flood_pop_tract"))
-        one = (
-            lot.join(tr, "flood_plain", "left")
-            .join(bg, "flood_plain", "left")
-            .select(
-                F.lit(m).alias("measure"),
-                "flood_plain",
-                F.col(f"{m}_bg_dasym").alias("flood_pop_bg_dasym"),
-                F.col(f"{m}_tract_dasym").alias("flood_pop_tract_dasym"),
-                "flood_pop_tract",
-                "flood_pop_bg",
-            )
+        one = joined.where(F.col(f"{m}_rows") > 0).select(
+            F.lit(m).alias("measure"),
+            "flood_plain",
+            F.col(f"{m}_bg_dasym").alias("flood_pop_bg_dasym"),
+            F.col(f"{m}_tract_dasym").alias("flood_pop_tract_dasym"),
+            F.col(f"{m}_ztract").alias("flood_pop_tract"),
+            F.col(f"{m}_zbg").alias("flood_pop_bg"),
         )
         out = one if out is None else out.unionByName(one)
     return out

@@ -19,6 +19,7 @@ from ..functions import geom as G
 from ..operators import overlay as O
 from ..operators import spatial as SP
 from ..operators import tables as TB
+from ..storage import ensure_checkpoint_dir
 from .store import SQ_FT_PER_ACRE, read_layer
 
 ASSAULT_PATTERN = "Assault"  # offence classes containing this word (case-sensitive)
@@ -74,6 +75,7 @@ def park_band_parcel_ids(
 ) -> DataFrame:
     """Ids of parcels that share a point with the band ``inner``..``outer`` feet
     from the parks (within ``outer`` of some park, at least ``inner`` from all)."""
+    ensure_checkpoint_dir(parcels.sparkSession)
     near = SP.near_polygon_pairs(parcels, "parcel_id", parks, "park_id", outer).select("parcel_id").distinct()
     cand = parcels.join(near, "parcel_id", "left_semi").select("parcel_id", "geom")
     verts = cand.select("parcel_id", F.posexplode(G.vertices("geom")).alias("vi", "v")).select(
@@ -81,8 +83,16 @@ def park_band_parcel_ids(
     )
     verts = verts.withColumn("vid", F.concat_ws("/", "parcel_id", "vi"))
     too_close = SP.near_point_pairs(parks, "park_id", verts, "vid", "x", "y", inner, strict=True)
-    far_vertex = verts.join(too_close, "vid", "left_anti").select("parcel_id").distinct()
-    rest = cand.join(far_vertex, "parcel_id", "left_anti")
+    # a parcel with a vertex at least ``inner`` from every park touches the band
+    flagged = (
+        verts.join(too_close.select("vid").distinct().withColumn("_close", F.lit(True)), "vid", "left")
+        .groupBy("parcel_id")
+        .agg(F.max(F.col("_close").isNull()).alias("far_vertex"))
+        .join(cand, "parcel_id")
+        .checkpoint(eager=True)
+    )
+    far_vertex = flagged.where("far_vertex").select("parcel_id")
+    rest = flagged.where(~F.col("far_vertex")).select("parcel_id", "geom")
     covering = SP.near_polygon_pairs(rest, "parcel_id", parks, "park_id", inner)
     rings = O.buffer_rings(parks.select("park_id", "geom"), "park_id", inner, per_quarter, circumscribe=True)
     buf_edges = O.ring_edges_table(rings, 1).withColumnRenamed("fid", "park_id")
