@@ -10,12 +10,17 @@ from __future__ import annotations
 import os
 
 HERE = os.path.dirname(os.path.abspath(__file__))
+FOLDERS = [HERE, os.path.join(os.path.dirname(os.path.dirname(HERE)), "streaming", "sql")]
 
 
 def reference_sql(name: str) -> str:
-    with open(os.path.join(HERE, f"{name}.sql")) as f:
-        return f.read()
+    for folder in FOLDERS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path) as f:
+                return f.read()
+    raise KeyError(name)
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(HERE) if f.endswith(".sql"))
+    return sorted(f[:-4] for folder in FOLDERS for f in os.listdir(folder) if f.endswith(".sql"))

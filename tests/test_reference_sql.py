@@ -7,10 +7,11 @@ import pytest
 import compare as CMP
 from citylayers.plans import bikeshare, census, crime, floods, sites, store, violations
 from citylayers.plans.sql import available, reference_sql
+from citylayers.streaming import trips as stream_trips
 from conftest import data_dir
 
 JOBS = {}
-for module in (bikeshare, census, crime, floods, sites, store, violations):
+for module in (bikeshare, census, crime, floods, sites, store, violations, stream_trips):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
