@@ -521,3 +521,61 @@ def export_neighborhoods_geojson(spark: SparkSession, root: str, out_dir: str |
     feats = export_features(hoods, ["hood_id", "name"], id_col="hood_id")
     feats.select("feature").write.mode("overwrite").text(path)
     return feats.select("hood_id", "feature")
+
+
+HOURS_PER_WEEK = 168
+
+
+def hourly_departures(trips: DataFrame) -> DataFrame:
+    """(station_id, hour, departures) with ``hour`` in whole UTC hours since the epoch."""
+    t = distinct_trips(trips.select("trip_id", "start_station", "start_time")).where(
+        F.col("start_station").isNotNull()
+    )
+    hour = F.floor(F.unix_seconds("start_time") / 3600).cast("long")
+    return t.groupBy(F.col("start_station").alias("station_id"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("departures")
+    )
+
+
+def seasonal_forecast(
+    departures: DataFrame, first_hour: int, last_hour: int, horizon_hours: int = HOURS_PER_WEEK
+) -> DataFrame:
+    """Forecast departures per station for the ``horizon_hours`` after
+    ``last_hour`` as the mean count of the same hour of the week over the
+    history ``first_hour``..``last_hour`` (hours without trips count as 0)."""
+    hist = departures.where((F.col("hour") >= first_hour) & (F.col("hour") <= last_hour))
+    slot = F.col("hour") % HOURS_PER_WEEK
+    sums = hist.groupBy("station_id", slot.alias("slot")).agg(F.sum("departures").alias("n"))
+    # how often each hour of the week occurs in the history window
+    occurrences = (
+        F.floor((F.lit(last_hour) - F.col("slot")) / HOURS_PER_WEEK)
+        - F.floor((F.lit(first_hour) - 1 - F.col("slot")) / HOURS_PER_WEEK)
+    )
+    means = sums.select("station_id", "slot", (F.col("n") / occurrences).alias("mean"))
+    stations = hist.select("station_id").distinct()
+    target = stations.select(
+        "station_id", F.explode(F.sequence(F.lit(last_hour + 1), F.lit(last_hour + horizon_hours))).alias("hour")
+    ).withColumn("slot", F.col("hour") % HOURS_PER_WEEK)
+    out = target.join(means, ["station_id", "slot"], "left")
+    return out.select(
+        "station_id",
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        F.coalesce(F.col("mean"), F.lit(0.0)).alias("expected_departures"),
+    )
+
+
+def station_demand_forecast(
+    spark: SparkSession, root: str, horizon_hours: int = HOURS_PER_WEEK
+) -> DataFrame:
+    """Expected departures per station for each hour of the week after the feed ends.
+
+    A seasonal mean: for every station and hour of the week, the average
+    number of departures in that hour over the weeks of history.  The history
+    window is read from the feed (two scalars); everything else is one
+    aggregation and one join.
+    """
+    dep = hourly_departures(read_table(spark, root, "bike_trips")).persist()
+    span = dep.agg(F.min("hour"), F.max("hour")).first()
+    if span[0] is None:
+        return seasonal_forecast(dep, 0, -1, horizon_hours)
+    return seasonal_forecast(dep, int(span[0]), int(span[1]), horizon_hours)

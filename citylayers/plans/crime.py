@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import crs as C
 from ..functions import geom as G
 from ..operators import spatial as SP
 from ..sources.layers import write_layer
-from ..storage import output_path
+from ..storage import ensure_checkpoint_dir, output_path
 from .sites import crime_points_layer
 from .store import read_layer
 
@@ -49,3 +49,88 @@ def assign_regions(spark: SparkSession, root: str, out_dir: str | None = None) -
     path = output_path(spark, "crime_regions", out_dir, root)
     write_layer(layer, path)
     return spark.read.parquet(path).select("incident_id", "hood_id", "tract_geoid")
+
+
+def hotspot_cells(points: DataFrame, cell: float, min_incidents: int) -> DataFrame:
+    """Grid cells holding at least ``min_incidents`` points: (cx, cy, incidents, sums)."""
+    c = points.select(
+        F.floor(F.col("x") / cell).cast("long").alias("cx"),
+        F.floor(F.col("y") / cell).cast("long").alias("cy"),
+        "x",
+        "y",
+    )
+    cells = c.groupBy("cx", "cy").agg(
+        F.count(F.lit(1)).alias("incidents"), F.sum("x").alias("sx"), F.sum("y").alias("sy")
+    )
+    return cells.where(F.col("incidents") >= min_incidents)
+
+
+def label_components(cells: DataFrame, max_rounds: int = 500, checkpoint_every: int = 4) -> DataFrame:
+    """Connected components of grid cells that touch (8-neighbourhood).
+
+    Every cell starts with its own key as label and repeatedly takes the
+    smallest label among itself and its neighbours: one explode of the nine
+    neighbour keys, one equi-join and one aggregation per round, until no
+    label changes.  Rounds needed grow with the widest cluster in cells, not
+    with the number of incidents; the labels are checkpointed every few rounds
+    to keep lineage short.
+    """
+    spark = cells.sparkSession
+    ensure_checkpoint_dir(spark)
+    key = F.col("cx") * F.lit(1 << 32) + F.col("cy")
+    labels = cells.select("cx", "cy", key.alias("label"))
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    for i in range(1, max_rounds + 1):
+        spread = labels.select(F.inline(offsets), "cx", "cy", "label").select(
+            (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "label"
+        )
+        new = (
+            spread.join(labels.select("cx", "cy"), ["cx", "cy"])
+            .groupBy("cx", "cy")
+            .agg(F.min("label").alias("label"))
+        )
+        if i % checkpoint_every == 0:
+            new = new.checkpoint(eager=True)
+        changed = new.join(labels.withColumnRenamed("label", "old"), ["cx", "cy"]).where(
+            F.col("label") != F.col("old")
+        )
+        labels = new
+        if changed.isEmpty():
+            break
+    return labels
+
+
+def crime_hotspot_clusters(
+    spark: SparkSession,
+    root: str,
+    cell: float = 500.0,
+    min_incidents: int = 5,
+    offence: str | None = None,
+) -> DataFrame:
+    """Clusters of crime incidents as hot spots for patrol planning.
+
+    Incidents (optionally of one offence class) are projected to state-plane
+    feet and counted per ``cell``-foot grid square; squares with at least
+    ``min_incidents`` incidents are dense, and dense squares that touch
+    (including at corners) form one hot spot.  One row per hot spot: its id
+    (the smallest square key), incidents, squares, the mean incident location
+    and the box of its squares, largest first by rank.
+    """
+    pts = crime_points_layer(spark, root)
+    if offence is not None:
+        pts = pts.where(F.col("text_general_code") == offence)
+    cells = hotspot_cells(pts, cell, min_incidents).checkpoint(eager=True)
+    labels = label_components(cells.select("cx", "cy"))
+    j = cells.join(labels, ["cx", "cy"])
+    g = j.groupBy(F.col("label").alias("cluster_id")).agg(
+        F.sum("incidents").alias("incidents"),
+        F.count(F.lit(1)).alias("cells"),
+        (F.sum("sx") / F.sum("incidents")).alias("x"),
+        (F.sum("sy") / F.sum("incidents")).alias("y"),
+        (F.min("cx") * cell).alias("xmin"),
+        (F.min("cy") * cell).alias("ymin"),
+        ((F.max("cx") + 1) * cell).alias("xmax"),
+        ((F.max("cy") + 1) * cell).alias("ymax"),
+    )
+    w = Window.orderBy(F.desc("incidents"), F.asc("cluster_id"))
+    return g.withColumn("rank", F.row_number().over(w).cast("int"))
