@@ -10,6 +10,7 @@ raw JSON text and parses it per geometry type with ``from_json``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions import crs as C
 from ..functions import geom as G
+from .layers import write_layer
 
 
 def _ring_coords(r: Column) -> Column:
@@ -143,6 +145,180 @@ def read_feature_collections(
     doc = T.StructType(
         [T.StructField("features", T.ArrayType(T.StringType()))]
     )
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     parsed = raw.select(F.explode(F.from_json("value", doc)["features"]).alias("feature"))
     return parse_features(parsed, "feature", properties, crs)
+
+
+# ------------------------------------------------------------ folder ingest
+
+_CRS_MEMBER = T.StructType(
+    [T.StructField("properties", T.StructType([T.StructField("name", T.StringType())]))]
+)
+_DOCUMENT = T.StructType(
+    [
+        T.StructField("type", T.StringType()),
+        T.StructField("crs", _CRS_MEMBER),
+        T.StructField("features", T.ArrayType(T.StringType())),
+    ]
+)
+_FEATURE = T.StructType(
+    [
+        T.StructField("properties", T.StringType()),
+        T.StructField(
+            "geometry",
+            T.StructType(
+                [T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())]
+            ),
+        ),
+        T.StructField("crs", _CRS_MEMBER),
+    ]
+)
+
+
+def crs_from_name(name: Column, default: str = C.WGS84) -> Column:
+    """``EPSG:<code>`` from a GeoJSON crs name (``urn:ogc:def:crs:EPSG::2272``,
+    ``EPSG:2272``); the OGC CRS84 name and a missing name give ``default``."""
+    code = F.regexp_extract(name, r"EPSG:+(\d+)$", 1)
+    return F.when(code != "", F.concat(F.lit("EPSG:"), code)).otherwise(F.lit(default))
+
+
+def landed_features(spark: SparkSession, landing_root: str, default_crs: str = C.WGS84) -> DataFrame:
+    """Every feature under ``<landing_root>/<layer>/<file>``, one row each:
+    ``layer``, ``crs``, ``properties`` (raw JSON text) and ``geom``.
+
+    A file is either one JSON document (a FeatureCollection or a Feature,
+    pretty-printed or not) or line-delimited objects, each a Feature or a
+    FeatureCollection.  Each file is read whole by one task (a JSON document cannot be
+    split); its features are exploded and parsed in parallel from there on.
+    A feature's own ``crs`` member wins over its collection's.
+    """
+    raw = spark.read.text(f"{landing_root.rstrip('/')}/*/*", wholetext=True)
+    lines = F.filter(F.split("value", "\n"), lambda line: F.trim(line) != "")
+    line_docs = F.transform(lines, lambda line: F.struct(line.alias("text"), F.from_json(line, _DOCUMENT).alias("doc")))
+    whole_doc = F.array(F.struct(F.col("value").alias("text"), F.from_json("value", _DOCUMENT).alias("doc")))
+    # a file is line-delimited when every non-blank line is a JSON object of its own
+    per_line = F.forall(line_docs, lambda d: d["doc"]["type"].isNotNull())
+    docs = raw.select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("layer"),
+        F.explode(F.when(per_line & (F.size(lines) > 0), line_docs).otherwise(whole_doc)).alias("d"),
+    )
+    texts = F.when(
+        F.col("d.doc.type") == "FeatureCollection", F.col("d.doc.features")
+    ).otherwise(F.array(F.col("d.text")))
+    files = docs.select(
+        "layer", F.col("d.doc.crs.properties.name").alias("doc_crs"), F.explode(texts).alias("text")
+    )
+    f = files.select("layer", "doc_crs", F.from_json("text", _FEATURE).alias("f"))
+    crs_name = F.coalesce(F.col("f.crs.properties.name"), F.col("doc_crs"))
+    return f.select(
+        "layer",
+        crs_from_name(crs_name, default_crs).alias("crs"),
+        F.col("f.properties").alias("properties"),
+        geometry_from_json(F.col("f.geometry.type"), F.col("f.geometry.coordinates")).alias("geom"),
+    )
+
+
+def _split_top(fields: str) -> list[str]:
+    out, depth, start = [], 0, 0
+    for i, ch in enumerate(fields):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            out.append(fields[start:i])
+            start = i + 1
+    if fields[start:].strip():
+        out.append(fields[start:])
+    return out
+
+
+def _spark_type(variant_type: str) -> str:
+    """A Spark DDL type for a type named by ``schema_of_variant``: objects
+    become structs, decimals doubles, and untyped or mixed values text."""
+    t = re.sub(r"OBJECT<", "STRUCT<", variant_type)
+    t = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", t)
+    return re.sub(r"\b(VARIANT|VOID)\b", "STRING", t)
+
+
+def property_fields(object_type: str | None) -> list[tuple[str, str]]:
+    """(name, Spark type) of each top-level field of an ``OBJECT<...>`` type
+    as printed by ``schema_of_variant_agg``."""
+    if not object_type or not object_type.startswith("OBJECT<"):
+        return []
+    fields = []
+    for part in _split_top(object_type[len("OBJECT<") : -1]):
+        part = part.strip()
+        if part.startswith("`"):
+            end = part.index("`", 1)
+            while part[end + 1 : end + 2] == "`":
+                end = part.index("`", end + 2)
+            name, rest = part[1:end].replace("``", "`"), part[end + 1 :]
+        else:
+            name, _, rest = part.partition(":")
+            rest = ":" + rest
+        fields.append((name, _spark_type(rest.lstrip(":").strip())))
+    return fields
+
+
+def typed_properties(props_json: Column, fields: Sequence[tuple[str, str]]) -> list[Column]:
+    """One typed column per property field, read from the JSON text."""
+    v = F.parse_json(props_json)
+    return [F.try_variant_get(v, _json_path(n), t).alias(n) for n, t in fields]
+
+
+def _json_path(name: str) -> str:
+    return '$["%s"]' % name.replace("\\", "\\\\").replace('"', '\\"')
+
+
+def ingest_geojson_layers(
+    spark: SparkSession, landing_root: str, out_root: str, default_crs: str = C.WGS84
+) -> DataFrame:
+    """Ingest every layer folder under ``landing_root`` as a Parquet layer.
+
+    Steps, all Spark jobs:
+
+    1. parse every feature of every file once and write the rows to
+       ``<out_root>/_features`` partitioned by layer (cuts lineage; a lost
+       executor re-reads only its own files);
+    2. one aggregation over that table types the properties of each layer
+       (``schema_of_variant_agg`` merges the JSON types of all features) and
+       counts features, geometry kinds and coordinate systems;
+    3. each layer is read back by partition, its properties cast to the
+       merged types, and written to ``<out_root>/<layer>`` with its CRS.
+
+    Returns one row per layer: features, property columns, kinds and CRS.
+    A layer whose features name two coordinate systems is rejected.
+    """
+    staging = f"{out_root.rstrip('/')}/_features"
+    landed_features(spark, landing_root, default_crs).write.mode("overwrite").partitionBy(
+        "layer"
+    ).parquet(staging)
+    feats = spark.read.parquet(staging)
+    summary = (
+        feats.groupBy("layer")
+        .agg(
+            F.count(F.lit(1)).alias("features"),
+            F.expr("schema_of_variant_agg(parse_json(properties))").alias("object_type"),
+            F.sort_array(F.collect_set("geom.kind")).alias("kinds"),
+            F.sort_array(F.collect_set("crs")).alias("crs_names"),
+        )
+        .orderBy("layer")
+        .collect()
+    )
+    rows = []
+    for r in summary:
+        if len(r["crs_names"]) > 1:
+            raise ValueError(f"layer {r['layer']} mixes coordinate systems {r['crs_names']}")
+        crs = r["crs_names"][0] if r["crs_names"] else default_crs
+        fields = property_fields(r["object_type"])
+        layer = feats.where(F.col("layer") == r["layer"]).select(
+            *typed_properties(F.col("properties"), fields), "geom"
+        )
+        write_layer(C.with_crs(layer, crs), f"{out_root.rstrip('/')}/{r['layer']}")
+        rows.append(
+            (r["layer"], int(r["features"]), [f"{n} {t}" for n, t in fields], list(r["kinds"]), crs)
+        )
+    schema = "layer string, features bigint, properties array<string>, kinds array<string>, crs string"
+    return spark.createDataFrame(rows, schema)
