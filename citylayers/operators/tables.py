@@ -225,5 +225,41 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return limited.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
+def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Every row with its 1-based position in ``order`` (ties broken by the
+    caller's order), without moving all rows into one task.
+
+    A plain ``row_number()`` over an unpartitioned window sorts the whole
+    table in one task.  Here the rows are range-partitioned and sorted by
+    ``order``; each row keeps its partition and its index inside it
+    (``monotonically_increasing_id``); the sorted rows are checkpointed so
+    those stay fixed; and one row count per partition (as many rows as there
+    are partitions) gives each partition its starting offset, broadcast back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        from ..storage import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(spark)
+    rows = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    position = F.col("_offset") + (F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)) + 1
+    return (
+        rows.join(F.broadcast(offsets), "_part")
+        .withColumn(rank_col, position)
+        .drop("_part", "_id", "_offset")
+    )
+
+
 def snake(name: str) -> str:
     return re.sub(r"[^0-9a-zA-Z]+", "_", name).strip("_").lower()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import crs as C
 from ..functions import geom as G
 from ..operators import spatial as SP
+from ..operators import tables as TB
 from ..sources.layers import write_layer
 from ..storage import ensure_checkpoint_dir, output_path
 from .sites import crime_points_layer
@@ -132,5 +133,4 @@ def crime_hotspot_clusters(
         ((F.max("cx") + 1) * cell).alias("xmax"),
         ((F.max("cy") + 1) * cell).alias("ymax"),
     )
-    w = Window.orderBy(F.desc("incidents"), F.asc("cluster_id"))
-    return g.withColumn("rank", F.row_number().over(w).cast("int"))
+    return TB.ranked(g, [F.desc("incidents"), F.asc("cluster_id")])
