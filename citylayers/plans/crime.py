@@ -66,39 +66,43 @@ def hotspot_cells(points: DataFrame, cell: float, min_incidents: int) -> DataFra
     return cells.where(F.col("incidents") >= min_incidents)
 
 
-def label_components(cells: DataFrame, max_rounds: int = 500, checkpoint_every: int = 4) -> DataFrame:
-    """Connected components of grid cells that touch (8-neighbourhood).
-
-    Every cell starts with its own key as label and repeatedly takes the
-    smallest label among itself and its neighbours: one explode of the nine
-    neighbour keys, one equi-join and one aggregation per round, until no
-    label changes.  Rounds needed grow with the widest cluster in cells, not
-    with the number of incidents; the labels are checkpointed every few rounds
-    to keep lineage short.
+def label_components(cells: DataFrame) -> DataFrame:
+    """Connected components of grid cells that touch (8-neighbourhood):
+    (cx, cy, label), the label being the key of the component's smallest cell.
+
+    Each cell is one long key, ``cx * 2^32 + cy``, so a neighbour is the key
+    plus one of nine constant steps.  Every round takes (1) the smallest label
+    among a cell and its neighbours (explode the steps, equi-join on the key,
+    min) and then (2) jumps: the label of the cell that label names, when
+    smaller.  Jumping shortens label chains geometrically, so rounds grow with
+    the logarithm of a cluster's width rather than with its width.  Each
+    round's labels are checkpointed to the shared folder, which keeps lineage
+    to one round and lets a lost executor recompute only that round.  The loop
+    ends when no label changes: labels only fall and are always keys of cells
+    in the same component, so the fixpoint is the component's smallest key.
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
-    key = F.col("cx") * F.lit(1 << 32) + F.col("cy")
-    labels = cells.select("cx", "cy", key.alias("label"))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    for i in range(1, max_rounds + 1):
-        spread = labels.select(F.inline(offsets), "cx", "cy", "label").select(
-            (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "label"
+    shift = 1 << 32
+    keys = cells.select((F.col("cx") * F.lit(shift) + F.col("cy")).alias("k"), "cx", "cy").checkpoint(eager=True)
+    steps = F.array(*[F.lit(dx * shift + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    labels = keys.select("k", F.col("k").alias("label"))
+    while True:
+        spread = labels.select(F.explode(steps).alias("d"), "k", "label").select(
+            (F.col("k") + F.col("d")).alias("k"), "label"
         )
+        m = spread.join(keys.select("k"), "k").groupBy("k").agg(F.min("label").alias("m"))
+        a, b = m.alias("a"), m.alias("b")
         new = (
-            spread.join(labels.select("cx", "cy"), ["cx", "cy"])
-            .groupBy("cx", "cy")
-            .agg(F.min("label").alias("label"))
-        )
-        if i % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["cx", "cy"]).where(
-            F.col("label") != F.col("old")
+            a.join(b, F.col("a.m") == F.col("b.k"))
+            .select(F.col("a.k").alias("k"), F.least(F.col("a.m"), F.col("b.m")).alias("label"))
+            .checkpoint(eager=True)
         )
+        changed = new.join(labels.withColumnRenamed("label", "old"), "k").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
             break
-    return labels
+    return keys.join(labels, "k").select("cx", "cy", "label")
 
 
 def crime_hotspot_clusters(
