@@ -74,9 +74,9 @@ def zone_pairs(lots_deg: DataFrame, zones: DataFrame, level: str, id_name: str)
     return SP.intersecting_pairs(lots_deg, "lot_id", z, id_name)
 
 
-def assign_lots(spark: SparkSession, root: str) -> DataFrame:
+def assign_lots(spark: SparkSession, root: str, lots_deg: DataFrame | None = None) -> DataFrame:
     """(lot_id, bg_geoid, tract_geoid): every block group x tract pair a lot touches."""
-    lots = lots_in_degrees(spark, root)
+    lots = lots_deg if lots_deg is not None else lots_in_degrees(spark, root)
     zones = read_layer(spark, root, "census_zones")
     bg = zone_pairs(lots, zones, "block group", "bg_geoid")
     tr = zone_pairs(lots, zones, "tract", "tract_geoid")
@@ -104,6 +104,14 @@ def _zone_totals(rows: DataFrame, key: str, prefix: str) -> DataFrame:
     )
 
 
+def _attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of ``table`` on ``key``.  Rows whose key is NULL (lots outside
+    every zone of a level) match nothing, and NULL keys would all hash to one
+    shuffle partition, so they bypass the join and get NULL columns."""
+    keyed = rows.where(F.col(key).isNotNull()).join(table.where(F.col(key).isNotNull()), key, "left")
+    return keyed.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def _zone_populations(
     spark: SparkSession, root: str, level: str, key: str, measures: Mapping[str, str], year: int
 ) -> DataFrame:
@@ -122,12 +130,15 @@ def allocation_rows(
     root: str,
     measures: Mapping[str, str] | None = None,
     year: int = 2021,
+    lots_deg: DataFrame | None = None,
 ) -> DataFrame:
     """Lot x zone rows with ARA and, per measure, block-group and tract allocations.
 
-    Zone sums count a lot once per row it has in that zone, and lots without
-    a zone at a level share one NULL group, as the original study does.
-    Allocations need not add up to the zone population.
+    Zone sums count a lot once per row it has in that zone.  Lots without a
+    zone at a level have no population to share there: their allocation at
+    that level is NULL (units or area) or 0, as in the original study, where
+    they form one NULL group with no census figure.  Allocations need not add
+    up to the zone population.
     """
     measures = measures or {"pop": TOTAL_POPULATION}
     lots = read_layer(spark, root, "tax_lots").select(
@@ -136,19 +147,14 @@ def allocation_rows(
     ensure_checkpoint_dir(spark)
     # three branches read the lot x zone rows: materialise them once in the
     # shared checkpoint folder instead of repeating both grid joins
-    rows = assign_lots(spark, root).join(lots, "lot_id").checkpoint(eager=True)
+    rows = assign_lots(spark, root, lots_deg).join(lots, "lot_id").checkpoint(eager=True)
     bg_tot = _zone_totals(rows, "bg_geoid", "bg")
     tr_tot = _zone_totals(rows, "tract_geoid", "tract")
     bg_pop = _zone_populations(spark, root, "block group", "bg_geoid", measures, year)
     tr_pop = _zone_populations(spark, root, "tract", "tract_geoid", measures, year)
-    j = (
-        rows.join(bg_tot, rows["bg_geoid"].eqNullSafe(bg_tot["bg_geoid"]), "left")
-        .drop(bg_tot["bg_geoid"])
-        .join(tr_tot, rows["tract_geoid"].eqNullSafe(tr_tot["tract_geoid"]), "left")
-        .drop(tr_tot["tract_geoid"])
-        .join(bg_pop, "bg_geoid", "left")
-        .join(tr_pop, "tract_geoid", "left")
-    )
+    j = rows
+    for table, key in ((bg_tot, "bg_geoid"), (tr_tot, "tract_geoid"), (bg_pop, "bg_geoid"), (tr_pop, "tract_geoid")):
+        j = _attach(j, table, key)
     cols = [F.col(c) for c in ["lot_id", "bg_geoid", "tract_geoid", "units_res", "res_area", "ara"]]
     for m in measures:
         cols.append(_allocate(F.col(f"{m}_bg_geoid"), F.col("bg_units"), F.col("bg_ara")).alias(f"{m}_bg_alloc"))
@@ -261,11 +267,13 @@ def _zone_exposure(spark: SparkSession, root: str, measures: Mapping[str, str],
     return j.groupBy("level", "flood_plain").agg(*[TB.total(m).cast("double").alias(m) for m in measures])
 
 
-def _lot_exposure(rows: DataFrame, spark: SparkSession, root: str, measures) -> DataFrame:
+def _lot_exposure(
+    rows: DataFrame, spark: SparkSession, root: str, measures, lots_deg: DataFrame | None = None
+) -> DataFrame:
     """Allocated population on residential rows per flood label, for every
     measure in one aggregation (a row counts for a measure when it is
     residential under that measure's allocation)."""
-    lots = lots_in_degrees(spark, root).select("lot_id", "geom")
+    lots = (lots_deg if lots_deg is not None else lots_in_degrees(spark, root)).select("lot_id", "geom")
     tagged = flood_tag(lots, "lot_id", flood_layer(spark, root)).select("lot_id", "flood_plain")
     res = rows.join(tagged, "lot_id", "left")
     aggs = []
@@ -286,10 +294,16 @@ def lot_flood_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _study(spark: SparkSession, root: str, measures: Mapping[str, str], year: int, out_dir, write: bool):
-    rows = allocation_rows(spark, root, measures, year)
+    ensure_checkpoint_dir(spark)
+    # the lots in degrees feed two spatial joins and the saved layer: project
+    # every vertex once and keep the result in the shared checkpoint folder
+    lots_deg = C.with_crs(
+        lots_in_degrees(spark, root).select("lot_id", "borough", "address", "geom").checkpoint(eager=True),
+        C.NAD83,
+    )
+    rows = allocation_rows(spark, root, measures, year, lots_deg)
     if write:
-        lots = lots_in_degrees(spark, root).select("lot_id", "borough", "address", "geom")
-        layer = rows.join(lots, "lot_id", "left")
+        layer = rows.join(lots_deg, "lot_id", "left")
         write_layer(C.with_crs(layer, C.NAD83), output_path(spark, "flood_lots", out_dir, root))
         pieces = flood_mask_pieces(spark, root)
         write_layer(pieces, output_path(spark, "flood_mask", out_dir, root))
@@ -301,7 +315,7 @@ def _study(spark: SparkSession, root: str, measures: Mapping[str, str], year: in
             for lvl, tag in (("block group", "zbg"), ("tract", "ztract"))
         ]
     )
-    lot = _lot_exposure(rows, spark, root, list(measures))
+    lot = _lot_exposure(rows, spark, root, list(measures), lots_deg)
     joined = lot.join(zone_wide, "flood_plain", "left")
     out = None
     for m in measures:
