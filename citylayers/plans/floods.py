@@ -76,7 +76,13 @@ def zone_pairs(lots_deg: DataFrame, zones: DataFrame, level: str, id_name: str)
 
 def assign_lots(spark: SparkSession, root: str, lots_deg: DataFrame | None = None) -> DataFrame:
     """(lot_id, bg_geoid, tract_geoid): every block group x tract pair a lot touches."""
-    lots = lots_deg if lots_deg is not None else lots_in_degrees(spark, root)
+    if lots_deg is None:
+        # both levels join the same projected lots: project every vertex once
+        ensure_checkpoint_dir(spark)
+        lots_deg = C.with_crs(
+            lots_in_degrees(spark, root).select("lot_id", "geom").checkpoint(eager=True), C.NAD83
+        )
+    lots = lots_deg
     zones = read_layer(spark, root, "census_zones")
     bg = zone_pairs(lots, zones, "block group", "bg_geoid")
     tr = zone_pairs(lots, zones, "tract", "tract_geoid")
