@@ -433,21 +433,28 @@ def trips_per_capita_by_tract(spark: SparkSession, root: str, year: int = 2021)
     )
 
 
+BROADCAST_NODES = 2_000_000  # largest station count whose rank table is broadcast
+
+
 def station_pagerank(
     spark: SparkSession,
     root: str,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
-    checkpoint_every: int = 5,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank of stations over the weighted trip graph, by power iteration.
 
-    Edges are trip counts per station pair; a station without out-trips
-    spreads its rank evenly over all stations.  Each step is one join and one
-    aggregation; the rank table is checkpointed to the shared checkpoint
-    folder every few steps so lineage stays short and a lost executor only
-    replays the last few steps.
+    Edges are trip counts per station pair (the one pass over the trips).  A
+    station without out-trips spreads its rank evenly over all stations, and
+    teleport is uniform too; for that case the ranks are the solution of
+    ``x = (1 - d) / N + d * x P`` (P without rows for those stations) scaled
+    to sum 1, so a step needs no global total: it is one join and one
+    aggregation over the edges, written to the shared checkpoint folder (one
+    job, and a lost executor replays only that step).  Every ``check_every``
+    steps one small aggregate gives the largest relative change of the step;
+    iteration stops below ``tol``, when the remaining error is below
+    ``tol * d / (1 - d)``.
     """
     from ..storage import ensure_checkpoint_dir
 
@@ -463,47 +470,39 @@ def station_pagerank(
         w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
     )
     nodes = (
-        w.select(F.col("src").alias("station_id"))
-        .union(w.select(F.col("dst").alias("station_id")))
-        .distinct()
-        .join(out_w.select(F.col("src").alias("station_id"), F.lit(True).alias("has_out")), "station_id", "left")
-        .select("station_id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .checkpoint()
-    )
+        w.select(F.col("src").alias("station_id")).union(w.select(F.col("dst").alias("station_id"))).distinct()
+    ).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("station_id", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("station_id", "has_out", F.lit(1.0 / n).alias("rank"))
-    for i in range(1, max_iter + 1):
-        # rank held by stations without out-trips, spread evenly over all of them
-        dm = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    # rank tables have one row per station; below this count they are
+    # broadcast, so a step shuffles only the aggregation by destination
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if n <= BROADCAST_NODES else df
+
+    x = nodes.select("station_id", F.lit(1.0 / n).alias("x"))
+    step = 0
+    while True:
+        step += 1
         contrib = (
-            edges.join(ranks.select(F.col("station_id").alias("src"), "rank"), "src")
+            edges.join(small(x.select(F.col("station_id").alias("src"), "x")), "src")
             .groupBy(F.col("dst").alias("station_id"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
+            .agg(F.sum(F.col("p") * F.col("x")).alias("c"))
         )
-        new = (
-            ranks.select("station_id", "has_out", F.col("rank").alias("old"))
-            .join(contrib, "station_id", "left")
-            .select(
-                "station_id",
-                "has_out",
-                "old",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dm / n))
-                ).alias("rank"),
-            )
+        new = nodes.join(small(contrib), "station_id", "left").select(
+            "station_id",
+            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"),
         )
-        if i % checkpoint_every == 0:
-            new = new.checkpoint()
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            ranks = new.drop("old")
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new.drop("old")
-    return ranks.select("station_id", "rank")
+        if step % check_every:
+            x = new.checkpoint()
+            continue
+        block = new.join(x.withColumnRenamed("x", "old"), "station_id").checkpoint()
+        change = block.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+        x = block.drop("old")
+        if change is None or change < tol:
+            break
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("station_id", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def reproject_stations(spark: SparkSession, root: str) -> DataFrame:

@@ -97,3 +97,34 @@ def test_demand_forecast_is_the_mean_of_the_same_hour_of_week(spark):
         past = range(first + (r.hour - first) % 168, last + 1, 168)
         want = sum(counts.get((r.station_id, p), 0) for p in past) / len(past)
         assert abs(r.expected_departures - want) < 1e-9
+
+
+def test_pagerank_matches_dense_power_iteration(spark):
+    import numpy as np
+
+    trips = spark.read.parquet(data_dir("sf0.01") + "/bike_trips.parquet")
+    t = (
+        trips.dropDuplicates(["trip_id"])
+        .where("start_station is not null and end_station is not null")
+        .select("start_station", "end_station")
+        .toPandas()
+    )
+    ids = sorted(set(t.start_station) | set(t.end_station))
+    at = {s: i for i, s in enumerate(ids)}
+    n = len(ids)
+    w = np.zeros((n, n))
+    for a, b in zip(t.start_station, t.end_station):
+        w[at[a], at[b]] += 1
+    out = w.sum(axis=1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(1000):
+        nxt = 0.15 / n + 0.85 * (r @ p + r[out == 0].sum() / n)
+        if np.abs(nxt - r).max() < 1e-15:
+            break
+        r = nxt
+    got = bikeshare.station_pagerank(spark, data_dir("sf0.01")).toPandas()
+    assert len(got) == n
+    assert abs(got["rank"].sum() - 1.0) < 1e-9
+    for s, rank in zip(got.station_id, got["rank"]):
+        assert abs(rank - r[at[s]]) / r[at[s]] < 1e-6
