@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ..functions import crs as C
 from ..functions import geom as G
 from ..operators import overlay as O
+from ..operators import layers as L
 from ..operators import spatial as SP
 from ..operators import tables as TB
-from ..storage import ensure_checkpoint_dir
 from .store import SQ_FT_PER_ACRE, read_layer
 
 ASSAULT_PATTERN = "Assault"  # offence classes containing this word (case-sensitive)
@@ -75,34 +75,7 @@ def park_band_parcel_ids(
 ) -> DataFrame:
     """Ids of parcels that share a point with the band ``inner``..``outer`` feet
     from the parks (within ``outer`` of some park, at least ``inner`` from all)."""
-    ensure_checkpoint_dir(parcels.sparkSession)
-    near = SP.near_polygon_pairs(parcels, "parcel_id", parks, "park_id", outer).select("parcel_id").distinct()
-    cand = parcels.join(near, "parcel_id", "left_semi").select("parcel_id", "geom")
-    verts = cand.select("parcel_id", F.posexplode(G.vertices("geom")).alias("vi", "v")).select(
-        "parcel_id", "vi", F.col("v.x").alias("x"), F.col("v.y").alias("y")
-    )
-    verts = verts.withColumn("vid", F.concat_ws("/", "parcel_id", "vi"))
-    too_close = SP.near_point_pairs(parks, "park_id", verts, "vid", "x", "y", inner, strict=True)
-    # a parcel with a vertex at least ``inner`` from every park touches the band
-    flagged = (
-        verts.join(too_close.select("vid").distinct().withColumn("_close", F.lit(True)), "vid", "left")
-        .groupBy("parcel_id")
-        .agg(F.max(F.col("_close").isNull()).alias("far_vertex"))
-        .join(cand, "parcel_id")
-        .checkpoint(eager=True)
-    )
-    far_vertex = flagged.where("far_vertex").select("parcel_id")
-    rest = flagged.where(~F.col("far_vertex")).select("parcel_id", "geom")
-    covering = SP.near_polygon_pairs(rest, "parcel_id", parks, "park_id", inner)
-    rings = O.buffer_rings(parks.select("park_id", "geom"), "park_id", inner, per_quarter, circumscribe=True)
-    buf_edges = O.ring_edges_table(rings, 1).withColumnRenamed("fid", "park_id")
-    cut = covering.join(
-        buf_edges.withColumn("park_id", F.col("park_id").cast(parks.schema["park_id"].dataType)), "park_id"
-    ).select("parcel_id", F.concat(F.lit("cut:"), "part").alias("part"), "grp", "ax", "ay", "bx", "by")
-    own = O.explode_edges(rest, F.concat(F.lit("own:"), F.col("parcel_id").cast("string")), F.lit(0))
-    left = O.region_area_by_key(own.unionByName(cut), "parcel_id")
-    by_overlay = left.where(F.col("area") > 1e-6).select("parcel_id")
-    return far_vertex.unionByName(by_overlay)
+    return L.band_ids(parcels, parks, inner, outer, per_quarter)
 
 
 def park_band_parcels(
@@ -116,25 +89,8 @@ def park_band_parcels(
 
 def park_buffers(spark: SparkSession, root: str, distance: float = 500.0, per_quarter: int = 30) -> DataFrame:
     """Every park buffered by ``distance`` feet, as one valid polygon each."""
-    parks = read_layer(spark, root, "parks")
-    rings = O.buffer_rings(parks.select("park_id", "geom"), "park_id", distance, per_quarter)
-    counts = rings.groupBy("fid").agg(F.count(F.lit(1)).alias("n"), F.first("ring").alias("ring"))
-    simple = counts.where(F.col("n") == 1).select(
-        F.col("fid"), O.ring_polygon("ring").alias("geom")
-    ).withColumn("area_sq_ft", G.area("geom"))
-    complex_ids = counts.where(F.col("n") > 1).select("fid")
-    edges = O.ring_edges_table(rings.join(complex_ids, "fid", "left_semi"), 0)
-    regions = O.feature_regions(edges, "fid").select(
-        "fid",
-        G.rebuild(
-            F.when(F.size("parts") > 1, F.lit("multipolygon")).otherwise(F.lit("polygon")), F.col("parts")
-        ).alias("geom"),
-        F.col("area").alias("area_sq_ft"),
-    )
-    out = simple.unionByName(regions).select(
-        F.col("fid").cast(parks.schema["park_id"].dataType).alias("park_id"), "geom", "area_sq_ft"
-    )
-    return C.with_crs(out, C.STATE_PLANE_PA_SOUTH)
+    parks = read_layer(spark, root, "parks").select("park_id", "geom")
+    return L.buffer_layer(parks, "park_id", distance, per_quarter).withColumnRenamed("area", "area_sq_ft")
 
 
 def park_band_area(
