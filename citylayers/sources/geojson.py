@@ -291,6 +291,11 @@ def ingest_geojson_layers(
     Returns one row per layer: features, property columns, kinds and CRS.
     A layer whose features name two coordinate systems is rejected.
     """
+    schema = "layer string, features bigint, properties array<string>, kinds array<string>, crs string"
+    from .shapefile import list_files
+
+    if not list_files(landing_root, ""):
+        return spark.createDataFrame([], schema)
     staging = f"{out_root.rstrip('/')}/_features"
     landed_features(spark, landing_root, default_crs).write.mode("overwrite").partitionBy(
         "layer"
@@ -320,5 +325,4 @@ def ingest_geojson_layers(
         rows.append(
             (r["layer"], int(r["features"]), [f"{n} {t}" for n, t in fields], list(r["kinds"]), crs)
         )
-    schema = "layer string, features bigint, properties array<string>, kinds array<string>, crs string"
     return spark.createDataFrame(rows, schema)

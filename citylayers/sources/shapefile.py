@@ -439,11 +439,14 @@ class _Reader(DataSourceReader):
                 n = read_dbf_header(dbf).records
             enc = self.encoding or (dbf_encoding(dbf, read_dbf_header(dbf)) if dbf else "latin-1")
             out.extend(RecordRange(shp, dbf, s, e, enc) for s, e in _ranges(n, self.per))
-        return out
+        # a folder of empty files still plans one (empty) partition
+        return out or [RecordRange(None, None, 0, 0, "latin-1")]
 
     def read(self, partition: RecordRange) -> Iterator[pa.RecordBatch]:
         r = partition
         n = r.stop - r.start
+        if n <= 0:
+            return
         names = [f.name for f in self.schema.fields if f.name != "geom" or not self.with_geom]
         cols: dict = {}
         live = np.ones(n, dtype=bool)
@@ -704,6 +707,12 @@ class _Writer(DataSourceArrowWriter):
                 if pending_n >= self.per_file:
                     flush()
         flush()
+        if not files and pid == 0:
+            # an empty layer is still written once, so its fields survive
+            from pyspark.sql.pandas.types import to_arrow_schema
+
+            self._write_set(fs, f"{base}/part-00000-000", to_arrow_schema(self.schema).empty_table())
+            files.append(f"{base}/part-00000-000")
         return FilesWritten(files, total)
 
     def _write_set(self, fs, stem: str, table: pa.Table) -> None:

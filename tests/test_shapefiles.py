@@ -142,3 +142,11 @@ def test_dbase_round_trip_of_a_table(spark, out_dir):
         blank_null("variable").alias("variable"), "estimate", "moe",
     )
     assert _same(want, back)
+
+
+def test_empty_layer_round_trip(spark, out_dir):
+    parks = read_layer(spark, data_dir("sf0.001"), "parks").where("park_id < 0")
+    path = os.path.join(out_dir, "none")
+    SH.write_shapefiles(parks.coalesce(1), path)
+    back = SH.read_shapefiles(spark, path)
+    assert back.count() == 0 and "park_id" in back.columns

@@ -98,3 +98,9 @@ def test_geojson_layer_with_two_crs_is_rejected(spark, out_dir):
             f.write(json.dumps(feat) + "\n")
     with pytest.raises(ValueError, match="mixes coordinate systems"):
         ingest_geojson_layers(spark, landing, os.path.join(out_dir, "layers"))
+
+
+def test_geojson_empty_landing_gives_empty_inventory(spark, out_dir):
+    landing = os.path.join(out_dir, "landing")
+    os.makedirs(os.path.join(landing, "nothing"))
+    assert ingest_geojson_layers(spark, landing, os.path.join(out_dir, "layers")).count() == 0
