@@ -14,6 +14,8 @@ the caller, so wide rows are not dragged through the cell join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,27 +23,39 @@ from ..functions import crs as C
 from ..functions import geom as G
 
 
-_CELL_SIZES: dict = {}
+_EXTENTS: dict = {}
 
+# rows whose box covers more grid cells than this are joined by id and box
+# only, and their vertices fetched after the box test
+MAX_CELLS_PER_ROW = 64
 
-def estimate_cell_size(df: DataFrame, geom: str = "geom", grow: float = 0.0) -> float:
-    """Grid cell size near the median box extent of ``df`` plus twice ``grow``.
 
-    The median comes from one small aggregate over the box fields only, and is
-    remembered per plan, so joining the same layer again costs no job.
-    """
+def _extents(df: DataFrame, geom: str) -> tuple[float, float]:
+    """(median, largest) box extent of ``df``, from one small aggregate over
+    the box fields, remembered per plan so joining a layer again costs no job."""
     key = (df.semanticHash(), geom)
-    if key not in _CELL_SIZES:
-        _CELL_SIZES[key] = _median_extent(df, geom)
-    cell = _CELL_SIZES[key] + 2.0 * grow
+    if key not in _EXTENTS:
+        g = F.col(geom)
+        ext = F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"])
+        row = df.where(g.isNotNull()).select(
+            F.percentile_approx(ext, 0.5, 1000).alias("m"), F.max(ext).alias("mx")
+        ).first()
+        m = float(row["m"]) if row is not None and row["m"] is not None else 0.0
+        mx = float(row["mx"]) if row is not None and row["mx"] is not None else 0.0
+        _EXTENTS[key] = (m, mx)
+    return _EXTENTS[key]
+
+
+def estimate_cell_size(df: DataFrame, geom: str = "geom", grow: float = 0.0) -> float:
+    """Grid cell size near the median box extent of ``df`` plus twice ``grow``."""
+    cell = _extents(df, geom)[0] + 2.0 * grow
     return cell if cell > 0 else 1.0
 
 
-def _median_extent(df: DataFrame, geom: str) -> float:
-    g = F.col(geom)
-    ext = F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"])
-    row = df.where(g.isNotNull()).select(F.percentile_approx(ext, 0.5, 1000).alias("m")).first()
-    return float(row["m"]) if row is not None and row["m"] is not None else 0.0
+def _most_cells(df: DataFrame, geom: str, cell: float, grow: float) -> float:
+    """Cells covered by the largest box of ``df`` (grown by ``grow``)."""
+    side = math.floor((_extents(df, geom)[1] + 2.0 * grow) / cell) + 2
+    return float(side) * side
 
 
 def _cell_index(v: Column, cell: float) -> Column:
@@ -73,24 +87,73 @@ def candidate_pairs(
     right_geom: str = "geom",
     grow: float = 0.0,
     cell_size: float | None = None,
+    slim: bool | None = None,
 ) -> DataFrame:
     """Pairs of rows whose boxes (left grown by ``grow``) overlap, each pair once.
 
     Both inputs must have disjoint column names; the result keeps all columns
-    of both sides.
+    of both sides.  When a side has boxes covering many cells (``slim`` None
+    decides from the largest box), only a row token and the box go through
+    the cell join, and the rows themselves are joined back by token to the
+    pairs that pass the box test, so a large polygon's vertices are not
+    copied to every cell it covers.
     """
     if cell_size is None:
         cell_size = estimate_cell_size(right, right_geom, grow)
+    if slim is None:
+        slim = max(
+            _most_cells(left, left_geom, cell_size, grow), _most_cells(right, right_geom, cell_size, 0.0)
+        ) > MAX_CELLS_PER_ROW
+    if slim:
+        return _slim_pairs(left, right, left_geom, right_geom, grow, cell_size)
     lc = _explode_cells(left, left_geom, cell_size, grow).withColumnsRenamed(
         {"cx": "_lcx", "cy": "_lcy"}
     )
     rc = _explode_cells(right, right_geom, cell_size, 0.0)
     lg, rg = F.col(left_geom), F.col(right_geom)
     joined = lc.join(rc, (F.col("_lcx") == F.col("cx")) & (F.col("_lcy") == F.col("cy")))
+    return joined.where(_box_pair(lg, rg, grow, cell_size)).drop("_lcx", "_lcy", "cx", "cy")
+
+
+def _box_pair(lg: Column, rg: Column, grow: float, cell_size: float) -> Column:
+    """Boxes overlap, and this cell holds the lower-left corner of the overlap."""
     ox = F.greatest(lg["xmin"] - grow, rg["xmin"])
     oy = F.greatest(lg["ymin"] - grow, rg["ymin"])
     owner = (_cell_index(ox, cell_size) == F.col("cx")) & (_cell_index(oy, cell_size) == F.col("cy"))
-    return joined.where(G.boxes_overlap(lg, rg, grow) & owner).drop("_lcx", "_lcy", "cx", "cy")
+    return G.boxes_overlap(lg, rg, grow) & owner
+
+
+def _token(df: DataFrame) -> Column:
+    """A 192-bit digest of the whole row: equal rows share it, and a
+    collision could only add a candidate that the exact test then judges."""
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(
+        F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit("b"), *cols).alias("b"), F.hash(*cols).alias("c")
+    )
+
+
+def _box(geom: str) -> Column:
+    g = F.col(geom)
+    return F.when(
+        g.isNotNull(),
+        F.struct(g["xmin"].alias("xmin"), g["ymin"].alias("ymin"), g["xmax"].alias("xmax"), g["ymax"].alias("ymax")),
+    )
+
+
+def _slim_pairs(
+    left: DataFrame, right: DataFrame, left_geom: str, right_geom: str, grow: float, cell_size: float
+) -> DataFrame:
+    lt = left.withColumn("_ltok", _token(left))
+    rt = right.withColumn("_rtok", _token(right))
+    lb = lt.select("_ltok", _box(left_geom).alias("_lbox"))
+    rb = rt.select("_rtok", _box(right_geom).alias("_rbox"))
+    lc = _explode_cells(lb, "_lbox", cell_size, grow).withColumnsRenamed({"cx": "_lcx", "cy": "_lcy"})
+    rc = _explode_cells(rb, "_rbox", cell_size, 0.0)
+    joined = lc.join(rc, (F.col("_lcx") == F.col("cx")) & (F.col("_lcy") == F.col("cy")))
+    # equal rows share a token, so the token pairs are made distinct before
+    # the rows are joined back (which restores every copy of a repeated row)
+    pairs = joined.where(_box_pair(F.col("_lbox"), F.col("_rbox"), grow, cell_size)).select("_ltok", "_rtok").distinct()
+    return pairs.join(lt, "_ltok").join(rt, "_rtok").drop("_ltok", "_rtok")
 
 
 def point_zone_pairs(

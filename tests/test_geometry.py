@@ -182,3 +182,20 @@ def test_distance_join_equals_brute_force(spark):
     want = {i for i, x, y in pts if dist(x, y) <= 7.5}
     got = {r.pid for r in SP.near_point_pairs(rects, "id", pdf, "pid", "x", "y", 7.5, cell_size=5.0).collect()}
     assert got == want
+
+
+def test_slim_and_full_grid_joins_agree_with_repeated_rows(spark):
+    rng = np.random.default_rng(3)
+    rects = []
+    for i in range(30):
+        x, y = rng.uniform(0, 100, 2)
+        w, h = rng.uniform(1, 40, 2)
+        rects.append((i, poly([(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)])))
+    # repeated rows on both sides must come out once per copy pair
+    a = layer(spark, rects[:15] + rects[:3])
+    b = layer(spark, rects[15:] + rects[15:17]).withColumnsRenamed({"id": "bid", "geom": "bgeom"})
+    for cell in (3.0, 25.0):
+        full = SP.candidate_pairs(a, b, "geom", "bgeom", 0.0, cell, slim=False).select("id", "bid")
+        slim = SP.candidate_pairs(a, b, "geom", "bgeom", 0.0, cell, slim=True).select("id", "bid")
+        assert sorted(map(tuple, full.collect())) == sorted(map(tuple, slim.collect()))
+        assert full.count() > 0
