@@ -456,7 +456,7 @@ def station_pagerank(
     iteration stops below ``tol``, when the remaining error is below
     ``tol * d / (1 - d)``.
     """
-    from ..storage import ensure_checkpoint_dir
+    from ..storage import cut_lineage, ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     t = distinct_trips(
@@ -494,9 +494,9 @@ def station_pagerank(
             (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"),
         )
         if step % check_every:
-            x = new.checkpoint()
+            x = cut_lineage(new)
             continue
-        block = new.join(x.withColumnRenamed("x", "old"), "station_id").checkpoint()
+        block = cut_lineage(new.join(x.withColumnRenamed("x", "old"), "station_id"))
         change = block.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         x = block.drop("old")
         if change is None or change < tol:

@@ -59,3 +59,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(
             os.path.join(checkpoint_root(spark), "rdd")
         )
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once rather than once for the count and again for the write; the cache is
+    dropped as soon as the files exist.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
