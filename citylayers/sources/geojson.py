@@ -187,27 +187,49 @@ def landed_features(spark: SparkSession, landing_root: str, default_crs: str = C
     """Every feature under ``<landing_root>/<layer>/<file>``, one row each:
     ``layer``, ``crs``, ``properties`` (raw JSON text) and ``geom``.
 
-    A file is either one JSON document (a FeatureCollection or a Feature,
-    pretty-printed or not) or line-delimited objects, each a Feature or a
-    FeatureCollection.  Each file is read whole by one task (a JSON document cannot be
-    split); its features are exploded and parsed in parallel from there on.
-    A feature's own ``crs`` member wins over its collection's.
+    A file is either line-delimited objects (each a Feature or a
+    FeatureCollection) or one JSON document (a FeatureCollection or a
+    Feature, pretty-printed or not).  All files are first read as lines,
+    which splits large files across tasks; a file whose non-blank lines are
+    all JSON objects of their own is line-delimited and its lines are used
+    as they are.  Only the other files, single documents that cannot be
+    split, are read whole, one task per file.  A feature's own ``crs`` member
+    wins over its collection's.
     """
-    raw = spark.read.text(f"{landing_root.rstrip('/')}/*/*", wholetext=True)
-    lines = F.filter(F.split("value", "\n"), lambda line: F.trim(line) != "")
-    line_docs = F.transform(lines, lambda line: F.struct(line.alias("text"), F.from_json(line, _DOCUMENT).alias("doc")))
-    whole_doc = F.array(F.struct(F.col("value").alias("text"), F.from_json("value", _DOCUMENT).alias("doc")))
-    # a file is line-delimited when every non-blank line is a JSON object of its own
-    per_line = F.forall(line_docs, lambda d: d["doc"]["type"].isNotNull())
-    docs = raw.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("layer"),
-        F.explode(F.when(per_line & (F.size(lines) > 0), line_docs).otherwise(whole_doc)).alias("d"),
+    glob = f"{landing_root.rstrip('/')}/*/*"
+    lines = (
+        spark.read.text(glob)
+        .select(F.col("_metadata.file_path").alias("file"), "value")
+        .where(F.trim("value") != "")
+        .select("file", F.col("value").alias("text"), F.from_json("value", _DOCUMENT).alias("doc"))
     )
+    # one row per file: whether every line parsed as an object of its own
+    documents = (
+        lines.groupBy("file")
+        .agg(F.min(F.col("doc.type").isNotNull().cast("int")).alias("ok"))
+        .where(F.col("ok") == 0)
+        .select("file")
+        .collect()
+    )
+    whole_files = [r["file"] for r in documents]
+    line_docs = lines
+    if whole_files:
+        listed = spark.createDataFrame([(f,) for f in whole_files], "file string")
+        line_docs = lines.join(listed, "file", "left_anti")
+    docs = line_docs.select("file", F.struct("text", "doc").alias("d"))
+    if whole_files:
+        whole = spark.read.text(whole_files, wholetext=True).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.struct(F.col("value").alias("text"), F.from_json("value", _DOCUMENT).alias("doc")).alias("d"),
+        )
+        docs = docs.unionByName(whole)
     texts = F.when(
         F.col("d.doc.type") == "FeatureCollection", F.col("d.doc.features")
     ).otherwise(F.array(F.col("d.text")))
     files = docs.select(
-        "layer", F.col("d.doc.crs.properties.name").alias("doc_crs"), F.explode(texts).alias("text")
+        F.element_at(F.split("file", "/"), -2).alias("layer"),
+        F.col("d.doc.crs.properties.name").alias("doc_crs"),
+        F.explode(texts).alias("text"),
     )
     f = files.select("layer", "doc_crs", F.from_json("text", _FEATURE).alias("f"))
     crs_name = F.coalesce(F.col("f.crs.properties.name"), F.col("doc_crs"))
