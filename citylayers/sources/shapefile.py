@@ -580,20 +580,36 @@ def _dbf_fields(schema: T.StructType, with_geom: bool, widths: dict[str, int]) -
     return out
 
 
-def _cell(v, kind: str, width: int) -> bytes:
-    if v is None or (isinstance(v, float) and not np.isfinite(v)):
-        return b" " * width
+def _fixed(values: list, width: int) -> np.ndarray:
+    """Byte strings as an (n, width) matrix, padded with blanks."""
+    m = np.array(values, dtype=f"S{width}").view(np.uint8).reshape(len(values), width).copy()
+    m[m == 0] = 0x20
+    return m
+
+
+def _cells(col: pa.ChunkedArray, kind: str, width: int) -> np.ndarray:
+    """The dBASE cells of one column as an (n, width) byte matrix: text left
+    aligned and cut at a whole character, numbers right aligned in their
+    shortest exact form, dates as YYYYMMDD, missing values blank."""
     if kind == "C":
-        b = str(v).encode("utf-8")
-        while len(b) > width:  # cut whole characters only
-            b = b[:width].decode("utf-8", "ignore").encode("utf-8")
-        return b.ljust(width)
+        out = []
+        for v in col.to_pylist():
+            b = b"" if v is None else str(v).encode("utf-8")
+            while len(b) > width:
+                b = b[:width].decode("utf-8", "ignore").encode("utf-8")
+            out.append(b)
+        return _fixed(out, width)
     if kind == "N":
-        s = str(int(v)) if isinstance(v, (int, np.integer)) else repr(float(v))
-        return s.encode("ascii").rjust(width)[:width]
+        arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
+        if pa.types.is_floating(arr.type):
+            arr = pc.if_else(pc.is_finite(arr), arr, pa.scalar(None, arr.type))
+        text = pc.utf8_lpad(pc.cast(arr, pa.string()), width=width, padding=" ")
+        return _fixed([b"" if t is None else t.encode("ascii") for t in text.to_pylist()], width)
     if kind == "L":
-        return b"T" if v else b"F"
-    return v.strftime("%Y%m%d").encode("ascii")
+        vals = col.to_pylist()
+        return _fixed([b"" if v is None else (b"T" if v else b"F") for v in vals], width)
+    days = pc.strftime(pc.cast(col, pa.timestamp("s")), format="%Y%m%d")
+    return _fixed([b"" if t is None else t.encode("ascii") for t in days.to_pylist()], width)
 
 
 def dbf_bytes(table: pa.Table, fields: list[tuple[str, str, str, int, int]]) -> bytes:
@@ -606,13 +622,10 @@ def dbf_bytes(table: pa.Table, fields: list[tuple[str, str, str, int, int]]) ->
         struct.pack("<11sc4xBB14x", name.encode("ascii"), kind.encode("ascii"), width, dec)
         for _, name, kind, width, dec in fields
     )
-    cols = [table.column(c).to_pylist() for c, *_ in fields]
-    body = bytearray()
-    for i in range(n):
-        body += b" "
-        for (c, _, kind, width, _), col in zip(fields, cols):
-            body += _cell(col[i], kind, width)
-    return head + desc + b"\x0d" + bytes(body) + b"\x1a"
+    blocks = [np.full((n, 1), 0x20, dtype=np.uint8)]
+    blocks += [_cells(table.column(c), kind, width) for c, _, kind, width, _ in fields]
+    body = np.hstack(blocks).tobytes() if n else b""
+    return head + desc + b"\x0d" + body + b"\x1a"
 
 
 def _shape_bytes(g) -> tuple[int, bytes]:
