@@ -25,8 +25,8 @@ from ..functions import geom as G
 
 _EXTENTS: dict = {}
 
-# rows whose box covers more grid cells than this are joined by id and box
-# only, and their vertices fetched after the box test
+# rows whose box covers more grid cells than this go through the cell join
+# as a row token and box only, and are joined back after the box test
 MAX_CELLS_PER_ROW = 64
 
 
