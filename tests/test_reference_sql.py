@@ -31,7 +31,15 @@ def test_matches_reference_sql(spark, con, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["station_throughput", "cohort_leaders", "top_violation_types", "parcel_acres", "ingest_station_list"]
+    "name",
+    [
+        "station_throughput",
+        "cohort_leaders",
+        "top_violation_types",
+        "parcel_acres",
+        "ingest_station_list",
+        "station_demand_forecast",
+    ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, name):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""
