@@ -20,7 +20,7 @@ from ..storage import read_table
 
 TABLES = 8
 #: Share of a table's cells that a query looks into.
-PROBES = 1 / 16
+PROBES = 1 / 10
 #: Bytes of query vectors that a task holds at a time, and vectors compared at a time.
 QUERY_BYTES = 16 << 20
 ROWS_TOGETHER = 8192
