@@ -7,9 +7,10 @@ shingles in the same order.  Documents that meet in a sketch are candidates;
 an alignment of their shingles within a diagonal band confirms them when the
 aligned shingles make up 80% of all.
 
-Groups may be very large.  Within a group that shares a sketch, each document
-is compared with two pivots, never with all others; groups that still hold
-several classes get new pivots until a round finds no link.
+Groups that share a sketch may be very large.  Small ones are compared in
+full.  In a large one each document is compared with a few pivots, never with
+all others; groups that still hold several classes get new pivots until a
+round finds no link.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,9 @@ SIMILARITY = 0.8
 #: Two documents of similarity s share a sketch with a chance of 1 - (1 - s**4)**24, at least 99.999% from 0.8 on.
 SKETCHES = 24
 SKETCH_SIZE = 4
+#: Texts that share a sketch are all compared with each other up to this number, and with so many pivots beyond it.
+SMALL_GROUP = 8
+PIVOTS = 4
 
 _ODD = np.random.default_rng(5).integers(1, 2**62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -108,7 +112,8 @@ def _signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     schema = T.StructType(
         [
             T.StructField("id", id_type),
-            T.StructField("key", T.BinaryType()),
+            T.StructField("key", T.LongType()),
+            T.StructField("size", T.IntegerType()),
             T.StructField("shingles", T.BinaryType()),
             T.StructField("sketches", T.ArrayType(T.LongType())),
         ]
@@ -125,11 +130,12 @@ def _signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                     if at[r] == at[r + 1]:
                         keys.append(None), parts.append(None), sketches.append(None)
                         continue
-                    keys.append(hashlib.blake2b(exact[words.first[r] : words.first[r + 1]].tobytes(), digest_size=16).digest())
+                    digest = hashlib.blake2b(exact[words.first[r] : words.first[r + 1]].tobytes(), digest_size=8).digest()
+                    keys.append(int.from_bytes(digest, "little", signed=True))
                     parts.append(short[at[r] : at[r + 1]].tobytes())
                     sketches.append(order_sketches(own[at[r] : at[r + 1]]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(keys, pa.binary()), pa.array(parts, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                    [batch.column("id"), pa.array(keys, pa.int64()), pa.array(np.diff(at), pa.int32()), pa.array(parts, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
                     names=schema.names,
                 )
 
@@ -137,11 +143,9 @@ def _signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts align."""
-    wanted = texts.join(pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct(), "key", "left_semi")
-    wanted = cut_lineage(wanted.dropDuplicates(["key"]))
-    both = pairs.join(wanted.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(wanted.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
+    """The pairs ``a``, ``b`` whose texts align; ``texts`` has each text's shingles once."""
+    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
+    both = both.join(texts.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,19 +156,33 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             ]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
+    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _pivot_pairs(groups: DataFrame, salt: int) -> DataFrame:
-    """Each text of a group with two pivots of the group, where their classes differ.
+def _sizes_fit(a: Column, b: Column) -> Column:
+    """Texts whose numbers of shingles differ more than this cannot be similar."""
+    return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
-    ``groups`` has columns ``sketch``, ``key`` and ``label``.
+
+def _small_pairs(groups: DataFrame) -> DataFrame:
+    """All pairs of the groups of at most ``SMALL_GROUP`` texts."""
+    small = groups.where(F.col("n") <= SMALL_GROUP)
+    one, two = (small.select("sketch", F.col("key").alias(k), F.col("size").alias(f"size_{k}")) for k in ("a", "b"))
+    return one.join(two, "sketch").where(F.col("a") < F.col("b")).where(_sizes_fit(F.col("size_a"), F.col("size_b"))).select("a", "b")
+
+
+def _pivot_pairs(groups: DataFrame, turn: int) -> DataFrame:
+    """Each text of a large group with pivots of the group, where their classes differ.
+
+    ``groups`` has columns ``sketch``, ``key`` and ``label``.  Pivots are the
+    texts with the lowest and highest hashes; each turn has other hashes.
     """
-    rank = F.struct(F.xxhash64("key", F.lit(salt)).alias("r"), "key", "label")
-    pivots = groups.groupBy("sketch").agg(F.min(rank).alias("low"), F.max(rank).alias("high"), F.min("label").alias("l1"), F.max("label").alias("l2"))
-    pivots = pivots.where("l1 != l2").select("sketch", F.explode(F.array("low", "high")).alias("p"))
-    met = groups.join(pivots, "sketch").where(F.col("label") != F.col("p.label"))
-    return met.select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b")).distinct()
+    ranks = [F.struct(F.xxhash64("key", F.lit(turn * PIVOTS + k)).alias("r"), "key", "size", "label") for k in range(PIVOTS // 2)]
+    ends = [f(r) for r in ranks for f in (F.min, F.max)]
+    pivots = groups.groupBy("sketch").agg(F.array(*ends).alias("p"), F.min("label").alias("l1"), F.max("label").alias("l2"))
+    pivots = pivots.where("l1 != l2").select("sketch", F.explode(F.array_distinct("p")).alias("p"))
+    met = groups.join(pivots, "sketch").where((F.col("label") != F.col("p.label")) & _sizes_fit(F.col("size"), F.col("p.size")))
+    return met.select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -172,27 +190,30 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     ``class_id`` is the smallest id in the document's class.  Words are runs
     of digits, letters and non-ASCII characters, A-Z counting as a-z; texts
-    with equal words are one text.  NULL texts and texts without words are in
+    with equal words (by a 64-bit digest) are one text.  NULL texts and texts without words are in
     a class of their own, whose id is the document's.  Repeated rows stay
     repeated.  A document without an id joins its class, whose id is the
     smallest id that is not NULL, or NULL.
     """
     found = cut_lineage(_signatures(docs, doc_id, text))
-    sketches = found.where("key is not null").select("key", F.explode("sketches").alias("sketch")).distinct()
+    sketches = found.where("key is not null").select("key", "size", F.explode("sketches").alias("sketch"))
     several = sketches.groupBy("sketch").agg(F.min("key").alias("k1"), F.max("key").alias("k2")).where("k1 != k2").select("sketch")
-    groups = cut_lineage(sketches.join(several, "sketch"))
-    labels, links, salt = None, None, 0
+    groups = cut_lineage(sketches.join(several, "sketch").distinct())
+    # only texts that met another one are compared; copies have one row
+    texts = found.select("key", "shingles").join(groups.select("key").distinct(), "key", "left_semi")
+    texts = cut_lineage(texts.groupBy("key").agg(F.first("shingles").alias("shingles")))
+    sized = groups.join(groups.groupBy("sketch").agg(F.count("*").alias("n")), "sketch")
+    large = cut_lineage(sized.where(F.col("n") > SMALL_GROUP).select("sketch", "key", "size"))
+    labels, links, turn = None, None, 0
+    pairs = _small_pairs(sized).union(_pivot_pairs(large.withColumn("label", F.col("key")), turn))
     while True:
-        if labels is None:
-            labelled = groups.withColumn("label", F.col("key"))
-        else:
-            labelled = groups.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
-        pairs = cut_lineage(_pivot_pairs(labelled, salt))
-        new = cut_lineage(_similar(pairs, found.select("key", "shingles")))
+        new = cut_lineage(_similar(cut_lineage(pairs.distinct()), texts))
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
-        labels, salt = connected_components(links), salt + 1
+        labels, turn = connected_components(links), turn + 1
+        classes = labels.withColumnRenamed("node", "key")
+        pairs = _pivot_pairs(large.join(classes, "key", "left").withColumn("label", F.coalesce("label", "key")), turn)
     if labels is None:
         classed = found.select("id", "key", F.col("key").alias("class"))
     else:
