@@ -87,12 +87,6 @@ def char_at(col, index: int) -> Column:
     return F.substring(_c(col), index + 1, 1)
 
 
-def key_text(col) -> Column:
-    """A numeric key as text without a trailing ``.0``."""
-    c = _c(col)
-    return F.when(c.isNotNull(), c.cast("long").cast("string"))
-
-
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))

@@ -185,9 +185,9 @@ def group_leaders(
 
 def group_share(df: DataFrame, keys: Sequence[str], weight: str, out: str) -> DataFrame:
     """``weight`` over its group total (NULL on a zero or NULL total)."""
-    totals = df.groupBy(*keys).agg(F.sum(weight).alias("_tot"))
-    j = df.join(totals, on=[F.col(k).eqNullSafe(totals[k]) for k in keys], how="left")
-    j = j.select(*[df[c] for c in df.columns], "_tot")
+    totals = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.sum(weight).alias("_tot"))
+    j = df.join(totals, on=[F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], how="left")
+    j = j.select(*df.columns, "_tot")
     return j.withColumn(out, F.when(F.col("_tot") != 0, F.col(weight) / F.col("_tot"))).drop("_tot")
 
 
@@ -259,7 +259,3 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> Da
         .withColumn(rank_col, position)
         .drop("_part", "_id", "_offset")
     )
-
-
-def snake(name: str) -> str:
-    return re.sub(r"[^0-9a-zA-Z]+", "_", name).strip("_").lower()

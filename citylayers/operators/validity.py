@@ -136,6 +136,7 @@ def repair(layer: DataFrame, fid: str, geom: str = "geom") -> DataFrame:
 
     Only invalid features go through the overlay; the others keep their
     geometry.  A repaired feature with several parts becomes a multipolygon.
+    Rows without a shape stay, without an area.
     """
     checked = layer.withColumn("_reason", validity_reason(geom))
     valid = checked.where(F.col("_reason").isNull()).drop("_reason").withColumn(
@@ -151,7 +152,7 @@ def repair(layer: DataFrame, fid: str, geom: str = "geom") -> DataFrame:
     others = [c for c in layer.columns if c != geom]
     fixed = (
         bad.withColumn("_fid", F.col(fid).cast("string"))
-        .join(fixed_geom, "_fid")
+        .join(fixed_geom, "_fid", "left")
         .select(*others, F.col("_g").alias(geom), F.col("_a").alias("area"))
     )
     meta = layer.schema[geom].metadata

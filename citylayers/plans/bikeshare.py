@@ -433,9 +433,6 @@ def trips_per_capita_by_tract(spark: SparkSession, root: str, year: int = 2021)
     )
 
 
-BROADCAST_NODES = 2_000_000  # largest station count whose rank table is broadcast
-
-
 def station_pagerank(
     spark: SparkSession,
     root: str,
@@ -475,21 +472,16 @@ def station_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("station_id", F.lit(0.0).alias("rank"))
-    # rank tables have one row per station; below this count they are
-    # broadcast, so a step shuffles only the aggregation by destination
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if n <= BROADCAST_NODES else df
-
     x = nodes.select("station_id", F.lit(1.0 / n).alias("x"))
     step = 0
     while True:
         step += 1
         contrib = (
-            edges.join(small(x.select(F.col("station_id").alias("src"), "x")), "src")
+            edges.join(x.select(F.col("station_id").alias("src"), "x"), "src")
             .groupBy(F.col("dst").alias("station_id"))
             .agg(F.sum(F.col("p") * F.col("x")).alias("c"))
         )
-        new = nodes.join(small(contrib), "station_id", "left").select(
+        new = nodes.join(contrib, "station_id", "left").select(
             "station_id",
             (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x"),
         )

@@ -36,12 +36,6 @@ CONTIGUOUS_STATES = [
 ]
 
 
-def bare_code(col) -> Column:
-    """A table code without the trailing ``E`` some tools append."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, "E$", "")
-
-
 def select_facts(
     facts: DataFrame,
     year: int,
@@ -63,7 +57,7 @@ def pivot_wide(facts: DataFrame, aliases: Mapping[str, str], with_moe: bool = Tr
     """One row per geoid with ``<alias>E`` (and ``<alias>M``) per variable."""
     aggs = []
     for alias, code in aliases.items():
-        hit = F.col("variable") == code
+        hit = F.col("variable") == code.removesuffix("E")
         aggs.append(F.max(F.when(hit, F.col("estimate"))).alias(f"{alias}E"))
         if with_moe:
             aggs.append(F.max(F.when(hit, F.col("moe"))).alias(f"{alias}M"))

@@ -381,7 +381,3 @@ def repair_neighborhoods(spark: SparkSession, root: str) -> DataFrame:
     hoods = read_layer(spark, root, "neighborhoods")
     fixed = repair(hoods.select("hood_id", "name", "geom"), "hood_id")
     return fixed.select("hood_id", "name", "geom", F.col("area").alias("area_sq_ft"))
-
-
-def geom_area(col: str = "geom") -> Column:
-    return G.area(col)

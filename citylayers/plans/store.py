@@ -85,12 +85,12 @@ def write_zone_layer(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 # A field map in the style of a desktop table conversion: output name, source
-# column, type and text width (dBASE field names hold at most ten characters).
+# column, type and text width (names hold at most ten characters, text a hundred).
 PERSON_FIELD_MAP = [
     ("ST_CASE", "st_case", "bigint", None),
     ("PER_NO", "per_no", "int", None),
     ("STATE", "state", "int", None),
-    ("STATENAME", "statename", "string", 10),
+    ("STATENAME", "statename", "string", 100),
     ("COUNTY", "county", "int", None),
     ("INJ_SEV", "inj_sev", "int", None),
     ("PER_TYP", "per_typ", "int", None),

@@ -153,10 +153,12 @@ def violation_upsert(spark: SparkSession, root: str, out_dir: str | None = None)
     keyed by violation number where the latest report wins; then save a
     compacted snapshot of the merged table."""
     v = read_table(spark, root, "code_violations")
-    years = [r[0] for r in v.select(F.year("violationdate")).distinct().orderBy(F.desc(F.year("violationdate"))).collect()]
+    # a batch is known by its year and its content, so another batch of the same year never replaces it
+    content = F.sum(F.xxhash64(*VIOLATION_COLUMNS).cast("decimal(38,0)"))
+    years = v.groupBy(F.year("violationdate").alias("y")).agg(content.alias("h")).orderBy(F.desc("y")).collect()
     log_path = output_path(spark, "violations_log", out_dir, root)
-    for y in years:
-        merge_batch(v.where(F.year("violationdate") == y), log_path, str(y))
+    for y, h in years:
+        merge_batch(v.where(F.year("violationdate").eqNullSafe(F.lit(y))), log_path, f"{y}_{h}")
     snap = output_path(spark, "violations_current", out_dir, root)
     current_table(spark, log_path).write.mode("overwrite").parquet(snap)
     return spark.read.parquet(snap)

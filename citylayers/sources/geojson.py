@@ -127,29 +127,6 @@ def parse_features(
     return C.with_crs(out, default_crs)
 
 
-def read_feature_lines(
-    spark: SparkSession, path: str, properties: T.StructType, crs: str = C.WGS84
-) -> DataFrame:
-    """Ingest line-delimited GeoJSON features (splittable)."""
-    return parse_features(spark.read.text(path), "value", properties, crs)
-
-
-def read_feature_collections(
-    spark: SparkSession, path: str, properties: T.StructType, crs: str = C.WGS84
-) -> DataFrame:
-    """Ingest a folder of FeatureCollection documents, one per file.
-
-    Each file is one JSON document, so a file is read by one task; the
-    features are exploded and parsed in parallel after that.
-    """
-    doc = T.StructType(
-        [T.StructField("features", T.ArrayType(T.StringType()))]
-    )
-    raw = spark.read.text(path, wholetext=True)
-    parsed = raw.select(F.explode(F.from_json("value", doc)["features"]).alias("feature"))
-    return parse_features(parsed, "feature", properties, crs)
-
-
 # ------------------------------------------------------------ folder ingest
 
 _CRS_MEMBER = T.StructType(

@@ -576,7 +576,10 @@ def _dbf_fields(schema: T.StructType, with_geom: bool, widths: dict[str, int]) -
         elif isinstance(t, T.DateType):
             out.append((f.name, name, "D", 8, 0))
         else:
-            out.append((f.name, name, "C", max(1, min(254, widths.get(f.name, 1))), 0))
+            width = max(1, widths.get(f.name, 1))
+            if width > 254:
+                raise ValueError(f"{f.name} holds a text of {width} bytes; a dBASE field holds 254")
+            out.append((f.name, name, "C", width, 0))
     return out
 
 
@@ -798,9 +801,16 @@ def _as_dbf_columns(df):
     )
 
 
+def _require_new(path: str, suffix: str) -> None:
+    """Files of an earlier write would be read as part of the new one."""
+    if list_files(path, suffix):
+        raise FileExistsError(f"{path} already holds {suffix} files; write to a new folder")
+
+
 def write_shapefiles(layer, path: str, records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
     """Save a layer as shapefile sets in ``path``, one or more per task, with
-    the layer's coordinate system in every ``.prj``."""
+    the layer's coordinate system in every ``.prj``.  The folder must be new."""
+    _require_new(path, ".shp")
     register(layer.sparkSession)
     crs = C.require_crs(layer)
     (
@@ -813,7 +823,8 @@ def write_shapefiles(layer, path: str, records_per_file: int = DEFAULT_RECORDS_P
 
 
 def write_dbase(table, path: str, records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
-    """Save a table (no geometry) as ``.dbf`` files in ``path``, UTF-8 coded."""
+    """Save a table (no geometry) as ``.dbf`` files in a new folder ``path``, UTF-8 coded."""
+    _require_new(path, ".dbf")
     register(table.sparkSession)
     _as_dbf_columns(table).write.format("dbase").mode("overwrite").option("recordsPerFile", records_per_file).save(path)
 
