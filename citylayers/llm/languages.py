@@ -112,11 +112,10 @@ def train(texts: list[str], languages: list[str], epochs: int = 3, rate: float =
     """Learn from passages and their languages; every fifth passage calibrates.
 
     Predictions are sure from the lowest probability at which they were right
-    in a share ``precision`` of the held-back passages.
+    in a share ``precision`` of the held-back passages.  Without any text to
+    learn from, every text is ``und``.
     """
-    names = sorted(set(languages))
-    if not names:
-        raise ValueError("no text with a known language to learn from")
+    names = sorted(set(languages)) or [UNKNOWN]
     rng = np.random.default_rng(11)
     y = np.array([names.index(x) for x in languages])
     bags = []

@@ -27,8 +27,8 @@ from .bytescan import FOLDED_CODES, WordCache, Words, slices
 from .languages import id_fold
 
 #: Expected number of labelled documents of each label to learn from, and characters read of each.
-SAMPLE_DOCS = 4000
-SAMPLE_CHARS = 6000
+SAMPLE_DOCS = 3000
+SAMPLE_CHARS = 5000
 
 _DICTIONARY_BYTES = 16384
 _FIRST_BIN, _BINS = -6, 24
@@ -123,7 +123,8 @@ def train(texts: list[str], labels: list[int], toxic_share: float | None = None)
     """Build the dictionaries from three quarters of the labelled texts and calibrate on the rest.
 
     ``toxic_share`` is the share of toxic texts to expect, where the sample has
-    another one.  With only one label present every text gets that label's share as score.
+    another one.  When the texts to calibrate on do not have both labels, nothing
+    tells texts apart: all get the share of toxic ones, below 0.5.
     """
     held = [i % 4 == 3 for i in range(len(texts))]
     part = lambda y, h: [t for t, l, x in zip(texts, labels, held) if l == y and x == h]
@@ -153,7 +154,7 @@ def train(texts: list[str], labels: list[int], toxic_share: float | None = None)
             w -= np.linalg.solve((x * (each * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), grad)
         model.weights = w.tolist()
     else:
-        share = min(max(sum(labels) / max(1, len(labels)), 1e-3), 1 - 1e-3)
+        share = min(max(sum(labels) / max(1, len(labels)), 1e-3), 0.49)
         model.weights = [math.log(share / (1 - share)), 0.0, 0.0]
     return model
 
