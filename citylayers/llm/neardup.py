@@ -5,7 +5,9 @@ occurrence number.  A sketch takes the four shingles with the smallest hashes
 and keeps them in text order, so documents share a sketch when they share
 shingles in the same order.  Documents that meet in a sketch are candidates;
 an alignment of their shingles within a diagonal band confirms them when the
-aligned shingles make up 80% of all.
+aligned shingles make up 80% of all.  Before that, 128-byte outlines of both
+texts rule out candidates that merely share a passage, so whole texts travel
+only for pairs that are most likely similar.
 
 Groups that share a sketch may be very large.  Small ones are compared in
 full.  In a large one each document is compared with a few pivots, never with
@@ -16,8 +18,9 @@ round finds no link.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..storage import cut_lineage, read_table
+from ..storage import output_path, read_table
 from .bytescan import Words, mix, slices
 from .components import connected_components
 
@@ -34,9 +37,12 @@ SIMILARITY = 0.8
 #: Two documents of similarity s share a sketch with a chance of 1 - (1 - s**4)**24, at least 99.999% from 0.8 on.
 SKETCHES = 24
 SKETCH_SIZE = 4
-#: Texts that share a sketch are all compared with each other up to this number, and with so many pivots beyond it.
+#: Texts that share a sketch are all compared with each other up to this number, and with pivots beyond it.
 SMALL_GROUP = 8
-PIVOTS = 4
+#: Bytes of an outline, and the share of equal bytes from which two texts are compared.  A similarity of 0.8 stays
+#: below that share with a chance under one in a million.
+OUTLINE = 128
+OUTLINE_SIMILARITY = 0.6
 
 _ODD = np.random.default_rng(5).integers(1, 2**62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -107,14 +113,45 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return common / (total - common)
 
 
-def _signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    id_type = docs.schema[doc_id].dataType
+def outline(own: np.ndarray) -> bytes:
+    """One byte of the smallest hash in each of ``OUTLINE`` equal ranges; 0 marks an empty range."""
+    ranked = np.sort(mix(own * _ODD[0]))
+    place = (ranked >> np.uint64(57)).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    out = np.zeros(OUTLINE, np.uint8)
+    out[place[first]] = ranked[first] % np.uint64(255) + np.uint64(1)
+    return out.tobytes()
+
+
+def outlines_agree(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether the share of equal bytes allows a similarity of ``SIMILARITY``."""
+    return np.count_nonzero((x == y) & (x > 0)) >= OUTLINE_SIMILARITY * np.count_nonzero(x | y)
+
+
+def shingles_agree(x: np.ndarray, y: np.ndarray) -> bool:
+    return aligned_similarity(x.view("<u4"), y.view("<u4")) >= SIMILARITY
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder in shared storage, and read from there."""
+    path = output_path(df.sparkSession, f"near_duplicates/{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _word_digest(hashes: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def _signatures(rows: DataFrame) -> DataFrame:
+    """Digest of the words, number of shingles, outline and sketches of every row of ``id``, ``place`` and ``text``."""
     schema = T.StructType(
         [
-            T.StructField("id", id_type),
+            rows.schema["id"],
+            T.StructField("place", T.LongType()),
             T.StructField("key", T.LongType()),
             T.StructField("size", T.IntegerType()),
-            T.StructField("shingles", T.BinaryType()),
+            T.StructField("outline", T.BinaryType()),
             T.StructField("sketches", T.ArrayType(T.LongType())),
         ]
     )
@@ -124,36 +161,59 @@ def _signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             for batch in slices(whole, "text"):
                 words = Words(batch.column("text"))
                 own, at = shingles(words)
-                short, exact = (own >> np.uint64(32)).astype("<u4"), words.hashes()
-                keys, parts, sketches = [], [], []
+                exact = words.hashes()
+                keys, outlines, sketches = [], [], []
                 for r in range(batch.num_rows):
                     if at[r] == at[r + 1]:
-                        keys.append(None), parts.append(None), sketches.append(None)
+                        keys.append(None), outlines.append(None), sketches.append(None)
                         continue
-                    digest = hashlib.blake2b(exact[words.first[r] : words.first[r + 1]].tobytes(), digest_size=8).digest()
-                    keys.append(int.from_bytes(digest, "little", signed=True))
-                    parts.append(short[at[r] : at[r + 1]].tobytes())
+                    keys.append(_word_digest(exact[words.first[r] : words.first[r + 1]]))
+                    outlines.append(outline(own[at[r] : at[r + 1]]))
                     sketches.append(order_sketches(own[at[r] : at[r + 1]]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(keys, pa.int64()), pa.array(np.diff(at), pa.int32()), pa.array(parts, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+                    [
+                        batch.column("id"),
+                        batch.column("place"),
+                        pa.array(keys, pa.int64()),
+                        pa.array(np.diff(at), pa.int32()),
+                        pa.array(outlines, pa.binary()),
+                        pa.array(sketches, pa.list_(pa.int64())),
+                    ],
                     names=schema.names,
                 )
 
-    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def _shingle_table(rows: DataFrame) -> DataFrame:
+    """Digest of the words and the shingles of every row of ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                words = Words(batch.column("text"))
+                own, at = shingles(words)
+                short, exact = (own >> np.uint64(32)).astype("<u4"), words.hashes()
+                keys = [_word_digest(exact[words.first[r] : words.first[r + 1]]) for r in range(batch.num_rows)]
+                parts = [short[at[r] : at[r + 1]].tobytes() for r in range(batch.num_rows)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(parts, pa.binary())], names=["key", "shingles"])
+
+    return rows.select("text").mapInArrow(run, "key long, shingles binary")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts align; ``texts`` has each text's shingles once."""
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(texts.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
+def _agreeing(pairs: DataFrame, texts: DataFrame, column: str, agree: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """The pairs ``a``, ``b`` for whose values of ``column`` in ``texts`` the function ``agree`` holds.
+
+    Pairs are few bytes but costly to compare, so they are dealt out evenly and not by size.
+    """
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.repartition(tasks).join(texts.select(F.col("key").alias("a"), F.col(column).alias("x")), "a")
+    both = both.join(texts.select(F.col("key").alias("b"), F.col(column).alias("y")), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = batch.column("x"), batch.column("y")
-            near = [
-                aligned_similarity(*(np.frombuffer(c[r].as_buffer(), "<u4") for c in (x, y))) >= SIMILARITY
-                for r in range(batch.num_rows)
-            ]
+            near = [agree(*(np.frombuffer(c[r].as_buffer(), np.uint8) for c in (x, y))) for r in range(batch.num_rows)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
@@ -174,10 +234,12 @@ def _small_pairs(groups: DataFrame) -> DataFrame:
 def _pivot_pairs(groups: DataFrame, turn: int) -> DataFrame:
     """Each text of a large group with pivots of the group, where their classes differ.
 
-    ``groups`` has columns ``sketch``, ``key`` and ``label``.  Pivots are the
-    texts with the lowest and highest hashes; each turn has other hashes.
+    ``groups`` has columns ``sketch``, ``key``, ``size`` and ``label``.  Pivots
+    are the texts with the lowest and highest hashes, so groups with the same
+    texts have the same pivots.  Each turn has other hashes; the first, which
+    joins most copies, takes two pivots and later ones four.
     """
-    ranks = [F.struct(F.xxhash64("key", F.lit(turn * PIVOTS + k)).alias("r"), "key", "size", "label") for k in range(PIVOTS // 2)]
+    ranks = [F.struct(F.xxhash64("key", F.lit(2 * turn + k)).alias("r"), "key", "size", "label") for k in range(1 if turn == 0 else 2)]
     ends = [f(r) for r in ranks for f in (F.min, F.max)]
     pivots = groups.groupBy("sketch").agg(F.array(*ends).alias("p"), F.min("label").alias("l1"), F.max("label").alias("l2"))
     pivots = pivots.where("l1 != l2").select("sketch", F.explode(F.array_distinct("p")).alias("p"))
@@ -185,6 +247,15 @@ def _pivot_pairs(groups: DataFrame, turn: int) -> DataFrame:
     return met.select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b"))
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after joining the classes that ``links`` connect; a class is named by its smallest key."""
+    for end in ("a", "b"):
+        links = links.join(labels.select(F.col("key").alias(end), F.col("label").alias(f"class_{end}")), end)
+    joined = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("to"))
+    return labels.join(joined, "label", "left").select("key", F.coalesce("to", "label").alias("label"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The class of every document: columns ``doc_id`` and ``class_id``.
 
@@ -195,29 +266,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     repeated.  A document without an id joins its class, whose id is the
     smallest id that is not NULL, or NULL.
     """
-    found = cut_lineage(_signatures(docs, doc_id, text))
-    sketches = found.where("key is not null").select("key", "size", F.explode("sketches").alias("sketch"))
-    several = sketches.groupBy("sketch").agg(F.min("key").alias("k1"), F.max("key").alias("k2")).where("k1 != k2").select("sketch")
-    groups = cut_lineage(sketches.join(several, "sketch").distinct())
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id, text).alias("place"), F.col(text).alias("text"))
+    found = _saved(_signatures(rows))
+    distinct = found.where("key is not null").groupBy("key").agg(*[F.first(c).alias(c) for c in ("size", "sketches")])
+    sketches = distinct.select("key", "size", F.explode(F.array_distinct("sketches")).alias("sketch"))
+    several = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    groups = _saved(sketches.join(several, "sketch"))
+
     # only texts that met another one are compared; copies have one row
-    texts = found.select("key", "shingles").join(groups.select("key").distinct(), "key", "left_semi")
-    texts = cut_lineage(texts.groupBy("key").agg(F.first("shingles").alias("shingles")))
-    sized = groups.join(groups.groupBy("sketch").agg(F.count("*").alias("n")), "sketch")
-    large = cut_lineage(sized.where(F.col("n") > SMALL_GROUP).select("sketch", "key", "size"))
-    labels, links, turn = None, None, 0
-    pairs = _small_pairs(sized).union(_pivot_pairs(large.withColumn("label", F.col("key")), turn))
+    labels = _saved(groups.select("key", F.col("key").alias("label")).distinct())
+    texts = found.join(labels, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"), F.first("outline").alias("outline"))
+    texts = _saved(texts)
+    shingled = _saved(_shingle_table(rows.select("place", "text").join(texts.select("place"), "place").dropDuplicates(["place"])))
+
+    large = groups.where(F.col("n") > SMALL_GROUP).select("sketch", "key", "size")
+    pairs, turn = _small_pairs(groups).union(_pivot_pairs(large.withColumn("label", F.col("key")), 0)), 0
     while True:
-        new = cut_lineage(_similar(cut_lineage(pairs.distinct()), texts))
-        if new.isEmpty():
+        likely = _agreeing(pairs.distinct(), texts, "outline", outlines_agree)
+        links = _saved(_agreeing(likely, shingled, "shingles", shingles_agree))
+        if links.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        labels, turn = connected_components(links), turn + 1
-        classes = labels.withColumnRenamed("node", "key")
-        pairs = _pivot_pairs(large.join(classes, "key", "left").withColumn("label", F.coalesce("label", "key")), turn)
-    if labels is None:
-        classed = found.select("id", "key", F.col("key").alias("class"))
-    else:
-        classed = found.select("id", "key").join(labels.withColumnRenamed("node", "key"), "key", "left").select("id", "key", F.coalesce("label", "key").alias("class"))
+        labels, turn = _saved(_merged(labels, links)), turn + 1
+        pairs = _pivot_pairs(large.join(labels, "key"), turn)
+    classed = found.select("id", "key").join(labels, "key", "left").select("id", "key", F.coalesce("label", "key").alias("class"))
     first = classed.where("class is not null").groupBy("class").agg(F.min("id").alias("first"))
     return classed.join(first, "class", "left").select(
         F.col("id").alias(doc_id), F.when(F.col("key").isNull(), F.col("id")).otherwise(F.col("first")).alias("class_id")
