@@ -39,6 +39,7 @@ SKETCHES = 24
 SKETCH_SIZE = 4
 #: Texts that share a sketch are all compared with each other up to this number, and with pivots beyond it.
 SMALL_GROUP = 8
+PIVOTS = 6
 #: Bytes of an outline, and the share of equal bytes from which two texts are compared.  A similarity of 0.8 stays
 #: below that share with a chance under one in a million.
 OUTLINE = 128
@@ -234,15 +235,18 @@ def _small_pairs(groups: DataFrame) -> DataFrame:
 def _pivot_pairs(groups: DataFrame, turn: int) -> DataFrame:
     """Each text of a large group with pivots of the group, where their classes differ.
 
-    ``groups`` has columns ``sketch``, ``key``, ``size`` and ``label``.  Pivots
-    are the texts with the lowest and highest hashes, so groups with the same
-    texts have the same pivots.  Each turn has other hashes; the first, which
-    joins most copies, takes two pivots and later ones four.
+    ``groups`` has columns ``sketch``, ``key``, ``size``, ``met`` and
+    ``label``.  A text that met many others lies in the middle of its near
+    copies, so it makes a good pivot.  The first turn takes the text that met
+    most, and one drawn by chance times ``met``; later turns draw anew.
+    Groups with the same texts draw the same pivots.
     """
-    ranks = [F.struct(F.xxhash64("key", F.lit(2 * turn + k)).alias("r"), "key", "size", "label") for k in range(1 if turn == 0 else 2)]
-    ends = [f(r) for r in ranks for f in (F.min, F.max)]
-    pivots = groups.groupBy("sketch").agg(F.array(*ends).alias("p"), F.min("label").alias("l1"), F.max("label").alias("l2"))
-    pivots = pivots.where("l1 != l2").select("sketch", F.explode(F.array_distinct("p")).alias("p"))
+    chance = [F.pmod(F.xxhash64("key", F.lit(PIVOTS * turn + k)), F.lit(1 << 20)) + 1 for k in range(PIVOTS)]
+    ranks = [F.col("met") * c for c in chance] if turn else [F.col("met"), F.col("met") * chance[0]]
+    best = F.array(*[F.max(F.struct(r.alias("r"), "key", "size", "label")) for r in ranks])
+    best = F.array_distinct(F.transform(best, lambda x: F.struct(x.key.alias("key"), x["size"].alias("size"), x.label.alias("label"))))
+    pivots = groups.groupBy("sketch").agg(best.alias("p"), F.min("label").alias("l1"), F.max("label").alias("l2"))
+    pivots = pivots.where("l1 != l2").select("sketch", F.explode("p").alias("p"))
     met = groups.join(pivots, "sketch").where((F.col("label") != F.col("p.label")) & _sizes_fit(F.col("size"), F.col("p.size")))
     return met.select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b"))
 
@@ -279,7 +283,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = _saved(texts)
     shingled = _saved(_shingle_table(rows.select("place", "text").join(texts.select("place"), "place").dropDuplicates(["place"])))
 
-    large = groups.where(F.col("n") > SMALL_GROUP).select("sketch", "key", "size")
+    large = groups.where(F.col("n") > SMALL_GROUP)
+    large = _saved(large.join(large.groupBy("key").agg(F.sum("n").alias("met")), "key").select("sketch", "key", "size", "met"))
     pairs, turn = _small_pairs(groups).union(_pivot_pairs(large.withColumn("label", F.col("key")), 0)), 0
     while True:
         likely = _agreeing(pairs.distinct(), texts, "outline", outlines_agree)
