@@ -44,6 +44,8 @@ PIVOTS = 6
 #: below that share with a chance under one in a million.
 OUTLINE = 128
 OUTLINE_SIMILARITY = 0.6
+#: Bits that mark the rows whose texts met another one: 8 MB.
+PLACE_BITS = 1 << 26
 
 _ODD = np.random.default_rng(5).integers(1, 2**62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -186,11 +188,34 @@ def _signatures(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def _shingle_table(rows: DataFrame) -> DataFrame:
-    """Digest of the words and the shingles of every row of ``text``."""
+def _place_bits(texts: DataFrame) -> np.ndarray:
+    """``PLACE_BITS`` bits, with the bit of every ``place`` of ``texts`` set.
+
+    Their number is fixed, so the bits fit in every task whatever the size of
+    the input.  Bits that several places share let through texts that met no
+    other; those cost time but change no result.
+    """
+    slot = F.col("place").bitwiseAND(F.lit(PLACE_BITS - 1))
+    slots = texts.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit")).repartition("part")
+    parts = slots.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
+    out = np.zeros((PLACE_BITS >> 15, 4096), np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        out[part] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
+def _shingle_table(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Digest of the words and the shingles of every row of ``place`` and ``text`` whose place is in ``texts``.
+
+    Tasks pick these rows while they read, so that whole texts are never shuffled.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(_place_bits(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        bits = shared.value
+        for every in batches:
+            slot = every.column("place").to_numpy() & (PLACE_BITS - 1)
+            whole = every.filter(pa.array((bits[slot >> 3] >> (slot & 7)) & 1 == 1))
             for batch in slices(whole, "text"):
                 words = Words(batch.column("text"))
                 own, at = shingles(words)
@@ -199,7 +224,7 @@ def _shingle_table(rows: DataFrame) -> DataFrame:
                 parts = [short[at[r] : at[r + 1]].tobytes() for r in range(batch.num_rows)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(parts, pa.binary())], names=["key", "shingles"])
 
-    return rows.select("text").mapInArrow(run, "key long, shingles binary")
+    return rows.select("place", "text").mapInArrow(run, "key long, shingles binary").dropDuplicates(["key"])
 
 
 def _agreeing(pairs: DataFrame, texts: DataFrame, column: str, agree: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
@@ -281,7 +306,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     labels = _saved(groups.select("key", F.col("key").alias("label")).distinct())
     texts = found.join(labels, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"), F.first("outline").alias("outline"))
     texts = _saved(texts)
-    shingled = _saved(_shingle_table(rows.select("place", "text").join(texts.select("place"), "place").dropDuplicates(["place"])))
+    shingled = _saved(_shingle_table(rows, texts))
 
     large = groups.where(F.col("n") > SMALL_GROUP)
     large = _saved(large.join(large.groupBy("key").agg(F.sum("n").alias("met")), "key").select("sketch", "key", "size", "met"))
