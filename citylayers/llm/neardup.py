@@ -10,9 +10,10 @@ texts rule out candidates that merely share a passage, so whole texts travel
 only for pairs that are most likely similar.
 
 Groups that share a sketch may be very large.  Small ones are compared in
-full.  In a large one each document is compared with a few pivots, never with
-all others; groups that still hold several classes get new pivots until a
-round finds no link.
+full.  In a large one each document is first compared with a few pivots;
+groups that still hold several classes get new pivots until a round finds no
+link.  Then the documents outside a group's largest class are compared with
+the whole group by outline, in blocks, so that no link is left out.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ SKETCH_SIZE = 4
 #: Texts that share a sketch are all compared with each other up to this number, and with pivots beyond it.
 SMALL_GROUP = 8
 PIVOTS = 6
+#: Texts of a large group in each block that a task compares with another block.
+BLOCK = 256
 #: Bytes of an outline, and the share of equal bytes from which two texts are compared.  A similarity of 0.8 stays
 #: below that share with a chance under one in a million.
 OUTLINE = 128
@@ -276,6 +279,49 @@ def _pivot_pairs(groups: DataFrame, turn: int) -> DataFrame:
     return met.select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b"))
 
 
+def _agreeing_blocks(table: pa.Table) -> pa.Table:
+    """The pairs of texts between two blocks, or within one, that may be similar and have different classes."""
+    size, label, key, block = (table.column(c).to_numpy() for c in ("size", "label", "key", "block"))
+    own = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(-1, OUTLINE)
+    one, two = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    x, y = np.ascontiguousarray(own[one].T), np.ascontiguousarray(own[two].T)
+    equal = np.zeros((len(one), len(two)), np.uint8)
+    for k in range(OUTLINE):
+        equal += x[k][:, None] == y[k]
+    empty = (x == 0).T.astype(np.float32) @ (y == 0).astype(np.float32)
+    near = equal - empty >= OUTLINE_SIMILARITY * (OUTLINE - empty)
+    near &= label[one][:, None] != label[two]
+    near &= np.minimum(size[one][:, None], size[two]) >= SIMILARITY * np.maximum(size[one][:, None], size[two])
+    i, j = np.nonzero(near)
+    a, b = key[one[i]], key[two[j]]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _remaining_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every pair of texts with agreeing outlines that share a large group but no class.
+
+    ``groups`` has columns ``sketch``, ``key``, ``size`` and ``label``.  One
+    text of such a pair is outside the group's largest class, so only these
+    texts are compared with the whole group.  Blocks 0, 1, ... of a group hold
+    them, the next blocks hold the largest class, and every two blocks with a
+    pair to compare meet in a group of their own.
+    """
+    classes = groups.groupBy("sketch", "label").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(key))").alias("mark"))
+    most = F.max(F.struct("n", "label"))
+    several = classes.groupBy("sketch").agg(F.sum("n").alias("n"), F.expr("bit_xor(mark)").alias("mark"), most.alias("most"), F.count("*").alias("classes"))
+    # groups with the same texts are compared once
+    several = several.where("classes > 1").groupBy("n", "mark").agg(F.min(F.struct("sketch", "most")).alias("g"))
+    outer = F.ceil((F.col("n") - F.col("g.most.n")) / BLOCK).cast("int")
+    several = several.select("g.sketch", F.col("g.most.label").alias("main"), outer.alias("outer"), F.ceil(F.col("g.most.n") / BLOCK).cast("int").alias("inner"))
+    place = F.xxhash64("key", F.lit(0))
+    block = F.when(F.col("label") == F.col("main"), F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).cast("int")
+    members = groups.join(several, "sketch").withColumn("block", block).join(texts.select("key", "outline"), "key")
+    others = F.filter(F.sequence(F.lit(0), F.col("outer") + F.col("inner") - 1), lambda p: F.least(p, "block") < F.col("outer"))
+    members = members.select("sketch", "key", "size", "label", "outline", "block", F.explode(others).alias("other"))
+    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    return members.groupBy("sketch", "low", "high").applyInArrow(_agreeing_blocks, "a long, b long")
+
+
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` after joining the classes that ``links`` connect; a class is named by its smallest key."""
     for end in ("a", "b"):
@@ -318,6 +364,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             break
         labels, turn = _saved(_merged(labels, links)), turn + 1
         pairs = _pivot_pairs(large.join(labels, "key"), turn)
+    remaining = _remaining_pairs(large.join(labels, "key"), texts).distinct()
+    links = _saved(_agreeing(remaining, shingled, "shingles", shingles_agree))
+    if not links.isEmpty():
+        labels = _saved(_merged(labels, links))
     classed = found.select("id", "key").join(labels, "key", "left").select("id", "key", F.coalesce("label", "key").alias("class"))
     first = classed.where("class is not null").groupBy("class").agg(F.min("id").alias("first"))
     return classed.join(first, "class", "left").select(
