@@ -129,8 +129,9 @@ class Index:
             block = (self.sketch[docs] @ self.sketch[heads].T).argmax(axis=1)
             order = np.argsort(block, kind="stable")
             starts = np.flatnonzero(np.diff(block[order], prepend=-1))
-            summaries = np.maximum.reduceat(self.values[docs[order]], starts, axis=0)
-            self.lists[term] = docs[order], np.append(starts, len(docs)), summaries
+            docs, bounds = docs[order], np.append(starts, len(docs))
+            summaries = np.stack([self.values[docs[a:b]].max(axis=0) for a, b in zip(bounds, bounds[1:])])
+            self.lists[term] = docs, bounds, summaries
         return self.lists[term]
 
     def search(self, terms: np.ndarray, weights: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
