@@ -1,12 +1,15 @@
-"""Spatial joins as grid-cell equi-joins (partition-based spatial merge join).
+"""Spatial joins as equi-joins on the cells of a grid with several levels.
 
 A join on box-overlap conditions alone plans as a nested-loop join.  Instead
-every bounding box, grown by any search distance, is exploded into the grid
-cells it covers, the two sides are equi-joined on the cell (a hash or
-sort-merge join that Spark can broadcast, shuffle and split when skewed), and
-a candidate pair is kept only in the cell holding the lower-left corner of the
-two boxes' overlap, so pairs are never duplicated and need no ``distinct``.
-The exact predicate then runs as a built-in expression on the surviving pairs.
+every bounding box, grown by any search distance, gets the grid level whose
+cells are just as wide as the box, so it covers at most four of them, however
+large it is.  Two boxes meet on the level of the larger one: a row is joined
+on its own level and on the higher levels that the other side has.  The two
+sides are equi-joined on level and cell (a hash or sort-merge join that Spark
+can broadcast, shuffle and split when skewed), and a candidate pair is kept
+only in the cell holding the lower-left corner of the two boxes' overlap, so
+pairs are never duplicated and need no ``distinct``.  The exact predicate then
+runs as a built-in expression on the surviving pairs.
 
 Functions return id pairs or id-keyed results; attributes are joined back by
 the caller, so wide rows are not dragged through the cell join.
@@ -14,70 +17,45 @@ the caller, so wide rows are not dragged through the cell join.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import crs as C
 from ..functions import geom as G
 
+#: Grid level of points and of the smallest boxes; cells of level n are 2**n wide.
+LOWEST_LEVEL = -20
 
-_EXTENTS: dict = {}
-
-# rows whose box covers more grid cells than this go through the cell join
-# as a row token and box only, and are joined back after the box test
-MAX_CELLS_PER_ROW = 64
 
+def _level(geom: str, grow: float) -> Column:
+    """The lowest level whose cells are at least as wide as the grown box."""
+    g = F.col(geom)
+    extent = F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"]) + 2.0 * grow
+    return F.when(extent > 2.0**LOWEST_LEVEL, F.ceil(F.log2(extent))).otherwise(LOWEST_LEVEL).cast("int")
 
-def _extents(df: DataFrame, geom: str) -> tuple[float, float]:
-    """(median, largest) box extent of ``df``, from one small aggregate over
-    the box fields, remembered per plan so joining a layer again costs no job."""
-    key = (df.semanticHash(), geom)
-    if key not in _EXTENTS:
-        g = F.col(geom)
-        ext = F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"])
-        row = df.where(g.isNotNull()).select(
-            F.percentile_approx(ext, 0.5, 1000).alias("m"), F.max(ext).alias("mx")
-        ).first()
-        m = float(row["m"]) if row is not None and row["m"] is not None else 0.0
-        mx = float(row["mx"]) if row is not None and row["mx"] is not None else 0.0
-        _EXTENTS[key] = (m, mx)
-    return _EXTENTS[key]
 
+def _levels(df: DataFrame, geom: str, grow: float) -> Column:
+    """The levels that ``df`` has, at most a few dozen, as a subquery."""
+    return df.where(F.col(geom).isNotNull()).agg(F.collect_set(_level(geom, grow))).scalar()
 
-def estimate_cell_size(df: DataFrame, geom: str = "geom", grow: float = 0.0) -> float:
-    """Grid cell size near the median box extent of ``df`` plus twice ``grow``."""
-    cell = _extents(df, geom)[0] + 2.0 * grow
-    return cell if cell > 0 else 1.0
 
+def _explode_cells(df: DataFrame, geom: str, grow: float, others: Column, names: tuple[str, ...]) -> DataFrame:
+    """One row per cell in which a row can meet rows of the levels ``others``.
 
-def _most_cells(df: DataFrame, geom: str, cell: float, grow: float) -> float:
-    """Cells covered by the largest box of ``df`` (grown by ``grow``)."""
-    side = math.floor((_extents(df, geom)[1] + 2.0 * grow) / cell) + 2
-    return float(side) * side
+    ``names`` are those of the row's own level, the cell's level and its two indexes.
+    """
+    g, (own, *cell) = F.col(geom), names
+    rows = df.where(g.isNotNull()).withColumns({own: _level(geom, grow), "_others": others})
+    above = F.filter("_others", lambda n: n > F.col(own))
+    levels = F.when(F.exists("_others", lambda n: n <= F.col(own)), F.concat(above, F.array(own))).otherwise(above)
 
+    def cells(n: Column) -> Column:
+        index = lambda v: F.floor(v / F.pow(F.lit(2.0), n))
+        columns, rows = (F.sequence(index(g[lo] - grow), index(g[hi] + grow)) for lo, hi in (("xmin", "xmax"), ("ymin", "ymax")))
+        return F.flatten(F.transform(columns, lambda i: F.transform(rows, lambda j: F.struct(n, i, j))))
 
-def _cell_index(v: Column, cell: float) -> Column:
-    return F.floor(v / F.lit(cell)).cast("long")
-
-
-def _explode_cells(df: DataFrame, geom: str, cell: float, grow: float) -> DataFrame:
-    g = F.col(geom)
-    cx0 = _cell_index(g["xmin"] - grow, cell)
-    cx1 = _cell_index(g["xmax"] + grow, cell)
-    cy0 = _cell_index(g["ymin"] - grow, cell)
-    cy1 = _cell_index(g["ymax"] + grow, cell)
-    cells = F.flatten(
-        F.transform(
-            F.sequence(cx0, cx1),
-            lambda i: F.transform(F.sequence(cy0, cy1), lambda j: F.struct(i.alias("cx"), j.alias("cy"))),
-        )
-    )
-    return (
-        df.where(g.isNotNull())
-        .select("*", F.inline(cells))
-    )
+    found = F.inline(F.flatten(F.transform(levels, cells))).alias(*cell)
+    return rows.select(*df.columns, own, found)
 
 
 def candidate_pairs(
@@ -86,74 +64,28 @@ def candidate_pairs(
     left_geom: str = "geom",
     right_geom: str = "geom",
     grow: float = 0.0,
-    cell_size: float | None = None,
-    slim: bool | None = None,
+    left_points: bool = False,
+    right_points: bool = False,
 ) -> DataFrame:
     """Pairs of rows whose boxes (left grown by ``grow``) overlap, each pair once.
 
     Both inputs must have disjoint column names; the result keeps all columns
-    of both sides.  When a side has boxes covering many cells (``slim`` None
-    decides from the largest box), only a row token and the box go through
-    the cell join, and the rows themselves are joined back by token to the
-    pairs that pass the box test, so a large polygon's vertices are not
-    copied to every cell it covers.
+    of both sides.  A side known to hold points only needs no look at its boxes.
     """
-    if cell_size is None:
-        cell_size = estimate_cell_size(right, right_geom, grow)
-    if slim is None:
-        slim = max(
-            _most_cells(left, left_geom, cell_size, grow), _most_cells(right, right_geom, cell_size, 0.0)
-        ) > MAX_CELLS_PER_ROW
-    if slim:
-        return _slim_pairs(left, right, left_geom, right_geom, grow, cell_size)
-    lc = _explode_cells(left, left_geom, cell_size, grow).withColumnsRenamed(
-        {"cx": "_lcx", "cy": "_lcy"}
-    )
-    rc = _explode_cells(right, right_geom, cell_size, 0.0)
+    lowest = F.array(F.lit(LOWEST_LEVEL))
+    left_levels = lowest if left_points and not grow else _levels(left, left_geom, grow)
+    right_levels = lowest if right_points else _levels(right, right_geom, 0.0)
+    lc = _explode_cells(left, left_geom, grow, right_levels, ("_ll", "_ln", "_lcx", "_lcy"))
+    rc = _explode_cells(right, right_geom, 0.0, left_levels, ("_rl", "_rn", "_rcx", "_rcy"))
     lg, rg = F.col(left_geom), F.col(right_geom)
-    joined = lc.join(rc, (F.col("_lcx") == F.col("cx")) & (F.col("_lcy") == F.col("cy")))
-    return joined.where(_box_pair(lg, rg, grow, cell_size)).drop("_lcx", "_lcy", "cx", "cy")
-
-
-def _box_pair(lg: Column, rg: Column, grow: float, cell_size: float) -> Column:
-    """Boxes overlap, and this cell holds the lower-left corner of the overlap."""
-    ox = F.greatest(lg["xmin"] - grow, rg["xmin"])
-    oy = F.greatest(lg["ymin"] - grow, rg["ymin"])
-    owner = (_cell_index(ox, cell_size) == F.col("cx")) & (_cell_index(oy, cell_size) == F.col("cy"))
-    return G.boxes_overlap(lg, rg, grow) & owner
-
-
-def _token(df: DataFrame) -> Column:
-    """A 192-bit digest of the whole row: equal rows share it, and a
-    collision could only add a candidate that the exact test then judges."""
-    cols = [F.col(c) for c in df.columns]
-    return F.struct(
-        F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit("b"), *cols).alias("b"), F.hash(*cols).alias("c")
-    )
-
-
-def _box(geom: str) -> Column:
-    g = F.col(geom)
-    return F.when(
-        g.isNotNull(),
-        F.struct(g["xmin"].alias("xmin"), g["ymin"].alias("ymin"), g["xmax"].alias("xmax"), g["ymax"].alias("ymax")),
+    meet = (F.col("_ln") == F.col("_rn")) & (F.col("_lcx") == F.col("_rcx")) & (F.col("_lcy") == F.col("_rcy"))
+    size = F.pow(F.lit(2.0), F.col("_ln"))
+    corner = (F.floor(F.greatest(lg["xmin"] - grow, rg["xmin"]) / size) == F.col("_lcx")) & (
+        F.floor(F.greatest(lg["ymin"] - grow, rg["ymin"]) / size) == F.col("_lcy")
     )
-
-
-def _slim_pairs(
-    left: DataFrame, right: DataFrame, left_geom: str, right_geom: str, grow: float, cell_size: float
-) -> DataFrame:
-    lt = left.withColumn("_ltok", _token(left))
-    rt = right.withColumn("_rtok", _token(right))
-    lb = lt.select("_ltok", _box(left_geom).alias("_lbox"))
-    rb = rt.select("_rtok", _box(right_geom).alias("_rbox"))
-    lc = _explode_cells(lb, "_lbox", cell_size, grow).withColumnsRenamed({"cx": "_lcx", "cy": "_lcy"})
-    rc = _explode_cells(rb, "_rbox", cell_size, 0.0)
-    joined = lc.join(rc, (F.col("_lcx") == F.col("cx")) & (F.col("_lcy") == F.col("cy")))
-    # equal rows share a token, so the token pairs are made distinct before
-    # the rows are joined back (which restores every copy of a repeated row)
-    pairs = joined.where(_box_pair(F.col("_lbox"), F.col("_rbox"), grow, cell_size)).select("_ltok", "_rtok").distinct()
-    return pairs.join(lt, "_ltok").join(rt, "_rtok").drop("_ltok", "_rtok")
+    larger = F.col("_ln") == F.greatest("_ll", "_rl")
+    pairs = lc.join(rc, meet).where(larger & corner & G.boxes_overlap(lg, rg, grow))
+    return pairs.select(*left.columns, *right.columns)
 
 
 def point_zone_pairs(
@@ -165,7 +97,6 @@ def point_zone_pairs(
     zone_id: str,
     zone_geom: str = "geom",
     strict: bool = True,
-    cell_size: float | None = None,
 ) -> DataFrame:
     """(point_id, zone_id) for every zone containing the point.
 
@@ -178,7 +109,7 @@ def point_zone_pairs(
     ).where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
     pts = pts.withColumn("_pg", G.point("_px", "_py"))
     zs = zones.select(F.col(zone_id).alias("_zid"), F.col(zone_geom).alias("_zg"))
-    cand = candidate_pairs(pts, zs, "_pg", "_zg", 0.0, cell_size)
+    cand = candidate_pairs(pts, zs, "_pg", "_zg", left_points=True)
     test = (
         G.strictly_contains("_zg", "_px", "_py") if strict else G.covers_point("_zg", "_px", "_py")
     )
@@ -194,11 +125,10 @@ def tag_points(
     zone_id: str,
     zone_geom: str = "geom",
     strict: bool = True,
-    cell_size: float | None = None,
 ) -> DataFrame:
     """Left spatial join: every point row, repeated per containing zone,
     with ``zone_id`` NULL when no zone contains it."""
-    pairs = point_zone_pairs(points, point_id, x, y, zones, zone_id, zone_geom, strict, cell_size)
+    pairs = point_zone_pairs(points, point_id, x, y, zones, zone_id, zone_geom, strict)
     return points.join(pairs, on=point_id, how="left")
 
 
@@ -209,12 +139,11 @@ def intersecting_pairs(
     right_id: str,
     left_geom: str = "geom",
     right_geom: str = "geom",
-    cell_size: float | None = None,
 ) -> DataFrame:
     """(left_id, right_id) for polygons whose closed regions share a point."""
     a = left.select(F.col(left_id).alias("_lid"), F.col(left_geom).alias("_lg"))
     b = right.select(F.col(right_id).alias("_rid"), F.col(right_geom).alias("_rg"))
-    cand = candidate_pairs(a, b, "_lg", "_rg", 0.0, cell_size)
+    cand = candidate_pairs(a, b, "_lg", "_rg")
     return cand.where(G.intersects("_lg", "_rg")).select(
         F.col("_lid").alias(left_id), F.col("_rid").alias(right_id)
     )
@@ -229,7 +158,6 @@ def near_point_pairs(
     y: str,
     distance: float,
     poly_geom: str = "geom",
-    cell_size: float | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """(poly_id, point_id) where the point lies within ``distance`` of the
@@ -239,9 +167,7 @@ def near_point_pairs(
         F.col(point_id).alias("_pid"), F.col(x).alias("_px"), F.col(y).alias("_py")
     ).where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
     p = p.withColumn("_pg", G.point("_px", "_py"))
-    if cell_size is None:
-        cell_size = estimate_cell_size(polys, poly_geom, distance)
-    cand = candidate_pairs(a, p, "_lg", "_pg", float(distance), cell_size)
+    cand = candidate_pairs(a, p, "_lg", "_pg", float(distance), right_points=True)
     return cand.where(G.within_distance("_lg", "_px", "_py", distance, strict)).select(
         F.col("_lid").alias(poly_id), F.col("_pid").alias(point_id)
     )
@@ -255,14 +181,11 @@ def near_polygon_pairs(
     distance: float,
     left_geom: str = "geom",
     right_geom: str = "geom",
-    cell_size: float | None = None,
 ) -> DataFrame:
     """(left_id, right_id) for polygons at planar distance <= ``distance``."""
     a = left.select(F.col(left_id).alias("_lid"), F.col(left_geom).alias("_lg"))
     b = right.select(F.col(right_id).alias("_rid"), F.col(right_geom).alias("_rg"))
-    if cell_size is None:
-        cell_size = estimate_cell_size(right, right_geom, distance)
-    cand = candidate_pairs(a, b, "_lg", "_rg", float(distance), cell_size)
+    cand = candidate_pairs(a, b, "_lg", "_rg", float(distance))
     return cand.where(G.polygons_within("_lg", "_rg", distance)).select(
         F.col("_lid").alias(left_id), F.col("_rid").alias(right_id)
     )

@@ -64,9 +64,9 @@ def test_conic_origin_and_round_trip(spark):
 def test_boundary_point_is_within_neither_square(spark):
     zones = layer(spark, [(1, poly(SQUARE_A)), (2, poly(SQUARE_B))])
     pts = spark.createDataFrame([(10, 2.0, 1.0), (11, 1.0, 1.0)], "pid int, x double, y double")
-    strict = SP.point_zone_pairs(pts, "pid", "x", "y", zones, "id", cell_size=1.5).collect()
+    strict = SP.point_zone_pairs(pts, "pid", "x", "y", zones, "id").collect()
     assert {(r.pid, r.id) for r in strict} == {(11, 1)}
-    touching = SP.point_zone_pairs(pts, "pid", "x", "y", zones, "id", strict=False, cell_size=1.5).collect()
+    touching = SP.point_zone_pairs(pts, "pid", "x", "y", zones, "id", strict=False).collect()
     assert {(r.pid, r.id) for r in touching} == {(10, 1), (10, 2), (11, 1)}
 
 
@@ -82,7 +82,7 @@ def test_point_in_hole_is_outside(spark):
 def test_plus_sign_rectangles_intersect(spark):
     a = layer(spark, [(1, poly([(0, 4), (10, 4), (10, 6), (0, 6), (0, 4)]))])
     b = layer(spark, [(2, poly([(4, 0), (6, 0), (6, 10), (4, 10), (4, 0)]))]).withColumnRenamed("id", "bid")
-    assert SP.intersecting_pairs(a, "id", b, "bid", cell_size=3.0).count() == 1
+    assert SP.intersecting_pairs(a, "id", b, "bid").count() == 1
 
 
 def test_bowtie_repairs_to_two_triangles(spark):
@@ -163,9 +163,7 @@ def test_grid_join_equals_brute_force(spark):
         return p["xmin"] <= q["xmax"] and q["xmin"] <= p["xmax"] and p["ymin"] <= q["ymax"] and q["ymin"] <= p["ymax"]
 
     want = {(i, j) for i, p in rects[:20] for j, q in rects[20:] if overlap(p, q)}
-    for cell in (2.0, 9.0, 50.0):
-        got = {(r.id, r.bid) for r in SP.intersecting_pairs(a, "id", b, "bid", cell_size=cell).collect()}
-        assert got == want
+    assert {(r.id, r.bid) for r in SP.intersecting_pairs(a, "id", b, "bid").collect()} == want
 
 
 def test_distance_join_equals_brute_force(spark):
@@ -180,22 +178,31 @@ def test_distance_join_equals_brute_force(spark):
         return math.hypot(dx, dy)
 
     want = {i for i, x, y in pts if dist(x, y) <= 7.5}
-    got = {r.pid for r in SP.near_point_pairs(rects, "id", pdf, "pid", "x", "y", 7.5, cell_size=5.0).collect()}
+    got = {r.pid for r in SP.near_point_pairs(rects, "id", pdf, "pid", "x", "y", 7.5).collect()}
     assert got == want
 
 
-def test_slim_and_full_grid_joins_agree_with_repeated_rows(spark):
+def test_boxes_of_all_sizes_meet_once_in_few_cells(spark):
     rng = np.random.default_rng(3)
     rects = []
-    for i in range(30):
-        x, y = rng.uniform(0, 100, 2)
-        w, h = rng.uniform(1, 40, 2)
+    for i in range(120):
+        x, y = rng.uniform(-1000, 1000, 2)
+        w, h = 10.0 ** rng.uniform(-3, 5, 2) if i % 5 else (0.0, 0.0)
         rects.append((i, poly([(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)])))
     # repeated rows on both sides must come out once per copy pair
-    a = layer(spark, rects[:15] + rects[:3])
-    b = layer(spark, rects[15:] + rects[15:17]).withColumnsRenamed({"id": "bid", "geom": "bgeom"})
-    for cell in (3.0, 25.0):
-        full = SP.candidate_pairs(a, b, "geom", "bgeom", 0.0, cell, slim=False).select("id", "bid")
-        slim = SP.candidate_pairs(a, b, "geom", "bgeom", 0.0, cell, slim=True).select("id", "bid")
-        assert sorted(map(tuple, full.collect())) == sorted(map(tuple, slim.collect()))
-        assert full.count() > 0
+    left, right = rects[:60] + rects[:3] + [(None, None)], rects[60:] + rects[60:62]
+    a = layer(spark, left)
+    b = layer(spark, right).withColumnsRenamed({"id": "bid", "geom": "bgeom"})
+    for grow in (0.0, 30.0):
+        want = sorted(
+            (i, j)
+            for i, p in left
+            for j, q in right
+            if p and all(p[lo] - grow <= q[hi] and q[lo] <= p[hi] + grow for lo, hi in (("xmin", "xmax"), ("ymin", "ymax")))
+        )
+        got = SP.candidate_pairs(a, b, "geom", "bgeom", grow).select("id", "bid")
+        assert sorted(map(tuple, got.collect())) == want
+    small = layer(spark, [(1, poly([(0, 0), (1, 0), (1, 1), (0, 0)]))])
+    wide = layer(spark, [(2, poly([(0, 0), (90000, 0), (90000, 5), (0, 0)]))])
+    names = ("own", "level", "cx", "cy")
+    assert SP._explode_cells(wide, "geom", 0.0, SP._levels(small, "geom", 0.0), names).count() <= 4
