@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import crs as C
 from ..functions import geom as G
-from ..storage import ensure_checkpoint_dir
+from ..storage import cut_lineage, ensure_checkpoint_dir
 from . import overlay as O
 from . import spatial as SP
 
@@ -135,6 +135,32 @@ def proximity_filter(
     return layer.join(near, fid, "left_semi" if keep else "left_anti")
 
 
+def nearest_points(
+    layer: DataFrame, fid: str, points: DataFrame, point_id: str, x: str, y: str, distance: str
+) -> DataFrame:
+    """The nearest point of every feature: ``fid``, ``point_id`` and ``distance``.
+
+    The search starts with the mean spacing of the points and doubles its
+    radius for the features that found none, so each round sees fewer of them
+    and a feature's candidates stay few.  Equally near points count by lowest
+    id.  Features without a shape, and all when there is no point, have NULLs.
+    """
+    points = cut_lineage(points.select(F.col(point_id).alias("_pid"), F.col(x).alias("_px"), F.col(y).alias("_py")))
+    box = points.agg(F.count("*"), F.max("_px") - F.min("_px"), F.max("_py") - F.min("_py")).first()
+    left = layer.select(fid, F.col("geom").alias("_lg"))
+    found = layer.select(fid, F.lit(None).cast(points.schema["_pid"].dataType).alias(point_id), F.lit(None).cast("double").alias(distance))
+    found = found.where(F.col("geom").isNull() if box[0] else F.lit(True))
+    radius = max(box[1] or 0.0, box[2] or 0.0, 1.0) / max(box[0], 1) ** 0.5
+    left = left.where(F.col("_lg").isNotNull() & F.lit(box[0] > 0))
+    while not left.isEmpty():
+        near = SP.candidate_pairs(left, points.withColumn("_pg", G.point("_px", "_py")), "_lg", "_pg", radius, right_points=True)
+        near = near.select(fid, F.struct(G.point_distance("_lg", "_px", "_py").alias("d"), "_pid").alias("_near"))
+        near = cut_lineage(near.where(F.col("_near.d") <= radius).groupBy(fid).agg(F.min("_near").alias("_near")))
+        found = found.unionByName(near.select(fid, F.col("_near._pid").alias(point_id), F.col("_near.d").alias(distance)))
+        left, radius = cut_lineage(left.join(near, fid, "left_anti")), 2 * radius
+    return found
+
+
 def ring_filter(
     layer: DataFrame, fid: str, sources: DataFrame, source_id: str, inner: float, outer: float
 ) -> DataFrame:

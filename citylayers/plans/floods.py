@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import crs as C
@@ -28,7 +28,7 @@ from ..operators import spatial as SP
 from ..operators import tables as TB
 from ..operators.validity import repair, validity_reason
 from ..sources.layers import write_layer
-from ..storage import ensure_checkpoint_dir, output_path
+from ..storage import cut_lineage, output_path
 from .census import BLACK_NON_HISPANIC, HISPANIC, TOTAL_POPULATION, select_facts
 from .store import read_layer
 
@@ -78,10 +78,7 @@ def assign_lots(spark: SparkSession, root: str, lots_deg: DataFrame | None = Non
     """(lot_id, bg_geoid, tract_geoid): every block group x tract pair a lot touches."""
     if lots_deg is None:
         # both levels join the same projected lots: project every vertex once
-        ensure_checkpoint_dir(spark)
-        lots_deg = C.with_crs(
-            lots_in_degrees(spark, root).select("lot_id", "geom").checkpoint(eager=True), C.NAD83
-        )
+        lots_deg = C.with_crs(cut_lineage(lots_in_degrees(spark, root).select("lot_id", "geom")), C.NAD83)
     lots = lots_deg
     zones = read_layer(spark, root, "census_zones")
     bg = zone_pairs(lots, zones, "block group", "bg_geoid")
@@ -104,18 +101,12 @@ def _allocate(pop: Column, zone_units: Column, zone_ara: Column) -> Column:
     )
 
 
-def _zone_totals(rows: DataFrame, key: str, prefix: str) -> DataFrame:
-    return rows.groupBy(key).agg(
-        F.sum("units_res").alias(f"{prefix}_units"), F.sum("ara").alias(f"{prefix}_ara")
-    )
-
-
 def _attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left join of ``table`` on ``key``.  Rows whose key is NULL (lots outside
-    every zone of a level) match nothing, and NULL keys would all hash to one
-    shuffle partition, so they bypass the join and get NULL columns."""
-    keyed = rows.where(F.col(key).isNotNull()).join(table.where(F.col(key).isNotNull()), key, "left")
-    return keyed.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+    every zone of a level) match nothing; they join by their lot id instead,
+    so that they don't all land in one task."""
+    own = F.coalesce(F.col(key), F.concat(F.lit("lot "), F.col("lot_id").cast("string")))
+    return rows.withColumn("_key", own).join(table.withColumnRenamed(key, "_key"), "_key", "left").drop("_key")
 
 
 def _zone_populations(
@@ -150,17 +141,14 @@ def allocation_rows(
     lots = read_layer(spark, root, "tax_lots").select(
         "lot_id", "units_res", "res_area", adjusted_residential_area_expr().cast("double").alias("ara")
     )
-    ensure_checkpoint_dir(spark)
     # three branches read the lot x zone rows: materialise them once in the
     # shared checkpoint folder instead of repeating both grid joins
-    rows = assign_lots(spark, root, lots_deg).join(lots, "lot_id").checkpoint(eager=True)
-    bg_tot = _zone_totals(rows, "bg_geoid", "bg")
-    tr_tot = _zone_totals(rows, "tract_geoid", "tract")
-    bg_pop = _zone_populations(spark, root, "block group", "bg_geoid", measures, year)
-    tr_pop = _zone_populations(spark, root, "tract", "tract_geoid", measures, year)
-    j = rows
-    for table, key in ((bg_tot, "bg_geoid"), (tr_tot, "tract_geoid"), (bg_pop, "bg_geoid"), (tr_pop, "tract_geoid")):
-        j = _attach(j, table, key)
+    rows = j = cut_lineage(assign_lots(spark, root, lots_deg).join(lots, "lot_id"))
+    for level, prefix in (("block group", "bg"), ("tract", "tract")):
+        key = f"{prefix}_geoid"
+        zones = rows.where(F.col(key).isNotNull()).groupBy(key)
+        zones = zones.agg(F.sum("units_res").alias(f"{prefix}_units"), F.sum("ara").alias(f"{prefix}_ara"))
+        j = _attach(j, zones.join(_zone_populations(spark, root, level, key, measures, year), key, "left"), key)
     cols = [F.col(c) for c in ["lot_id", "bg_geoid", "tract_geoid", "units_res", "res_area", "ara"]]
     for m in measures:
         cols.append(_allocate(F.col(f"{m}_bg_geoid"), F.col("bg_units"), F.col("bg_ara")).alias(f"{m}_bg_alloc"))
@@ -172,6 +160,33 @@ def allocation_rows(
     return j.select(*cols)
 
 
+def share_among_places(lots: DataFrame, zone: str, place: str, totals: DataFrame, amount: str) -> DataFrame:
+    """Zone totals shared among the lots of each zone and added up by place, so that nothing is lost.
+
+    ``lots`` has a row for each lot and zone, with ``units_res``, ``res_area``,
+    ``ara`` and the lot's place; ``totals`` has ``zone`` and ``amount``.  Lots
+    weigh as in ``allocation_rows``, but a zone's weights are scaled to add up
+    to one.  What belongs to no place, and the amount of zones where no lot
+    has a weight, is in the row with a NULL place.
+
+    A place's share of a zone needs only sums over its lots there, so lots are
+    added up by zone and place before anything else.
+    """
+    units, area = F.col("units_res") > 0, (F.col("units_res") == 0) & (F.col("res_area") != 0)
+    sums = lots.groupBy(zone, place).agg(
+        F.sum("units_res").alias("units"),
+        F.sum("ara").alias("ara"),
+        F.sum(F.when(units, F.col("units_res"))).alias("own_units"),
+        F.sum(F.when(area, F.col("ara"))).alias("own_ara"),
+    )
+    whole = Window.partitionBy(zone)
+    part = lambda own, of: F.coalesce(F.try_divide(F.col(own), F.sum(of).over(whole)), F.lit(0.0))
+    weighed = sums.withColumn("weight", part("own_units", "units") + part("own_ara", "ara")).where(F.col("weight") > 0)
+    shares = weighed.select(zone, place, (F.col("weight") / F.sum("weight").over(whole)).alias("share"))
+    met = totals.join(shares, zone, "left")
+    return met.groupBy(place).agg(F.sum(F.col(amount) * F.coalesce("share", F.lit(1.0))).alias(amount))
+
+
 def dasymetric_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Block-group and tract population allocated to tax lots."""
     rows = allocation_rows(spark, root)
@@ -219,7 +234,7 @@ def flood_layer(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, root, "flood_zones")
 
 
-def flood_mask_pieces(spark: SparkSession, root: str, tile: float = 5000.0) -> DataFrame:
+def flood_mask_pieces(spark: SparkSession, root: str, tile: float = 5000.0, with_corners: bool = False) -> DataFrame:
     """The flood plain as disjoint pieces in state-plane feet.
 
     Each flood polygon is read by even-odd fill, part by part; the plain is
@@ -229,9 +244,8 @@ def flood_mask_pieces(spark: SparkSession, root: str, tile: float = 5000.0) -> D
     floods = SP.reproject(flood_layer(spark, root), C.STATE_PLANE_PA_SOUTH)
     edges = O.explode_edges(floods.select("zone_id", "geom"), F.col("zone_id"), F.lit(0))
     pieces = O.tiled_pieces(edges, tile)
-    out = pieces.select(
-        "tx", "ty", O.piece_area().alias("area_sq_ft"), O.piece_geom().alias("geom")
-    )
+    corners = O.PIECE_SCHEMA.names[2:] if with_corners else []
+    out = pieces.select("tx", "ty", *corners, O.piece_area().alias("area_sq_ft"), O.piece_geom().alias("geom"))
     return C.with_crs(out, C.STATE_PLANE_PA_SOUTH)
 
 
@@ -246,6 +260,54 @@ def flood_mask(
     return saved.agg(F.lit(IN_PLAIN).alias("flood_plain"), F.sum("area_sq_ft").alias("area_sq_ft"))
 
 
+def area_in_piece(geom: str) -> Column:
+    """Area that a polygon shares with a trapezoid piece (columns xa, xb, bot_a, bot_b, top_a, top_b).
+
+    Between two edges of a ring the area is the difference of the areas below
+    them, so every edge adds the area between the piece's bottom and itself,
+    cut off at the piece's top, with the sign of its direction.
+    """
+    at = lambda a, b, x: F.col(a) + (F.col(b) - F.col(a)) * ((x - F.col("xa")) / (F.col("xb") - F.col("xa")))
+
+    def above_zero(u: Column, v: Column) -> Column:
+        """Mean of the positive part of a line from ``u`` to ``v``."""
+        high, low = F.greatest(u, v), F.least(u, v)
+        return F.when(low >= 0, (u + v) / 2).when(high <= 0, 0.0).otherwise(high * high / (2 * (high - low)))
+
+    def under_edge(e: Column) -> Column:
+        x0, x1 = F.greatest(F.least(e["ax"], e["bx"]), F.col("xa")), F.least(F.greatest(e["ax"], e["bx"]), F.col("xb"))
+        y = lambda x: e["ay"] + (e["by"] - e["ay"]) * ((x - e["ax"]) / (e["bx"] - e["ax"]))
+
+        def area(q: Column) -> Column:
+            over_top = above_zero(q["u"] - q["h0"], q["v"] - q["h1"])
+            return (q["x1"] - q["x0"]) * (above_zero(q["u"], q["v"]) - over_top) * F.signum(e["ax"] - e["bx"])
+
+        bottom, top = (lambda x: at("bot_a", "bot_b", x)), (lambda x: at("top_a", "top_b", x))
+        ends = {"x0": x0, "x1": x1, "u": y(x0) - bottom(x0), "v": y(x1) - bottom(x1), "h0": top(x0) - bottom(x0), "h1": top(x1) - bottom(x1)}
+        return F.when(x1 > x0, G.let(F.struct(*[c.alias(n) for n, c in ends.items()]), area)).otherwise(0.0)
+
+    ring = lambda r: F.abs(F.aggregate(G.ring_edges(r), F.lit(0.0), lambda total, e: total + under_edge(e)))
+    holes = lambda p: F.aggregate(F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0))), F.lit(0.0), lambda total, r: total + ring(r))
+    return F.aggregate(F.col(geom)["parts"], F.lit(0.0), lambda total, p: total + ring(p[0]) - holes(p))
+
+
+def lot_flood_share(spark: SparkSession, root: str, tile: float = 5000.0, out_dir: str | None = None) -> DataFrame:
+    """Area of every tax lot, and how much of it lies in the flood plain.
+
+    The plain is cut into disjoint pieces once; a lot's flooded area is the
+    sum of what it shares with the pieces near it.
+    """
+    lots = read_layer(spark, root, "tax_lots").select("lot_id", "geom")
+    path = output_path(spark, "flood_plain", out_dir, root)
+    write_layer(flood_mask_pieces(spark, root, tile, with_corners=True), path)
+    pieces = spark.read.parquet(path).select(*O.PIECE_SCHEMA.names[2:], F.col("geom").alias("piece"))
+    flooded = SP.candidate_pairs(lots, pieces, "geom", "piece").groupBy("lot_id").agg(F.sum(area_in_piece("geom")).alias("flooded"))
+    area, none = G.area("geom"), F.when(F.col("geom").isNotNull(), 0.0)
+    out = lots.select("lot_id", area.alias("lot_sq_ft"), none.alias("none")).join(flooded, "lot_id", "left")
+    out = out.withColumn("flooded_sq_ft", F.least("lot_sq_ft", F.coalesce("flooded", "none")))
+    return out.select("lot_id", "lot_sq_ft", "flooded_sq_ft", F.try_divide("flooded_sq_ft", "lot_sq_ft").alias("flooded_share"))
+
+
 def flood_tag(layer: DataFrame, id_col: str, floods: DataFrame) -> DataFrame:
     """``flood_plain`` label per feature: touching any flood polygon or not."""
     return SP.tag_by_mask(
@@ -300,17 +362,15 @@ def lot_flood_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _study(spark: SparkSession, root: str, measures: Mapping[str, str], year: int, out_dir, write: bool):
-    ensure_checkpoint_dir(spark)
     # the lots in degrees feed two spatial joins and the saved layer: project
     # every vertex once and keep the result in the shared checkpoint folder
-    lots_deg = C.with_crs(
-        lots_in_degrees(spark, root).select("lot_id", "borough", "address", "geom").checkpoint(eager=True),
-        C.NAD83,
-    )
+    lots = lots_in_degrees(spark, root).select("lot_id", "borough", "address", "geom")
+    lots_deg = C.with_crs(cut_lineage(lots), C.NAD83)
     rows = allocation_rows(spark, root, measures, year, lots_deg)
     if write:
-        layer = rows.join(lots_deg, "lot_id", "left")
-        write_layer(C.with_crs(layer, C.NAD83), output_path(spark, "flood_lots", out_dir, root))
+        layer, path = rows.join(lots_deg, "lot_id", "left"), output_path(spark, "flood_lots", out_dir, root)
+        write_layer(C.with_crs(layer, C.NAD83), path)
+        rows = spark.read.parquet(path).select(*rows.columns)
         pieces = flood_mask_pieces(spark, root)
         write_layer(pieces, output_path(spark, "flood_mask", out_dir, root))
     zone = _zone_exposure(spark, root, measures, year)

@@ -70,6 +70,14 @@ def parcel_assault_matches(spark: SparkSession, root: str, distance: float = 100
     return j.select("parcel_id", ids.alias("incident_ids"), F.size(ids).alias("matches"))
 
 
+def parcel_station_access(spark: SparkSession, root: str) -> DataFrame:
+    """Distance in feet from every parcel to its nearest active bike station, however far."""
+    stations = read_layer(spark, root, "bike_stations").where(F.col("status") == "Active").dropna(subset=["station_id", "lon", "lat"])
+    x, y = C.lcc_forward(F.col("lon"), F.col("lat"))
+    stations = stations.dropDuplicates(["station_id"]).select("station_id", x.alias("x"), y.alias("y"))
+    return L.nearest_points(read_layer(spark, root, "parcels"), "parcel_id", stations, "station_id", "x", "y", "distance_ft")
+
+
 def park_band_parcel_ids(
     parcels: DataFrame, parks: DataFrame, inner: float, outer: float, per_quarter: int = 64
 ) -> DataFrame:
