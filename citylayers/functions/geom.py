@@ -96,6 +96,16 @@ def rebuild(kind: Column, parts: Column) -> Column:
     return let(parts, build)
 
 
+def united_points(x, y) -> Column:
+    """Aggregate: the points of a group as one multipoint, a part for each position.
+
+    Rows lacking a coordinate give no point; a group without points gives NULL.
+    """
+    x, y = _c(x).cast("double"), _c(y).cast("double")
+    points = F.collect_set(F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y"))))
+    return F.when(F.size(points) > 0, rebuild(F.lit("multipoint"), F.transform(points, lambda v: F.array(F.array(v)))))
+
+
 def map_vertices(geom, fn) -> Column:
     """Apply ``fn(x, y) -> (x, y)`` to every vertex and rebuild the box."""
     g = _c(geom)

@@ -11,7 +11,7 @@ A trip is identified by ``trip_id``; the feed re-sends some rows verbatim, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import crs as C
@@ -19,6 +19,7 @@ from ..functions import geom as G
 from ..functions import scalar as S
 from ..operators import spatial as SP
 from ..operators import tables as TB
+from ..sources.geojson import export_features, parse_features
 from ..sources.layers import write_layer
 from ..storage import output_path, read_table
 
@@ -92,13 +93,15 @@ def station_counts(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return starts, ends
 
 
-def throughput(trips: DataFrame) -> DataFrame:
+def throughput(trips: DataFrame, fill_zero: bool = False) -> DataFrame:
     """Ends plus starts per station, arrival first.
 
     One row per station that ends a trip; ``starts`` is NULL when it starts
     none, and then so is ``total``.  A station that only starts trips has no
-    row.
+    row.  With ``fill_zero`` every station has a row, and missing counts are 0.
     """
+    if fill_zero:
+        return station_activity(trips).select("station_id", "ends", "starts", (F.col("ends") + F.col("starts")).alias("total"))
     act = station_activity(trips).where(F.col("ends") > 0)
     starts = F.when(F.col("starts") > 0, F.col("starts"))
     return act.select("station_id", "ends", starts.alias("starts"), (F.col("ends") + starts).alias("total"))
@@ -327,6 +330,70 @@ def neighborhood_od_flows(spark: SparkSession, root: str) -> DataFrame:
     return j.groupBy("origin_hood_id", "dest_hood_id").agg(F.sum("trips").cast("long").alias("trips"))
 
 
+def station_cohort_layer(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Stations by go-live year, as one multipoint each, with the trips of the year's stations.
+
+    A station without a throughput total hides the trips of its year.
+    """
+    st = clean_stations(read_table(spark, root, "bike_stations")).where("station_id is not null and go_live_year is not null")
+    met = st.join(throughput(read_table(spark, root, "bike_trips")).select("station_id", "total"), "station_id", "left")
+    years = met.groupBy("go_live_year").agg(
+        F.count("*").alias("stations"), TB.total("total", skip_missing=False).alias("trips"), G.united_points("lon", "lat").alias("geom")
+    )
+    path = output_path(spark, "station_cohorts", out_dir, root)
+    write_layer(C.with_crs(years, C.WGS84), path)
+    return spark.read.parquet(path)
+
+
+def station_flow_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Trips each way between two stations, as straight lines exported to GeoJSON and loaded from there."""
+    trips = distinct_trips(read_table(spark, root, "bike_trips").select("trip_id", "start_station", "end_station"))
+    a, b = F.least("start_station", "end_station"), F.greatest("start_station", "end_station")
+    forth = F.col("start_station") < F.col("end_station")
+    pairs = trips.where("start_station != end_station").groupBy(a.alias("station_a"), b.alias("station_b"))
+    pairs = pairs.agg(F.count_if(forth).alias("a_to_b"), F.count_if(~forth).alias("b_to_a"))
+    st = clean_stations(read_table(spark, root, "bike_stations")).dropna(subset=["station_id", "lon", "lat"])
+    for end in "ab":
+        pairs = pairs.join(st.select(F.col("station_id").alias(f"station_{end}"), F.struct(F.col("lon").alias("x"), F.col("lat").alias("y")).alias(end)), f"station_{end}")
+    lines = pairs.withColumn("geom", G.rebuild(F.lit("linestring"), F.array(F.array(F.array("a", "b")))))
+    properties = pairs.select("station_a", "station_b", "a_to_b", "b_to_a").schema
+    path = output_path(spark, "station_flow_lines", out_dir, root)
+    export_features(C.with_crs(lines, C.WGS84), properties.names).write.mode("overwrite").text(path)
+    return parse_features(spark.read.text(path), "value", properties)
+
+
+def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that start at another station than the bike's previous trip ended at."""
+    trips = distinct_trips(read_table(spark, root, "bike_trips")).where(F.col("bike_id").isNotNull())
+    before = Window.partitionBy("bike_id").orderBy("start_time", "trip_id")
+    moved = trips.select(
+        "trip_id",
+        "bike_id",
+        F.lag("end_station").over(before).alias("from_station"),
+        F.col("start_station").alias("to_station"),
+        F.lag("end_time").over(before).alias("parked_at"),
+        F.col("start_time").alias("taken_at"),
+    )
+    return moved.where("from_station != to_station")
+
+
+def station_stock_needs(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes and docks each station needs on each UTC day so that it never runs empty or full.
+
+    Departures and arrivals at one instant are added up first, so only the
+    stock after all of them counts.
+    """
+    trips = distinct_trips(read_table(spark, root, "bike_trips").select("trip_id", "start_station", "start_time", "end_station", "end_time"))
+    event = lambda station, at, bikes: F.struct(F.col(station).alias("station_id"), F.col(at).alias("at"), F.lit(bikes).alias("bikes"))
+    events = trips.select(F.inline(F.array(event("start_station", "start_time", -1), event("end_station", "end_time", 1))))
+    events = events.dropna(subset=["station_id", "at"]).groupBy("station_id", "at").agg(F.sum("bikes").alias("bikes"))
+    events = events.withColumn("day", S.utc_date("at"))
+    stock = F.sum("bikes").over(Window.partitionBy("station_id", "day").orderBy("at"))
+    days = events.withColumn("stock", stock).groupBy("station_id", "day").agg(F.min("stock").alias("low"), F.max("stock").alias("high"))
+    needed = F.greatest(-F.col("low"), F.lit(0))
+    return days.select("station_id", "day", needed.alias("bikes_needed"), (needed + F.greatest("high", F.lit(0))).alias("docks_needed"))
+
+
 def station_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
     """Departures, arrivals and net inflow per station and UTC day.
 

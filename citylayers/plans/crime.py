@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import crs as C
@@ -52,6 +52,31 @@ def assign_regions(spark: SparkSession, root: str, out_dir: str | None = None) -
     return spark.read.parquet(path).select("incident_id", "hood_id", "tract_geoid")
 
 
+def near_repeat_crimes(spark: SparkSession, root: str, feet: float = 500.0, hours: int = 336) -> DataFrame:
+    """Incidents that follow another of their class nearby, with the latest one they follow.
+
+    Space is cut into cells so small that all points of one are within
+    ``feet``.  Every incident is put into the timelines of its own cell and of
+    the cells around it, and there is held against the next incident of that
+    cell only: an earlier one would have to compete with a later incident that
+    is surely near.  So hot spots need no more comparisons than quiet streets.
+    """
+    inc = read_layer(spark, root, "crime_incidents").dropna(subset=["lng", "lat", "text_general_code"])
+    x, y = C.lcc_forward(F.col("lng"), F.col("lat"))
+    own = F.struct(F.unix_micros("dispatch_time").alias("t"), F.col("incident_id").alias("id"), x.alias("x"), y.alias("y"))
+    side = feet / 2**0.5 * (1 - 1e-9)
+    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(-2, 3) for j in range(-2, 3)])
+    rows = inc.select("text_general_code", own.alias("own")).select("*", F.inline(around))
+    rows = rows.withColumns({"cx": F.floor(F.col("own.x") / side) + F.col("i"), "cy": F.floor(F.col("own.y") / side) + F.col("j")})
+    later = Window.partitionBy("text_general_code", "cx", "cy").orderBy(F.desc("own.t"), F.desc("own.id")).rowsBetween(Window.unboundedPreceding, -1)
+    here = F.when((F.col("i") == 0) & (F.col("j") == 0), F.col("own"))
+    met = rows.select("text_general_code", "own", F.last(here, ignorenulls=True).over(later).alias("next"))
+    near = F.hypot(F.col("next.x") - F.col("own.x"), F.col("next.y") - F.col("own.y")) <= feet
+    soon = F.col("next.t") - F.col("own.t") <= hours * 3_600_000_000
+    latest = met.where(near & soon).groupBy(F.col("next.id").alias("incident_id"), "text_general_code").agg(F.max("own").alias("previous"))
+    return latest.select("incident_id", "text_general_code", F.col("previous.id").alias("previous_id"))
+
+
 def hotspot_cells(points: DataFrame, cell: float, min_incidents: int) -> DataFrame:
     """Grid cells holding at least ``min_incidents`` points: (cx, cy, incidents, sums)."""
     c = points.select(

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ..functions import crs as C
 from ..operators import spatial as SP
 from ..operators import tables as TB
+from ..sources.layers import read_table_csv
 from ..storage import output_path, read_table
+from .store import read_layer
 
 VIOLATION_COLUMNS = [
     "violationnumber",
@@ -60,6 +62,31 @@ def _extract(spark: SparkSession, root: str) -> DataFrame:
     return recent(read_table(spark, root, "code_violations")).select(*VIOLATION_COLUMNS)
 
 
+VIOLATION_TYPES = "violationnumber string, casenumber string, casetype string, violationcode string, violationcodetitle string, address string, violationdate timestamp, lat double, lng double"
+
+
+def ingest_violation_csv(spark: SparkSession, landing: str, out_path: str) -> DataFrame:
+    """Load a CSV export of code violations into a typed table; returns the saved table."""
+    read_table_csv(spark, landing, VIOLATION_TYPES).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def owner_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Lots and distinct code violations of each property owner.
+
+    Owners are told apart by name, whatever its case and white space.  A
+    violation counts once for every owner with a lot that it lies in or on.
+    """
+    name = F.upper(F.trim(F.regexp_replace("owner_name", r"(?U)\s+", " ")))
+    lots = read_layer(spark, root, "tax_lots").select(F.when(name != "", name).alias("owner"), "geom")
+    x, y = C.lcc_forward(F.col("lng"), F.col("lat"))
+    reports = read_table(spark, root, "code_violations").dropna(subset=["lng", "lat"]).select("violationnumber", "lng", "lat").distinct()
+    met = SP.point_zone_pairs(reports.withColumns({"x": x, "y": y}), "violationnumber", "x", "y", lots, "owner", strict=False)
+    drawn = met.distinct().groupBy(F.col("owner").alias("_owner")).agg(F.count("*").alias("violations"))
+    owners = lots.groupBy("owner").agg(F.count("*").alias("lots")).join(drawn, F.col("owner").eqNullSafe(F.col("_owner")), "left")
+    return owners.select("owner", "lots", F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
 def case_counts(ex: DataFrame) -> DataFrame:
     return ex.groupBy("casenumber").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -22,28 +22,34 @@ from ..functions import geom as G
 from .layers import write_layer
 
 
-def _ring_coords(r: Column) -> Column:
-    return F.transform(r, lambda v: F.array(v["x"], v["y"]))
+#: Geometry kinds by GeoJSON type, each with how its coordinates nest: p for parts, r for rings, v for vertices.
+#: A point of a multipoint is a part with one ring of one vertex; a line is a part with one ring.
+KINDS = {
+    "Point": ("point", "v"),
+    "MultiPoint": ("multipoint", "pv"),
+    "LineString": ("linestring", "rv"),
+    "MultiLineString": ("multilinestring", "prv"),
+    "Polygon": ("polygon", "Rrv"),
+    "MultiPolygon": ("multipolygon", "pRrv"),
+}
+
+
+def _coordinates(parts: Column, nesting: str) -> Column:
+    """GeoJSON coordinates of ``parts``; without ``p`` those of the only part, without ``R`` of its only ring."""
+    vertex = lambda v: F.array(v["x"], v["y"])
+    ring = (lambda r: F.transform(r, vertex)) if "r" in nesting else (lambda r: vertex(r[0]))
+    part = (lambda p: F.transform(p, ring)) if "R" in nesting else (lambda p: ring(p[0]))
+    return F.transform(parts, part) if "p" in nesting else part(parts[0])
 
 
 def geometry_json(geom) -> Column:
     """GeoJSON geometry text for a geometry struct."""
     g = F.col(geom) if isinstance(geom, str) else geom
-    poly = F.transform(g["parts"][0], _ring_coords)
-    multi = F.transform(g["parts"], lambda p: F.transform(p, _ring_coords))
-    pt = F.array(g["xmin"], g["ymin"])
-    return (
-        F.when(g.isNull(), F.lit("null"))
-        .when(
-            g["kind"] == "point",
-            F.to_json(F.struct(F.lit("Point").alias("type"), pt.alias("coordinates"))),
-        )
-        .when(
-            g["kind"] == "multipolygon",
-            F.to_json(F.struct(F.lit("MultiPolygon").alias("type"), multi.alias("coordinates"))),
-        )
-        .otherwise(F.to_json(F.struct(F.lit("Polygon").alias("type"), poly.alias("coordinates"))))
-    )
+    text = F.when(g.isNull(), F.lit("null"))
+    for name, (kind, nesting) in KINDS.items():
+        value = F.struct(F.lit(name).alias("type"), _coordinates(g["parts"], nesting).alias("coordinates"))
+        text = text.when(g["kind"] == kind, F.to_json(value))
+    return text
 
 
 def crs_urn(crs: str) -> str:
@@ -69,29 +75,18 @@ def export_features(
     return layer.select(*keep, feature.alias("feature"))
 
 
-_COORDS = {
-    "Point": T.ArrayType(T.DoubleType()),
-    "Polygon": T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))),
-    "MultiPolygon": T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))),
-}
-
-
-def _vertex(a: Column) -> Column:
-    return F.struct(a[0].alias("x"), a[1].alias("y"))
-
-
 def geometry_from_json(gtype: Column, coords_text: Column) -> Column:
     """A geometry struct from a GeoJSON type and its coordinates as JSON text."""
-    pt = F.from_json(coords_text, _COORDS["Point"])
-    poly = F.from_json(coords_text, _COORDS["Polygon"])
-    multi = F.from_json(coords_text, _COORDS["MultiPolygon"])
-    poly_parts = F.array(F.transform(poly, lambda r: F.transform(r, _vertex)))
-    multi_parts = F.transform(multi, lambda p: F.transform(p, lambda r: F.transform(r, _vertex)))
-    return (
-        F.when(gtype == "Point", G.point(pt[0], pt[1]))
-        .when(gtype == "Polygon", G.rebuild(F.lit("polygon"), poly_parts))
-        .when(gtype == "MultiPolygon", G.rebuild(F.lit("multipolygon"), multi_parts))
-    )
+    vertex = lambda a: F.struct(a[0].alias("x"), a[1].alias("y"))
+    out = F.when(F.lit(False), F.lit(None).cast(G.GEOM))
+    for name, (kind, nesting) in KINDS.items():
+        ring = (lambda r: F.transform(r, vertex)) if "r" in nesting else (lambda r: F.array(vertex(r)))
+        part = (lambda p: F.transform(p, ring)) if "R" in nesting else (lambda p: F.array(ring(p)))
+        depth = 1 + sum(level in nesting for level in "prR")
+        read = F.from_json(coords_text, "array<" * depth + "double" + ">" * depth)
+        parts = F.transform(read, part) if "p" in nesting else F.array(part(read))
+        out = out.when(gtype == name, F.when(F.size(read) > 0, G.rebuild(F.lit(kind), parts)))
+    return out
 
 
 def parse_features(

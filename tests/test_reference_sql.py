@@ -39,6 +39,8 @@ def test_matches_reference_sql(spark, con, name):
         "parcel_acres",
         "ingest_station_list",
         "station_demand_forecast",
+        "bike_relocations",
+        "station_stock_needs",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, name):
