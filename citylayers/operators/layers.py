@@ -8,12 +8,16 @@ coordinate system, so they chain with ``df.transform``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import crs as C
 from ..functions import geom as G
-from ..storage import cut_lineage, ensure_checkpoint_dir
+from ..storage import cut_lineage
 from . import overlay as O
 from . import spatial as SP
 
@@ -165,47 +169,77 @@ def ring_filter(
     layer: DataFrame, fid: str, sources: DataFrame, source_id: str, inner: float, outer: float
 ) -> DataFrame:
     """Features that share a point with the band ``inner``..``outer`` from the
-    sources: within ``outer`` of some source and not wholly inside the union
-    of the ``inner`` buffers (a vertex at least ``inner`` from every source
-    settles it; the rest go through the overlay)."""
+    sources: within ``outer`` of some source and at least ``inner`` from all."""
     a = layer.select(F.col(fid).alias("parcel_id"), "geom")
     b = sources.select(F.col(source_id).alias("park_id"), "geom")
     ids = band_ids(a, b, inner, outer).withColumnRenamed("parcel_id", fid)
     return layer.join(ids, fid, "left_semi")
 
 
-def band_ids(
-    parcels: DataFrame, parks: DataFrame, inner: float, outer: float, per_quarter: int = 64
-) -> DataFrame:
+def _distances(x: np.ndarray, y: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Distance of points to a polygon part given by its edges (ax, ay, bx, by); 0 inside."""
+    ax, ay, bx, by = edges.T
+    dx, dy = bx - ax, by - ay
+    along = ((x[:, None] - ax) * dx + (y[:, None] - ay) * dy) / np.maximum(dx * dx + dy * dy, 1e-300)
+    along = np.clip(along, 0, 1)
+    far = np.hypot(ax + along * dx - x[:, None], ay + along * dy - y[:, None]).min(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        right = x[:, None] < ax + dx * ((y[:, None] - ay) / dy)
+    inside = (((ay > y[:, None]) != (by > y[:, None])) & right).sum(axis=1) % 2 == 1
+    return np.where(inside, 0.0, far)
+
+
+def leaves_reach(part: np.ndarray, others: list[np.ndarray], reach: float, equal: float = 1e-3) -> bool:
+    """Whether some point of a polygon part is at least ``reach`` away from all others.
+
+    The part is covered with squares.  A square is dropped when it misses the
+    part or is near the others as a whole, and split in four otherwise, until
+    a point is found or no square is left.  Distances that differ by less than
+    ``equal`` count as equal.
+    """
+    low, high = part.reshape(-1, 2).min(axis=0), part.reshape(-1, 2).max(axis=0)
+    (x, y), half = ((low + high) / 2)[:, None], max(float((high - low).max()) / 2, equal)
+    while len(x):
+        off, far = _distances(x, y, part), np.min([_distances(x, y, o) for o in others], axis=0)
+        if ((off <= equal) & (far >= reach - equal)).any():
+            return True
+        radius = half * 2**0.5
+        kept = (off <= radius) & (far + radius >= reach - equal / 2)
+        half /= 2
+        x, y = (np.concatenate([v[kept] + i * half for i in signs]) for v, signs in ((x, (-1, -1, 1, 1)), (y, (-1, 1, -1, 1))))
+    return False
+
+
+def band_ids(parcels: DataFrame, parks: DataFrame, inner: float, outer: float) -> DataFrame:
     """``parcel_id`` of the features of ``parcels`` (parcel_id, geom) that share
     a point with the band ``inner``..``outer`` from the features of ``parks``
-    (park_id, geom): within ``outer`` of some park and not wholly inside the
-    union of the ``inner`` buffers."""
-    ensure_checkpoint_dir(parcels.sparkSession)
-    near = SP.near_polygon_pairs(parcels, "parcel_id", parks, "park_id", outer).select("parcel_id").distinct()
-    cand = parcels.join(near, "parcel_id", "left_semi").select("parcel_id", "geom")
-    verts = cand.select("parcel_id", F.posexplode(G.vertices("geom")).alias("vi", "v")).select(
-        "parcel_id", "vi", F.col("v.x").alias("x"), F.col("v.y").alias("y")
-    )
-    verts = verts.withColumn("vid", F.concat_ws("/", "parcel_id", "vi"))
-    too_close = SP.near_point_pairs(parks, "park_id", verts, "vid", "x", "y", inner, strict=True)
-    # a parcel with a vertex at least ``inner`` from every park touches the band
-    flagged = (
-        verts.join(too_close.select("vid").distinct().withColumn("_close", F.lit(True)), "vid", "left")
-        .groupBy("parcel_id")
-        .agg(F.max(F.col("_close").isNull()).alias("far_vertex"))
-        .join(cand, "parcel_id")
-        .checkpoint(eager=True)
+    (park_id, geom).
+
+    Each part of a feature is tested alone.  Distance changes steadily over a
+    part, so it meets the band when one of its points is within ``outer`` of a
+    park and one is at least ``inner`` from all parks.  A vertex that far
+    settles the second question; the few parts left are searched for a point.
+    """
+    kind = F.lit("polygon")
+    parts = parcels.select("parcel_id", F.posexplode("geom.parts").alias("_i", "_part"))
+    parts = parts.select("parcel_id", F.concat_ws("/", "parcel_id", "_i").alias("part_id"), G.rebuild(kind, F.array("_part")).alias("geom"))
+    near = SP.near_polygon_pairs(parts, "part_id", parks, "park_id", outer).select("part_id").distinct()
+    cand = cut_lineage(parts.join(near, "part_id", "left_semi"))
+    verts = cand.select("part_id", F.posexplode(G.vertices("geom")).alias("vi", "v")).select(
+        "part_id", F.concat_ws("/", "part_id", "vi").alias("vid"), F.col("v.x").alias("x"), F.col("v.y").alias("y")
     )
-    far_vertex = flagged.where("far_vertex").select("parcel_id")
-    rest = flagged.where(~F.col("far_vertex")).select("parcel_id", "geom")
-    covering = SP.near_polygon_pairs(rest, "parcel_id", parks, "park_id", inner)
-    rings = O.buffer_rings(parks.select("park_id", "geom"), "park_id", inner, per_quarter, circumscribe=True)
-    buf_edges = O.ring_edges_table(rings, 1).withColumnRenamed("fid", "park_id")
-    cut = covering.join(
-        buf_edges.withColumn("park_id", F.col("park_id").cast(parks.schema["park_id"].dataType)), "park_id"
-    ).select("parcel_id", F.concat(F.lit("cut:"), "part").alias("part"), "grp", "ax", "ay", "bx", "by")
-    own = O.explode_edges(rest, F.concat(F.lit("own:"), F.col("parcel_id").cast("string")), F.lit(0))
-    left = O.region_area_by_key(own.unionByName(cut), "parcel_id")
-    by_overlay = left.where(F.col("area") > 1e-6).select("parcel_id")
-    return far_vertex.unionByName(by_overlay)
+    too_close = SP.near_point_pairs(parks, "park_id", verts, "vid", "x", "y", inner, strict=True).select("vid").distinct()
+    far = cut_lineage(verts.join(too_close, "vid", "left_anti").select("part_id").distinct())
+    rest = cand.join(far, "part_id", "left_anti")
+    around = SP.near_polygon_pairs(rest, "part_id", parks, "park_id", inner).join(parks, "park_id")
+    edges = lambda g: F.transform(G.part_edges(g), lambda p: F.transform(p, lambda e: F.array(e["ax"], e["ay"], e["bx"], e["by"])))
+    around = around.groupBy("part_id").agg(F.flatten(F.collect_list(edges("geom"))).alias("parks"))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = lambda part: np.array([list(e) for e in part], float)
+        for batch in batches:
+            found = [leaves_reach(table(own[0]), [table(p) for p in others], inner) for own, others in zip(batch["own"], batch["parks"])]
+            yield batch[["part_id"]][np.array(found, bool)]
+
+    searched = rest.select("part_id", edges("geom").alias("own")).join(around, "part_id").mapInPandas(search, "part_id string")
+    return cand.join(far.unionByName(searched), "part_id", "left_semi").select("parcel_id").distinct()

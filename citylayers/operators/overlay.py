@@ -541,27 +541,3 @@ def ring_polygon(ring_col: str = "ring"):
     """A polygon geometry from one coordinate-array ring."""
     verts = F.transform(F.col(ring_col), lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))
     return G.rebuild(F.lit("polygon"), F.array(F.array(verts)))
-
-
-def region_area_by_key(edges: DataFrame, key: str) -> DataFrame:
-    """Area of the fill region (add group minus cut group) per key.
-
-    The window of a group is the box of its add-group edges, so cut-group
-    polygons may be far larger than the feature they are subtracted from.
-    """
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        add = pdf[pdf["grp"] == 0]
-        if add.empty:
-            return pd.DataFrame({key: [pdf[key].iloc[0]], "area": [0.0]})
-        x0 = float(min(add["ax"].min(), add["bx"].min()))
-        x1 = float(max(add["ax"].max(), add["bx"].max()))
-        y0 = float(min(add["ay"].min(), add["by"].min()))
-        y1 = float(max(add["ay"].max(), add["by"].max()))
-        tr = slab_trapezoids(pdf, x0, x1, y0, y1)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "area": [trapezoid_area(tr)]})
-
-    schema = T.StructType(
-        [T.StructField(key, edges.schema[key].dataType), T.StructField("area", T.DoubleType())]
-    )
-    return edges.select(key, *EDGE_FIELDS).groupBy(key).applyInPandas(per_key, schema)

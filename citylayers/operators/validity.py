@@ -2,8 +2,8 @@
 
 ``validity_reason`` names the first simple-feature rule a polygon breaks
 (NULL when valid).  Checks are nested ``exists`` over edge pairs, so they
-stay in the JVM; they are quadratic in the edges of one ring or part, which
-is fine for the parcel- and zone-sized polygons they are used on.
+stay in the JVM; they are quadratic in the edges of one feature: a ring of a
+thousand vertices takes about a second.
 
 ``repair`` sends only invalid features through the numpy overlay
 (``feature_regions``), which rebuilds the even-odd region as valid rings;
@@ -19,41 +19,46 @@ from ..functions import geom as G
 from . import overlay as O
 
 
-def _edge_at(edges: Column, i: Column) -> Column:
-    return F.element_at(edges, i + 1)
-
-
 def _ring_self_intersects(ring: Column) -> Column:
     """Non-adjacent edges meet, or adjacent edges fold back over each other."""
-    e = G.ring_edges(ring)
-    m = F.size(e)
-
-    def pair(i, j):
-        return G.segments_meet(_edge_at(e, i), _edge_at(e, j))
 
-    def folds(i, j):
-        a, b = _edge_at(e, i), _edge_at(e, j)
+    def folds(a, b):
         ux, uy = a["bx"] - a["ax"], a["by"] - a["ay"]
         vx, vy = b["bx"] - b["ax"], b["by"] - b["ay"]
         return ((ux * vy - uy * vx) == 0) & ((ux * vx + uy * vy) < 0)
 
-    idx = F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0)))
-    nonadjacent = F.exists(
-        idx,
-        lambda i: F.exists(
-            F.filter(idx, lambda j: (j > i + 1) & ~((i == 0) & (j == m - 1))),
-            lambda j: pair(i, j),
-        ),
-    )
-    adjacent = F.exists(
-        idx, lambda i: F.when(m > 1, folds(i, (i + 1) % m)).otherwise(F.lit(False))
-    )
-    return (m > 0) & (nonadjacent | adjacent)
+    def test(e):
+        m = F.size(e)
+        at = lambda i: F.element_at(e, i.cast("int") + 1)
+        # the edges behind i but for its neighbour; the last edge is a neighbour of the first
+        behind = lambda i: F.slice(e, i + 3, F.greatest(m - i - 2 - (i == 0).cast("int"), F.lit(0)))
+        meets = lambda a, i: F.exists(behind(i), lambda b: G.segments_meet(a, b)) | folds(a, at((i + 1) % m))
+        return F.exists(F.transform(e, meets), lambda x: x) & (m > 1)
+
+    return G.let(G.ring_edges(ring), test)
+
+
+def _overlap(e, f) -> Column:
+    """Two edges on one line that share more than a point."""
+    line = lambda x, y: (e["bx"] - e["ax"]) * (f[y] - e["ay"]) == (e["by"] - e["ay"]) * (f[x] - e["ax"])
 
+    def shared(a, b):
+        return F.least(F.greatest(e[a], e[b]), F.greatest(f[a], f[b])) > F.greatest(F.least(e[a], e[b]), F.least(f[a], f[b]))
 
-def _edges_cross(ra: Column, rb: Column) -> Column:
-    eb = G.ring_edges(rb)
-    return F.exists(G.ring_edges(ra), lambda e: F.exists(eb, lambda f: G.segments_cross(e, f)))
+    return line("ax", "ay") & line("bx", "by") & (shared("ax", "bx") | shared("ay", "by"))
+
+
+def _edges_conflict(a: Column, b: Column) -> Column:
+    """Some edges of two arrays cross, or run along each other."""
+    return F.exists(a, lambda e: F.exists(b, lambda f: G.segments_cross(e, f) | _overlap(e, f)))
+
+
+def _some_pair(items: Column, test) -> Column:
+    """``test(a, b)`` holds for some two different items, taken in either order."""
+    at = lambda i: F.element_at(items, i + 1)
+    idx = F.sequence(F.lit(0), F.size(items) - 1)
+    found = F.exists(idx, lambda i: F.exists(idx, lambda j: (i != j) & test(at(i), at(j))))
+    return F.when(F.size(items) > 1, found).otherwise(F.lit(False))
 
 
 def _ring_covers(shell: Column, v: Column) -> Column:
@@ -97,27 +102,13 @@ def validity_reason(geom) -> Column:
             lambda h: F.exists(h, lambda v: ~_ring_covers(p[0], v)),
         ),
     )
-    rings_cross = F.exists(
-        parts,
-        lambda p: F.exists(
-            F.sequence(F.lit(0), F.greatest(F.size(p) - 1, F.lit(0))),
-            lambda i: F.exists(
-                F.filter(F.sequence(F.lit(0), F.greatest(F.size(p) - 1, F.lit(0))), lambda j: j > i),
-                lambda j: _edges_cross(F.element_at(p, i + 1), F.element_at(p, j + 1)),
-            ),
-        ),
-    )
-    pidx = F.sequence(F.lit(0), F.greatest(n_parts - 1, F.lit(0)))
-    parts_overlap = F.exists(
-        pidx,
-        lambda i: F.exists(
-            F.filter(pidx, lambda j: j != i),
-            lambda j: F.exists(
-                F.element_at(parts, j + 1)[0],
-                lambda v: _part_strictly_contains(F.element_at(parts, i + 1), v),
-            )
-            | ((j > i) & _edges_cross(F.element_at(parts, i + 1)[0], F.element_at(parts, j + 1)[0])),
-        ),
+    holes = lambda p: F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0)))
+    ring_edges = lambda p: F.transform(p, G.ring_edges)
+    rings_cross = F.exists(parts, lambda p: G.let(ring_edges(p), lambda e: _some_pair(e, _edges_conflict)))
+    inside_hole = lambda a, b: F.exists(b, lambda v: _part_strictly_contains(F.array(a), v))
+    holes_nested = F.exists(parts, lambda p: _some_pair(holes(p), inside_hole))
+    parts_overlap = _some_pair(parts, lambda a, b: F.exists(b[0], lambda v: _part_strictly_contains(a, v))) | G.let(
+        G.part_edges(g), lambda e: _some_pair(e, _edges_conflict)
     )
     return (
         F.when(g.isNull(), F.lit("empty geometry"))
@@ -126,7 +117,8 @@ def validity_reason(geom) -> Column:
         .when(too_short, F.lit("ring with fewer than 4 vertices"))
         .when(self_cross, F.lit("ring self-intersection"))
         .when(hole_outside, F.lit("hole outside shell"))
-        .when(rings_cross, F.lit("rings cross"))
+        .when(rings_cross, F.lit("rings cross or share an edge"))
+        .when(holes_nested, F.lit("hole inside another hole"))
         .when((n_parts > 1) & parts_overlap, F.lit("parts overlap"))
     )
 

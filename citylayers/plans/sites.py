@@ -2,11 +2,7 @@
 
 Distances are planar, in state-plane feet.  Distance joins are grid joins
 with boxes grown by the search distance, followed by exact point-segment and
-segment-segment distances.  The park band (within 1,000 feet of some park and
-at least 500 feet from every park) is decided exactly where possible: a
-parcel qualifies at once when one of its vertices is at least 500 feet from
-every park; only the rest are tested with the overlay, as the parcel minus
-the 500-foot buffers of the parks near it.
+segment-segment distances.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from ..operators import overlay as O
 from ..operators import layers as L
 from ..operators import spatial as SP
 from ..operators import tables as TB
+from ..storage import cut_lineage
 from .store import SQ_FT_PER_ACRE, read_layer
 
 ASSAULT_PATTERN = "Assault"  # offence classes containing this word (case-sensitive)
@@ -78,21 +75,13 @@ def parcel_station_access(spark: SparkSession, root: str) -> DataFrame:
     return L.nearest_points(read_layer(spark, root, "parcels"), "parcel_id", stations, "station_id", "x", "y", "distance_ft")
 
 
-def park_band_parcel_ids(
-    parcels: DataFrame, parks: DataFrame, inner: float, outer: float, per_quarter: int = 64
-) -> DataFrame:
-    """Ids of parcels that share a point with the band ``inner``..``outer`` feet
-    from the parks (within ``outer`` of some park, at least ``inner`` from all)."""
-    return L.band_ids(parcels, parks, inner, outer, per_quarter)
-
-
 def park_band_parcels(
     spark: SparkSession, root: str, inner: float = 500.0, outer: float = 1000.0
 ) -> DataFrame:
     """Parcels that touch the band between ``inner`` and ``outer`` feet from parks."""
     parcels = read_layer(spark, root, "parcels")
     parks = read_layer(spark, root, "parks")
-    return park_band_parcel_ids(parcels, parks, inner, outer)
+    return L.band_ids(parcels, parks, inner, outer)
 
 
 def park_buffers(spark: SparkSession, root: str, distance: float = 500.0, per_quarter: int = 30) -> DataFrame:
@@ -156,7 +145,7 @@ def select_sites(
         & F.coalesce(F.col("price_per_acre") >= min_price_per_acre, F.lit(False))
     )
     parks = read_layer(spark, root, "parks")
-    band = park_band_parcel_ids(screened.select("parcel_id", "geom"), parks, inner, outer)
+    band = L.band_ids(screened.select("parcel_id", "geom"), parks, inner, outer)
     near_assault = SP.near_point_pairs(
         screened.select("parcel_id", "geom"), "parcel_id", assault_points(spark, root),
         "incident_id", "x", "y", assault_distance,
@@ -165,7 +154,7 @@ def select_sites(
         screened.join(band, "parcel_id", "left_semi")
         .join(near_assault, "parcel_id", "left_anti")
         .select("parcel_id", "acres", "price_per_acre")
-        .persist()
     )
+    sites = cut_lineage(sites)
     total = sites.agg(F.sum("acres")).first()[0]
     return sites.withColumn("total_acres", F.lit(total).cast("double"))

@@ -206,3 +206,38 @@ def test_boxes_of_all_sizes_meet_once_in_few_cells(spark):
     wide = layer(spark, [(2, poly([(0, 0), (90000, 0), (90000, 5), (0, 0)]))])
     names = ("own", "level", "cx", "cy")
     assert SP._explode_cells(wide, "geom", 0.0, SP._levels(small, "geom", 0.0), names).count() <= 4
+
+
+def _region(*parts):
+    """A shape whose parts are lists of rings."""
+    one = [poly(*rings) for rings in parts]
+    box = {k: f(p[k] for p in one) for k, f in (("xmin", min), ("ymin", min), ("xmax", max), ("ymax", max))}
+    return {"kind": "multipolygon", **box, "parts": [p["parts"][0] for p in one]}
+
+
+def _block(x, y, w, h=None):
+    h = w if h is None else h
+    return [(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)]
+
+
+def test_validity_of_rings_and_parts(spark):
+    wheel = [(100 * math.cos(a), 100 * math.sin(a)) for a in np.linspace(0, 2 * math.pi, 1000, endpoint=False)]
+    valid = [
+        _region([_block(0, 0, 10), _block(2, 2, 2), _block(4, 4, 2)]),  # holes that touch at a corner
+        _region([_block(0, 0, 10), _block(2, 2, 6)], [_block(3, 3, 1)]),  # a part inside a hole
+        _region([_block(0, 0, 2)], [_block(2, 2, 2)]),
+        _region([[*wheel, wheel[0]]]),
+    ]
+    invalid = [
+        _region([_block(0, 0, 10), _block(1, 1, 8), _block(3, 3, 2)]),  # a hole in a hole
+        _region([_block(0, 0, 10), _block(0, 0, 10)]),  # a hole equal to its shell
+        _region([_block(0, 0, 10)], [_block(0, 0, 10)]),  # the same part twice
+        _region([_block(0, 0, 10)], [_block(10, 2, 3)]),  # parts that share a side
+        _region([_block(0, 4, 10, 2)], [_block(4, 0, 2, 10)]),  # parts that cross without a vertex inside
+        _region([_block(0, 0, 10), _block(20, 20, 1)]),
+        _region([[*wheel, wheel[500], wheel[0]]]),
+        _region([[(0, 0), (4, 0), (2, 0), (2, 3), (0, 0)]]),  # folds back over itself
+    ]
+    df = layer(spark, list(enumerate(valid + invalid)))
+    got = [r.reason for r in df.select("id", validity_reason("geom").alias("reason")).orderBy("id").collect()]
+    assert got[: len(valid)] == [None] * len(valid) and None not in got[len(valid) :]

@@ -92,3 +92,19 @@ def test_spatial_matches_and_filters_against_brute_force(spark):
     assert kept == want_kept
     dropped = {r.parcel_id for r in L.proximity_filter(parcels, "parcel_id", pts, "pid", "x", "y", 300.0, False).collect()}
     assert dropped == {p.parcel_id for p in pl} - want_kept
+
+
+def test_band_around_parks_tests_every_part(spark):
+    parks = _layer(spark, [(1, _square(0, 0, 100)), (2, _square(1050, 0, 100))]).withColumnRenamed("id", "park")
+    near, far, touching = _square(-50, 110, 40), _square(90000, 0, 40), _square(-600, 0, 100)
+    both = {"kind": "multipolygon", "xmin": -50.0, "ymin": 0.0, "xmax": 90040.0, "ymax": 150.0, "parts": near["parts"] + far["parts"]}
+    # the gap between the parks is 950 feet wide, so only what leaves it can be 500 feet from both
+    gap = _square(500, 0, 100)
+    rows = [(1, near), (2, far), (3, both), (4, touching), (5, gap), (6, _square(500, 100, 300)), (7, _square(-1100, 0, 100)), (8, _square(-1101, 0, 100))]
+    got = L.ring_filter(_layer(spark, rows), "id", parks, "park", 500.0, 1000.0).collect()
+    assert sorted(r.id for r in got) == [4, 6, 7]
+    # a point between four parks, farther than any vertex of the part
+    ring = [(i, _square(*at, 100)) for i, at in enumerate([(-50, 450), (-50, -550), (450, -50), (-550, -50)])]
+    parks = _layer(spark, ring).withColumnRenamed("id", "park")
+    middle = _layer(spark, [(1, _square(-300, -300, 600))])
+    assert [L.ring_filter(middle, "id", parks, "park", inner, 1000.0).count() for inner in (440.0, 450.0, 450.1)] == [1, 1, 0]
