@@ -5,15 +5,15 @@ occurrence number.  A sketch takes the four shingles with the smallest hashes
 and keeps them in text order, so documents share a sketch when they share
 shingles in the same order.  Documents that meet in a sketch are candidates;
 an alignment of their shingles within a diagonal band confirms them when the
-aligned shingles make up 80% of all.  Before that, 128-byte outlines of both
-texts rule out candidates that merely share a passage, so whole texts travel
-only for pairs that are most likely similar.
-
-Groups that share a sketch may be very large.  Small ones are compared in
-full.  In a large one each document is first compared with a few pivots;
-groups that still hold several classes get new pivots until a round finds no
-link.  Then the documents outside a group's largest class are compared with
-the whole group by outline, in blocks, so that no link is left out.
+aligned shingles make up 80% of all.
+
+Groups that share a sketch may be very large, and near copies share most of
+their sketches.  So documents travel with their shingles, tasks compare what
+they hold, and only links that connect it come back, not all pairs.  First, in
+each of a few rounds, every document goes to one of its groups, the same for
+most of its copies; large groups are dealt out at random.  That joins most
+families.  Then all groups that still hold several classes are compared, large
+ones in blocks, so that no link is left out.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from __future__ import annotations
 import hashlib
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,15 +38,11 @@ SIMILARITY = 0.8
 #: Two documents of similarity s share a sketch with a chance of 1 - (1 - s**4)**24, at least 99.999% from 0.8 on.
 SKETCHES = 24
 SKETCH_SIZE = 4
-#: Texts that share a sketch are all compared with each other up to this number, and with pivots beyond it.
-SMALL_GROUP = 8
-PIVOTS = 6
-#: Texts of a large group in each block that a task compares with another block.
-BLOCK = 256
-#: Bytes of an outline, and the share of equal bytes from which two texts are compared.  A similarity of 0.8 stays
-#: below that share with a chance under one in a million.
-OUTLINE = 128
-OUTLINE_SIMILARITY = 0.6
+#: Rounds in which a text meets one of its groups, and texts of a group that one task compares then.
+ROUNDS = 3
+DEALT = 256
+#: Shingles of a large group in each block that a task compares with another block.
+BLOCK = 1 << 20
 #: Bits that mark the rows whose texts met another one: 8 MB.
 PLACE_BITS = 1 << 26
 
@@ -119,25 +115,6 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return common / (total - common)
 
 
-def outline(own: np.ndarray) -> bytes:
-    """One byte of the smallest hash in each of ``OUTLINE`` equal ranges; 0 marks an empty range."""
-    ranked = np.sort(mix(own * _ODD[0]))
-    place = (ranked >> np.uint64(57)).astype(np.int64)
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    out = np.zeros(OUTLINE, np.uint8)
-    out[place[first]] = ranked[first] % np.uint64(255) + np.uint64(1)
-    return out.tobytes()
-
-
-def outlines_agree(x: np.ndarray, y: np.ndarray) -> bool:
-    """Whether the share of equal bytes allows a similarity of ``SIMILARITY``."""
-    return np.count_nonzero((x == y) & (x > 0)) >= OUTLINE_SIMILARITY * np.count_nonzero(x | y)
-
-
-def shingles_agree(x: np.ndarray, y: np.ndarray) -> bool:
-    return aligned_similarity(x.view("<u4"), y.view("<u4")) >= SIMILARITY
-
-
 def _saved(df: DataFrame) -> DataFrame:
     """``df`` written once to a new folder in shared storage, and read from there."""
     path = output_path(df.sparkSession, f"near_duplicates/{uuid.uuid4().hex}")
@@ -150,14 +127,13 @@ def _word_digest(hashes: np.ndarray) -> int:
 
 
 def _signatures(rows: DataFrame) -> DataFrame:
-    """Digest of the words, number of shingles, outline and sketches of every row of ``id``, ``place`` and ``text``."""
+    """Digest of the words, number of shingles and sketches of every row of ``id``, ``place`` and ``text``."""
     schema = T.StructType(
         [
             rows.schema["id"],
             T.StructField("place", T.LongType()),
             T.StructField("key", T.LongType()),
             T.StructField("size", T.IntegerType()),
-            T.StructField("outline", T.BinaryType()),
             T.StructField("sketches", T.ArrayType(T.LongType())),
         ]
     )
@@ -168,13 +144,12 @@ def _signatures(rows: DataFrame) -> DataFrame:
                 words = Words(batch.column("text"))
                 own, at = shingles(words)
                 exact = words.hashes()
-                keys, outlines, sketches = [], [], []
+                keys, sketches = [], []
                 for r in range(batch.num_rows):
                     if at[r] == at[r + 1]:
-                        keys.append(None), outlines.append(None), sketches.append(None)
+                        keys.append(None), sketches.append(None)
                         continue
                     keys.append(_word_digest(exact[words.first[r] : words.first[r + 1]]))
-                    outlines.append(outline(own[at[r] : at[r + 1]]))
                     sketches.append(order_sketches(own[at[r] : at[r + 1]]))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -182,7 +157,6 @@ def _signatures(rows: DataFrame) -> DataFrame:
                         batch.column("place"),
                         pa.array(keys, pa.int64()),
                         pa.array(np.diff(at), pa.int32()),
-                        pa.array(outlines, pa.binary()),
                         pa.array(sketches, pa.list_(pa.int64())),
                     ],
                     names=schema.names,
@@ -230,96 +204,78 @@ def _shingle_table(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.select("place", "text").mapInArrow(run, "key long, shingles binary").dropDuplicates(["key"])
 
 
-def _agreeing(pairs: DataFrame, texts: DataFrame, column: str, agree: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
-    """The pairs ``a``, ``b`` for whose values of ``column`` in ``texts`` the function ``agree`` holds.
+def _connecting_links(table: pa.Table) -> pa.Table:
+    """Links that connect the similar texts of one task; texts of one class need none.
 
-    Pairs are few bytes but costly to compare, so they are dealt out evenly and not by size.
+    Texts of the same ``block`` are compared where the task holds one block only.
     """
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = pairs.repartition(tasks).join(texts.select(F.col("key").alias("a"), F.col(column).alias("x")), "a")
-    both = both.join(texts.select(F.col("key").alias("b"), F.col(column).alias("y")), "b")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = batch.column("x"), batch.column("y")
-            near = [agree(*(np.frombuffer(c[r].as_buffer(), np.uint8) for c in (x, y))) for r in range(batch.num_rows)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
-
-
-def _sizes_fit(a: Column, b: Column) -> Column:
-    """Texts whose numbers of shingles differ more than this cannot be similar."""
-    return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
-
-
-def _small_pairs(groups: DataFrame) -> DataFrame:
-    """All pairs of the groups of at most ``SMALL_GROUP`` texts."""
-    small = groups.where(F.col("n") <= SMALL_GROUP)
-    one, two = (small.select("sketch", F.col("key").alias(k), F.col("size").alias(f"size_{k}")) for k in ("a", "b"))
-    return one.join(two, "sketch").where(F.col("a") < F.col("b")).where(_sizes_fit(F.col("size_a"), F.col("size_b"))).select("a", "b")
+    label, key, block = (table.column(c).to_numpy() for c in ("label", "key", "block"))
+    shingled = [np.frombuffer(b, "<u4") for b in table.column("shingles").to_pylist()]
+    size = np.array([len(x) for x in shingled])
+    first = np.concatenate([[0], np.cumsum(size)])
+    number = np.unique(np.concatenate(shingled), return_inverse=True)[1]
+    one_block = block.min() == block.max()
+    marked, root, links = np.zeros(len(number), bool), np.array(label), []
+    for p in range(len(key) - 1):
+        other = (root[p + 1 :] != root[p]) & (np.minimum(size[p + 1 :], size[p]) >= SIMILARITY * np.maximum(size[p + 1 :], size[p]))
+        if not one_block:
+            other &= block[p + 1 :] != block[p]
+        if not other.any():
+            continue
+        own = number[first[p] : first[p + 1]]
+        marked[own] = True
+        shared = np.add.reduceat(marked[number[first[p + 1] :]], first[p + 1 : -1] - first[p + 1], dtype=np.int64)
+        marked[own] = False
+        for q in p + 1 + np.flatnonzero(other & (shared >= SIMILARITY * (size[p + 1 :] + size[p] - shared))):
+            if root[q] != root[p] and aligned_similarity(shingled[p], shingled[q]) >= SIMILARITY:
+                links.append((key[p], key[q]))
+                root[root == root[q]] = root[p]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _round_links(groups: DataFrame, shingled: DataFrame, turn: int) -> DataFrame:
+    """Links found when each text meets one of its groups that hold several classes.
+
+    ``groups`` has columns ``sketch``, ``key``, ``size``, ``n`` and ``label``.
+    A round ranks the sketches anew, and texts with mostly the same sketches
+    mostly choose the same.
+    """
+    several = groups.groupBy("sketch").agg(F.min("label").alias("l1"), F.max("label").alias("l2")).where("l1 != l2")
+    choice = F.min(F.struct(F.xxhash64("sketch", F.lit(turn)), "sketch", "n", "label")).alias("g")
+    chosen = groups.join(several, "sketch", "left_semi").groupBy("key").agg(choice).select("key", "g.sketch", "g.n", "g.label")
+    dealt = F.pmod(F.xxhash64("key", F.lit(turn)), F.ceil(F.col("n") / DEALT)).alias("block")
+    met = chosen.select("sketch", dealt, "key", "label").join(shingled, "key")
+    return met.groupBy("sketch", "block").applyInArrow(_connecting_links, "a long, b long")
 
 
-def _pivot_pairs(groups: DataFrame, turn: int) -> DataFrame:
-    """Each text of a large group with pivots of the group, where their classes differ.
-
-    ``groups`` has columns ``sketch``, ``key``, ``size``, ``met`` and
-    ``label``.  A text that met many others lies in the middle of its near
-    copies, so it makes a good pivot.  The first turn takes the text that met
-    most, and one drawn by chance times ``met``; later turns draw anew.
-    Groups with the same texts draw the same pivots.
-    """
-    chance = [F.pmod(F.xxhash64("key", F.lit(PIVOTS * turn + k)), F.lit(1 << 20)) + 1 for k in range(PIVOTS)]
-    ranks = [F.col("met") * c for c in chance] if turn else [F.col("met"), F.col("met") * chance[0]]
-    best = F.array(*[F.max(F.struct(r.alias("r"), "key", "size", "label")) for r in ranks])
-    best = F.array_distinct(F.transform(best, lambda x: F.struct(x.key.alias("key"), x["size"].alias("size"), x.label.alias("label"))))
-    pivots = groups.groupBy("sketch").agg(best.alias("p"), F.min("label").alias("l1"), F.max("label").alias("l2"))
-    pivots = pivots.where("l1 != l2").select("sketch", F.explode("p").alias("p"))
-    met = groups.join(pivots, "sketch").where((F.col("label") != F.col("p.label")) & _sizes_fit(F.col("size"), F.col("p.size")))
-    return met.select(F.least("key", "p.key").alias("a"), F.greatest("key", "p.key").alias("b"))
-
-
-def _agreeing_blocks(table: pa.Table) -> pa.Table:
-    """The pairs of texts between two blocks, or within one, that may be similar and have different classes."""
-    size, label, key, block = (table.column(c).to_numpy() for c in ("size", "label", "key", "block"))
-    own = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(-1, OUTLINE)
-    one, two = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    x, y = np.ascontiguousarray(own[one].T), np.ascontiguousarray(own[two].T)
-    equal = np.zeros((len(one), len(two)), np.uint8)
-    for k in range(OUTLINE):
-        equal += x[k][:, None] == y[k]
-    empty = (x == 0).T.astype(np.float32) @ (y == 0).astype(np.float32)
-    near = equal - empty >= OUTLINE_SIMILARITY * (OUTLINE - empty)
-    near &= label[one][:, None] != label[two]
-    near &= np.minimum(size[one][:, None], size[two]) >= SIMILARITY * np.maximum(size[one][:, None], size[two])
-    i, j = np.nonzero(near)
-    a, b = key[one[i]], key[two[j]]
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-
-def _remaining_pairs(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every pair of texts with agreeing outlines that share a large group but no class.
+def _remaining_links(groups: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Links between all similar texts that share a group but no class.
 
     ``groups`` has columns ``sketch``, ``key``, ``size`` and ``label``.  One
     text of such a pair is outside the group's largest class, so only these
     texts are compared with the whole group.  Blocks 0, 1, ... of a group hold
     them, the next blocks hold the largest class, and every two blocks with a
-    pair to compare meet in a group of their own.
+    pair to compare meet in a task.
     """
-    classes = groups.groupBy("sketch", "label").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(key))").alias("mark"))
-    most = F.max(F.struct("n", "label"))
-    several = classes.groupBy("sketch").agg(F.sum("n").alias("n"), F.expr("bit_xor(mark)").alias("mark"), most.alias("most"), F.count("*").alias("classes"))
+    classes = groups.groupBy("sketch", "label").agg(F.sum("size").alias("size"), F.expr("bit_xor(xxhash64(key))").alias("mark"))
+    several = classes.groupBy("sketch").agg(
+        F.sum("size").alias("size"), F.expr("bit_xor(mark)").alias("mark"), F.max(F.struct("size", "label")).alias("most"), F.count("*").alias("classes")
+    )
     # groups with the same texts are compared once
-    several = several.where("classes > 1").groupBy("n", "mark").agg(F.min(F.struct("sketch", "most")).alias("g"))
-    outer = F.ceil((F.col("n") - F.col("g.most.n")) / BLOCK).cast("int")
-    several = several.select("g.sketch", F.col("g.most.label").alias("main"), outer.alias("outer"), F.ceil(F.col("g.most.n") / BLOCK).cast("int").alias("inner"))
+    several = several.where("classes > 1").groupBy("size", "mark").agg(F.min(F.struct("sketch", "most")).alias("g"))
+    outer, inner = (F.ceil(n / BLOCK).cast("int") for n in (F.col("size") - F.col("g.most.size"), F.col("g.most.size")))
+    several = several.select("g.sketch", F.col("g.most.label").alias("main"), outer.alias("outer"), inner.alias("inner"))
     place = F.xxhash64("key", F.lit(0))
     block = F.when(F.col("label") == F.col("main"), F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).cast("int")
-    members = groups.join(several, "sketch").withColumn("block", block).join(texts.select("key", "outline"), "key")
+    # the largest class joins the other texts where both are one block
+    block = F.when((F.col("outer") == 1) & (F.col("inner") == 1), 0).otherwise(block)
+    members = groups.join(several, "sketch").withColumn("block", block)
     others = F.filter(F.sequence(F.lit(0), F.col("outer") + F.col("inner") - 1), lambda p: F.least(p, "block") < F.col("outer"))
-    members = members.select("sketch", "key", "size", "label", "outline", "block", F.explode(others).alias("other"))
-    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return members.groupBy("sketch", "low", "high").applyInArrow(_agreeing_blocks, "a long, b long")
+    others = F.when((F.col("outer") == 1) & (F.col("inner") == 1), F.array(F.lit(0))).otherwise(others)
+    members = members.select("sketch", "key", "label", "block", F.explode(others).alias("other"))
+    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).join(shingled, "key")
+    return members.groupBy("sketch", "low", "high").applyInArrow(_connecting_links, "a long, b long")
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -350,22 +306,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     # only texts that met another one are compared; copies have one row
     labels = _saved(groups.select("key", F.col("key").alias("label")).distinct())
-    texts = found.join(labels, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"), F.first("outline").alias("outline"))
-    texts = _saved(texts)
+    texts = _saved(found.join(labels, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place")))
     shingled = _saved(_shingle_table(rows, texts))
-
-    large = groups.where(F.col("n") > SMALL_GROUP)
-    large = _saved(large.join(large.groupBy("key").agg(F.sum("n").alias("met")), "key").select("sketch", "key", "size", "met"))
-    pairs, turn = _small_pairs(groups).union(_pivot_pairs(large.withColumn("label", F.col("key")), 0)), 0
-    while True:
-        likely = _agreeing(pairs.distinct(), texts, "outline", outlines_agree)
-        links = _saved(_agreeing(likely, shingled, "shingles", shingles_agree))
+    for turn in range(ROUNDS):
+        links = _saved(_round_links(groups.join(labels, "key"), shingled, turn))
         if links.isEmpty():
             break
-        labels, turn = _saved(_merged(labels, links)), turn + 1
-        pairs = _pivot_pairs(large.join(labels, "key"), turn)
-    remaining = _remaining_pairs(large.join(labels, "key"), texts).distinct()
-    links = _saved(_agreeing(remaining, shingled, "shingles", shingles_agree))
+        labels = _saved(_merged(labels, links))
+    links = _saved(_remaining_links(groups.join(labels, "key"), shingled))
     if not links.isEmpty():
         labels = _saved(_merged(labels, links))
     classed = found.select("id", "key").join(labels, "key", "left").select("id", "key", F.coalesce("label", "key").alias("class"))
