@@ -39,6 +39,9 @@ CLASSES = (
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|sha(1|256|512)-.*|.*(EXAMPLE|example|xxxx|XXXX|0123456789|abcdefgh).*|(/?[a-z_-]+/)+[a-z_-]*"
 )
+#: Least changes of case and neighbouring capitals in a window without digits; random ones have about 10 and 5.
+CASE_CHANGES = 5
+CAPITAL_PAIRS = 2
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -46,12 +49,13 @@ def random_part(value: str) -> tuple[int, int] | None:
     """The stretch of a string covered by windows as random as a generated key.
 
     A window's class is the smallest that holds all its characters.  It must
-    mix digits and letters.  Entropy is ``log2(n) - sum(c log2 c) / n`` over
+    mix digits and letters, or change case often and have capitals side by side,
+    as joined words do not.  Entropy is ``log2(n) - sum(c log2 c) / n`` over
     the counts ``c`` in the window, updated as it slides.
     """
     counts: dict[str, int] = {}
     total, begin, end = 0.0, None, 0
-    digits = letters = 0
+    digits = letters = changes = pairs = 0
     outside = [0] * len(CLASSES)
     for i, c in enumerate(value):
         for char, by in ((c, 1), (value[i - WINDOW], -1)) if i >= WINDOW else ((c, 1),):
@@ -62,13 +66,29 @@ def random_part(value: str) -> tuple[int, int] | None:
             letters += by * char.isalpha()
             for k, (_, members, _) in enumerate(CLASSES):
                 outside[k] += by * (members is not None and char not in members)
-        if i >= WINDOW - 1 and digits >= 2 and letters >= 2:
+        for a, b, by in ((value[i - 1], c, 1), (value[i - WINDOW], value[i - WINDOW + 1], -1))[: (i > 0) + (i >= WINDOW)]:
+            changes += by * (a.isupper() != b.isupper())
+            pairs += by * (a.isupper() and b.isupper())
+        if i >= WINDOW - 1 and letters >= 2 and (digits >= 2 or (changes >= CASE_CHANGES and pairs >= CAPITAL_PAIRS)):
             least = next(limit for (_, _, limit), n in zip(CLASSES, outside, strict=True) if not n)
             if math.log2(WINDOW) - total / WINDOW >= least:
                 begin, end = i - WINDOW + 1 if begin is None else begin, i + 1
     return None if begin is None else (begin, end)
 
 
+def uncovered(spans: list[tuple[int, int]], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The stretches of ``spans`` outside ``known``; both are in order, and ``spans`` don't overlap."""
+    k = 0
+    for start, end in spans:
+        while k < len(known) and known[k][1] <= start:
+            k += 1
+        j = k
+        while j < len(known) and known[j][0] < end:
+            yield start, known[j][0]
+            start, j = max(start, known[j][1]), j + 1
+        yield start, end
+
+
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """Kind, start and end (exclusive, in code points) of every finding, by start and kind.
 
@@ -83,12 +103,14 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    known = sorted((a, b) for _, a, b in found)
-    for m in CANDIDATE.finditer(text):
-        if any(a < m.end() and m.start() < b for a, b in known) or ALLOWED.fullmatch(m[0]):
-            continue
-        if part := random_part(m[0]):
-            found.append(("entropy", m.start() + part[0], m.start() + part[1]))
+    known: list[tuple[int, int]] = []
+    for _, a, b in sorted(found, key=lambda x: x[1]):
+        if known and a < known[-1][1]:
+            a, b = known[-1][0], max(b, known.pop()[1])
+        known.append((a, b))
+    for a, b in uncovered([m.span() for m in CANDIDATE.finditer(text) if not ALLOWED.fullmatch(m[0])], known):
+        if b - a >= WINDOW and not ALLOWED.fullmatch(text, a, b) and (part := random_part(text[a:b])):
+            found.append(("entropy", a + part[0], a + part[1]))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

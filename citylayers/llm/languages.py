@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..storage import read_table
 from .bytescan import LETTER_BYTES, WordCache, Words, mix, slices
+from .staging import staged
 
 #: Expected number of documents of each language to learn from, and characters read of each.
 SAMPLE_DOCS = 800
@@ -164,8 +165,10 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sizes = known.groupBy("l").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     start = F.pmod(F.xxhash64("id", F.lit("place")), F.greatest(F.length("t") - sample_chars, F.lit(0)) + 1) + 1
-    chosen = known.join(sizes, "l").where(draw * F.col("n") < sample_docs)
-    rows = chosen.select("id", "l", F.substr("t", start.cast("int"), F.lit(sample_chars)).alias("t")).collect()
+    # passages are cut first, and the few sizes have a known size, so that no whole text is shuffled by language
+    passages = known.select("id", "l", draw.alias("draw"), F.substr("t", start.cast("int"), F.lit(sample_chars)).alias("t"))
+    chosen = passages.join(staged(sizes, "languages/sizes"), "l").where(F.col("draw") * F.col("n") < sample_docs)
+    rows = chosen.select("id", "l", "t").collect()
     rows.sort(key=lambda r: (r.id, r.l, r.t))
     return train([r.t for r in rows], [r.l for r in rows])
 

@@ -1,8 +1,8 @@
 """Token totals kept up to date by signed changes.
 
 Totals by source, language and tokenizer version are sums of changes.  A batch
-of changes is summed and saved in a folder of its own; saving it again puts
-the same sums in the same place, so a repeated or restarted batch counts once.
+of changes is summed and saved in a folder of its own; a batch that is saved
+already stays as it is, so a repeated or restarted batch counts once.
 Reading the totals adds up all batches and never looks at documents.
 """
 
@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
 
 def commit_batch(path: str, batch: str, changes: DataFrame) -> None:
-    """Save the sums of one batch of changes.
+    """Save the sums of one batch of changes, unless a batch of this name was saved whole before.
 
     ``changes`` has ``source``, ``lang``, ``tokenizer``, ``old_tokens`` and
     ``new_tokens``.  An insert has no old count, a delete no new one, a revised
@@ -53,7 +53,9 @@ def commit_batch(path: str, batch: str, changes: DataFrame) -> None:
         F.sum(new.isNotNull().cast("long") - old.isNotNull().cast("long")).alias("docs"),
         F.sum(F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))).cast("long").alias("tokens"),
     )
-    sums.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    done = changes.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{path}/batch={batch}/_SUCCESS")
+    if not done.getFileSystem(changes.sparkSession._jsc.hadoopConfiguration()).exists(done):
+        sums.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -63,13 +65,21 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Totals after all documents were added and those labelled toxic withdrawn again."""
+    """Token totals of all documents, kept through the changes of a review.
+
+    Documents arrive with an estimate of a token for every four characters,
+    which the tokenizer's counts revise.  Those labelled toxic are withdrawn
+    for the review and put back after it.
+    """
     path = output_path(spark, f"token_totals/{uuid.uuid4().hex}", source=root)
-    docs = read_table(spark, root, "documents").select("doc_id", "source", "lang", "text")
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "lang", (F.coalesce(F.length("text"), F.lit(0)) / 4).cast("long").alias("estimate"), "text")
     counted = cut_lineage(count_tokens(docs, default_tokenizer()).withColumn("tokenizer", F.lit("word_bpe_49k")))
     none = F.lit(None).cast("long")
-    commit_batch(path, "documents", counted.select(*GROUP, none.alias("old_tokens"), F.col("n_tokens").alias("new_tokens")))
+    change = lambda rows, old, new: rows.select(*GROUP, old.alias("old_tokens"), new.alias("new_tokens"))
+    commit_batch(path, "arrived", change(counted, none, F.col("estimate")))
+    commit_batch(path, "counted", change(counted, F.col("estimate"), F.col("n_tokens")))
     toxic = read_table(spark, root, "labels").where("toxic = 1").select("doc_id").distinct()
     withdrawn = counted.join(toxic, "doc_id", "left_semi")
-    commit_batch(path, "withdrawn", withdrawn.select(*GROUP, F.col("n_tokens").alias("old_tokens"), none.alias("new_tokens")))
+    commit_batch(path, "withdrawn", change(withdrawn, F.col("n_tokens"), none))
+    commit_batch(path, "returned", change(withdrawn, none, F.col("n_tokens")))
     return read_totals(spark, path)
