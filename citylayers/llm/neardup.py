@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 SKETCHES = 24
 SKETCH_SIZE = 4
 #: Rounds in which a text meets one of its groups, and texts of a group that one task compares then.
-ROUNDS = 3
+ROUNDS = 2
 DEALT = 256
 #: Shingles of a large group in each block that a task compares with another block.
 BLOCK = 1 << 20

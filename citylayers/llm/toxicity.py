@@ -139,14 +139,16 @@ def train(texts: list[str], labels: list[int], toxic_share: float | None = None)
     model = ToxicityModel(special + base + _TAIL, rest + base + _TAIL)
 
     y = np.array([l for l, h in zip(labels, held) if h] or [0.0], float)
-    kept = pa.array([t for t, h in zip(texts, held) if h] or [""], pa.string())
-    closest = model.features(kept)[:, 0]
+    kept = pa.record_batch([pa.array([t for t, h in zip(texts, held) if h] or [""], pa.string())], ["t"])
+    # in slices, as the tables behind word hashes grow with the text scanned at once
+    features = lambda: np.concatenate([model.features(b.column("t")) for b in slices(kept, "t")])
+    closest = features()[:, 0]
     if 0 < y.sum() < len(y):
         expected = y.mean() if toxic_share is None else min(max(toxic_share, 0.01), 0.99)
         each = np.where(y == 1, expected / y.mean(), (1 - expected) / (1 - y.mean()))
         errors = [each[(closest >= k) != (y == 1)].sum() for k in range(_BINS)]
         model.threshold = int(np.argmin(errors))
-        x = model._inputs(model.features(kept))
+        x = model._inputs(features())
         w = np.zeros(3)
         for _ in range(50):  # ridge-regularised Newton steps of a logistic regression
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -156,6 +158,7 @@ def train(texts: list[str], labels: list[int], toxic_share: float | None = None)
     else:
         share = min(max(sum(labels) / max(1, len(labels)), 1e-3), 0.49)
         model.weights = [math.log(share / (1 - share)), 0.0, 0.0]
+    model._distances = None
     return model
 
 
