@@ -2,8 +2,8 @@
 
 Spark has no geometry engine, so overlay is the one place where numpy runs on
 the executors.  The plan stays a Spark plan: polygons are exploded into edge
-rows, edges are assigned to grid tiles, and each tile (or feature) is one
-group of ``applyInPandas``.  Inside a group the plane is cut into vertical
+rows, edges are cut to the grid tiles they pass through, and each tile (or
+feature) is one group of ``applyInPandas``.  Inside a group the plane is cut into vertical
 slabs at every vertex and edge crossing; within a slab no two edges cross, so
 the edges crossing the slab are totally ordered and the region between two
 consecutive edges is a trapezoid that is either wholly in or wholly out of the
@@ -23,17 +23,22 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import geom as G
+from ..storage import cut_lineage
 
 # Edge rows exchanged between Spark and numpy.
 EDGE_FIELDS = ["part", "grp", "ax", "ay", "bx", "by"]
 
 SNAP = 1e-7  # vertices of stitched rings are snapped to this grid (layer units)
 
+# A tile with more lines than this is split into narrower ones, by halving at most so often.
+CROWDED = 2000
+MOST_HALVINGS = 12
+
 
 # ---------------------------------------------------------------- numpy core
 
@@ -329,34 +334,120 @@ PIECE_SCHEMA = T.StructType(
 )
 
 
-def tiled_pieces(edges: DataFrame, tile: float) -> DataFrame:
-    """Trapezoid pieces of the fill region, computed per grid tile.
+def _cut_to_columns(lines: DataFrame, width: F.Column) -> DataFrame:
+    """Lines (a left of b) cut at every multiple of ``width``; ``col`` numbers the columns.
 
-    Every edge goes to the tiles of its x-range, in every tile row its part
-    spans, so each tile sees all edges crossing its columns and the even-odd
-    parity inside the tile is exact.  Pieces are clipped to their tile, so
-    the pieces of all tiles are disjoint.
+    Both sides of a cut get the same computed point, so a ring stays closed
+    from column to column.
     """
-    part_box = edges.groupBy("part").agg(
-        F.min(F.least("ay", "by")).alias("_py0"), F.max(F.greatest("ay", "by")).alias("_py1")
-    )
-    e = edges.join(part_box, "part")
-    t = F.lit(tile)
-    tx = F.sequence(F.floor(F.least("ax", "bx") / t), F.floor(F.greatest("ax", "bx") / t))
-    ty = F.sequence(F.floor(F.col("_py0") / t), F.floor(F.col("_py1") / t))
-    e = e.select(*EDGE_FIELDS, F.explode(tx).alias("tx"), ty.alias("_ty")).select(
-        *EDGE_FIELDS, "tx", F.explode("_ty").alias("ty")
+    first = F.floor(F.col("ax") / width)
+    last = F.greatest(first, F.ceil(F.col("bx") / width) - 1)
+    cut = lines.withColumn("col", F.explode(F.sequence(first, last)))
+    left, right = F.col("col") * width, (F.col("col") + 1) * width
+    y = lambda x: F.col("ay") + (F.col("by") - F.col("ay")) * ((x - F.col("ax")) / (F.col("bx") - F.col("ax")))
+    ends = {
+        "ax": F.greatest("ax", left),
+        "ay": F.when(left > F.col("ax"), y(left)).otherwise(F.col("ay")),
+        "bx": F.least("bx", right),
+        "by": F.when(right < F.col("bx"), y(right)).otherwise(F.col("by")),
+    }
+    return cut.withColumns(ends)
+
+
+def _tile_rows(size: float) -> F.Column:
+    """The rows of tiles that a line reaches into."""
+    low = F.floor(F.least("ay", "by") / size)
+    return F.sequence(low, F.greatest(low, F.ceil(F.greatest("ay", "by") / size) - 1))
+
+
+def _closed_in_tile(pdf: pd.DataFrame, x0: float, x1: float, y0: float, y1: float) -> pd.DataFrame:
+    """The tile's lines above ``y0``, with a floor under every part that is filled at the
+    tile's bottom and a ceiling over all parts, so that parity is exact inside the tile."""
+    parts, code = np.unique(pdf["part"].to_numpy(), return_inverse=True)
+    grp = np.zeros(len(parts), int)
+    grp[code] = pdf["grp"].to_numpy()
+    filled = pdf["filled"].to_numpy(bool)
+    at_corner, code = code[filled], code[~filled]
+    ax, ay, bx, by = (pdf[c].to_numpy(float)[~filled] for c in ("ax", "ay", "bx", "by"))
+    up_a, up_b = ay > y0, by > y0
+    crosses = up_a != up_b
+    with np.errstate(divide="ignore", invalid="ignore"):
+        xc = np.clip(ax + (bx - ax) * ((y0 - ay) / (by - ay)), ax, bx)
+    # along the bottom a part's fill changes wherever one of its lines crosses
+    turn = np.concatenate([at_corner, code[crosses]])
+    odd = np.flatnonzero(np.bincount(turn, minlength=len(parts)) % 2)
+    turn = np.concatenate([turn, odd])
+    x = np.concatenate([np.full(len(at_corner), x0), xc[crosses], np.full(len(odd), x1)])
+    order = np.lexsort((x, turn))
+    turn, x = turn[order][::2], x[order]
+    ax, ay = np.where(crosses & ~up_a, xc, ax), np.where(crosses & ~up_a, y0, ay)
+    bx, by = np.where(crosses & ~up_b, xc, bx), np.where(crosses & ~up_b, y0, by)
+    kept = up_a | up_b
+    every = np.arange(len(parts))
+    floor, lid = np.full(len(turn), y0), np.full(len(parts), y1)
+    all_parts = np.concatenate([turn, code[kept], every])
+    return pd.DataFrame(
+        {
+            "part": all_parts,
+            "grp": grp[all_parts],
+            "ax": np.concatenate([x[::2], ax[kept], np.full(len(parts), x0)]),
+            "ay": np.concatenate([floor, ay[kept], lid]),
+            "bx": np.concatenate([x[1::2], bx[kept], np.full(len(parts), x1)]),
+            "by": np.concatenate([floor, by[kept], lid]),
+        }
     )
 
+
+def tiled_pieces(edges: DataFrame, tile: float, crowded: int = CROWDED) -> DataFrame:
+    """Trapezoid pieces of the fill region, computed per grid tile.
+
+    Edges are cut at the sides of tile columns and go only to the tiles they
+    pass through.  Whether a part is filled at the lower left corner of a tile
+    follows from the number of its lines that enter the column below; only
+    tiles where it is get a row that says so.  A long polygon therefore costs
+    its outline and its inside, not one times the other.  Columns with a tile
+    of more than ``crowded`` lines are split into narrower ones.
+
+    ``tile`` is rounded to a power of two, which keeps tile numbers exact.
+    Pieces are clipped to their tile, so the pieces of all tiles are disjoint.
+    """
+    size = 2.0 ** round(math.log2(tile))
+    a, b = F.struct(F.col("ax").alias("x"), F.col("ay").alias("y")), F.struct(F.col("bx").alias("x"), F.col("by").alias("y"))
+    ordered = edges.select("part", "grp", F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    lines = ordered.select("part", "grp", F.col("a.x").alias("ax"), F.col("a.y").alias("ay"), F.col("b.x").alias("bx"), F.col("b.y").alias("by"))
+    # read three times below, so the layer's own work is done once
+    wide = cut_lineage(_cut_to_columns(lines, F.lit(size)).withColumnRenamed("col", "tx"))
+
+    loads = wide.select("tx", F.explode(_tile_rows(size)).alias("ty")).groupBy("tx", "ty").agg(F.count("*").alias("n"))
+    splits = F.least(F.ceil(F.log2(F.max("n") / crowded)), F.lit(MOST_HALVINGS))
+    narrow = loads.groupBy("tx").agg(splits.alias("halvings")).where("halvings > 0")
+    width = F.lit(size) / F.pow(F.lit(2.0), F.col("halvings"))
+    cut = _cut_to_columns(wide.join(narrow, "tx", "left").fillna(0, ["halvings"]), width)
+    # a line along a column's left side bounds nothing inside the column
+    cut = cut.where((F.col("ax") < F.col("bx")) | (F.col("ax") > F.col("col") * width))
+
+    column = ["tx", "halvings", "col"]
+    entering = cut.where((F.col("ax") == F.col("col") * width) & (F.col("ax") < F.col("bx")))
+    entering = entering.groupBy("part", "grp", *column, F.ceil(F.col("ay") / size).alias("ty")).agg(F.count("*").alias("n"))
+    upward = Window.partitionBy("part", "grp", *column).orderBy("ty")
+    corners = entering.select(
+        "part", "grp", *column, "ty", F.sum("n").over(upward).alias("below"), F.lead("ty").over(upward).alias("next")
+    ).where("below % 2 = 1 and next is not null")
+    none = [F.lit(None).cast("double").alias(c) for c in ("ax", "ay", "bx", "by")]
+    corners = corners.select("part", "grp", *none, *column, F.explode(F.sequence("ty", F.col("next") - 1)).alias("ty"), F.lit(True).alias("filled"))
+    rows = cut.select(*EDGE_FIELDS, *column, F.explode(_tile_rows(size)).alias("ty"), F.lit(False).alias("filled")).unionByName(corners)
+
     def per_tile(pdf: pd.DataFrame) -> pd.DataFrame:
-        tx0, ty0 = int(pdf["tx"].iloc[0]), int(pdf["ty"].iloc[0])
-        tr = slab_trapezoids(pdf, tx0 * tile, (tx0 + 1) * tile, ty0 * tile, (ty0 + 1) * tile)
+        tx, halvings, col, ty = (int(pdf[c].iloc[0]) for c in (*column, "ty"))
+        step = size / 2.0**halvings
+        window = col * step, (col + 1) * step, ty * size, (ty + 1) * size
+        tr = slab_trapezoids(_closed_in_tile(pdf, *window), *window)
         out = pd.DataFrame(tr, columns=["xa", "xb", "bot_a", "bot_b", "top_a", "top_b"])
-        out.insert(0, "ty", ty0)
-        out.insert(0, "tx", tx0)
+        out.insert(0, "ty", ty)
+        out.insert(0, "tx", tx)
         return out
 
-    return e.groupBy("tx", "ty").applyInPandas(per_tile, PIECE_SCHEMA)
+    return rows.groupBy(*column, "ty").applyInPandas(per_tile, PIECE_SCHEMA)
 
 
 def piece_area() -> F.Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -126,6 +127,28 @@ def test_tiled_dissolve_equals_untiled(spark):
         assert area == pytest.approx(20_500_000, rel=1e-12)
 
 
+def test_tiles_of_any_size_and_crowding_give_the_area_of_one_window(spark):
+    rng = random.Random(5)
+    rows = _edges([[(0, 0), (64, 0), (64, 4), (0, 4), (0, 0)], [(8, 1), (16, 1), (16, 4), (8, 4), (8, 1)]], "long")
+    for k in range(30):  # stars that cross themselves, with corners on and off the tile lines
+        corners = [(rng.randint(0, 64), rng.randint(0, 64)) if k % 2 else (rng.uniform(0, 64), rng.uniform(0, 64)) for _ in range(5)]
+        rows += _edges([[*corners, corners[0]]], f"star{k}", int(k % 3 == 0))
+    whole = O.slab_trapezoids(pd.DataFrame(rows, columns=O.EDGE_FIELDS), -1, 65, -1, 65)
+    edges = spark.createDataFrame(rows, "part string, grp int, ax double, ay double, bx double, by double")
+    for tile, crowded in ((4, 2000), (16, 10), (64, 5), (1000, 2000)):
+        area = O.tiled_pieces(edges, tile, crowded).agg(F.sum(O.piece_area())).first()[0]
+        assert area == pytest.approx(O.trapezoid_area(whole), rel=1e-9)
+
+
+def test_a_large_polygon_sends_its_edges_only_where_they_pass(spark):
+    side = 256.0
+    rows = _edges([[(0, 0), (side, 0), (side, side), (0, side), (0, 0)]], "big") + _edges([[(9, 9), (11, 9), (11, 11), (9, 9)]], "cut", 1)
+    edges = spark.createDataFrame(rows, "part string, grp int, ax double, ay double, bx double, by double")
+    pieces = O.tiled_pieces(edges, 16.0)
+    assert pieces.select("tx", "ty").distinct().count() == 256
+    assert pieces.agg(F.sum(O.piece_area())).first()[0] == side * side - 2
+
+
 def test_area_of_union_is_difference_plus_other():
     a = _edges([[(0, 0), (4, 0), (4, 3), (0, 3), (0, 0)]], "a")
     b = _edges([[(2, 1), (6, 1), (5, 5), (2, 4), (2, 1)]], "b")
