@@ -1,14 +1,18 @@
 """Mix sources to target amounts of words by entropy balancing.
 
-Each source has a target number of words.  Among all rates that meet the
-targets, entropy balancing takes those closest to one copy per word: the rate
-of a source's documents is ``exp(x)``, at most the cap, where ``x`` is the
-source's dual variable.  Newton steps on the convex dual find it, computed by Spark
-on the table of sources.  Rates then become whole copies per document.
+Each source has a target number of words.  Among all rates of documents that
+meet the targets, entropy balancing takes those closest to one copy of each
+document: a document's rate is ``exp(x * size)``, at most the cap, where ``x``
+is its source's dual variable.  Sources that must shrink therefore lose long
+documents first, and keep more different ones.  Newton steps on the convex dual
+find ``x``; each step sums over all documents in Spark.  Rates then become
+whole copies per document.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,23 +61,56 @@ def source_targets(
         share, full = (total_share * words - taken) / weights_open, now
 
 
-def balance_rates(targets: DataFrame, most: float = MOST_COPIES, steps: int = 64) -> DataFrame:
-    """Add ``rate``: copies per word that meet each source's ``target``.
+def balance_rates(rows: DataFrame, targets: DataFrame, most: float = MOST_COPIES, steps: int = 100, near: float = 1e-6) -> DataFrame:
+    """Add ``tilt`` to ``targets``: the ``x`` of each source that meets its target.
 
-    Solves ``source_size * min(most, exp(x)) = target`` by Newton steps from
-    ``x = 0``.  A source's dual variable depends on no other source, so all
-    sources are solved at once, each in its own row; a step changes nothing
-    once the target is met.  A source without words has rate 1.
+    ``rows`` has ``source`` and ``size``, one row per document.  Solves
+    ``sum(size * min(most, exp(x * size / mean size))) = target`` for every source, to a relative
+    miss of ``near``.  A Newton step that leaves the interval known to hold the
+    solution is replaced by its middle.  Sources whose documents all reach the
+    cap have no finite solution and get infinity; sources without words get 0.
     """
-    goal = F.col("target") / F.col("source_size")
-
-    def step(x: Column, _: Column) -> Column:
-        miss = goal - F.least(F.exp(x), F.lit(float(most)))
-        # at most 4 up or down in a step, which keeps exp(x) in range
-        return x + F.greatest(F.least(miss / F.exp(x), F.lit(4.0)), F.lit(-4.0))
-
-    x = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), step)
-    return targets.withColumn("rate", F.when(F.col("source_size") > 0, F.least(F.exp(x), F.lit(float(most)))).otherwise(1.0))
+    # documents of a source with equal sizes have equal rates: their number is all a step needs
+    alike = cut_lineage(rows.where("size > 0").groupBy(F.col("source").alias("s"), "size").agg(F.count("*").alias("alike")))
+    full, infinite = F.col("target") >= most * F.col("source_size"), F.lit(float("inf"))
+    found = targets.withColumns(
+        {
+            "tilt": F.when((F.col("source_size") > 0) & full, infinite).otherwise(0.0),
+            "low": -infinite,
+            "high": infinite,
+            "open": (F.col("source_size") > 0) & ~full,
+        }
+    )
+    found = cut_lineage(found)
+    relative = F.col("size") / F.col("mean_size")
+    rate = document_rate(relative, most)
+    words = F.col("alike") * F.col("size")
+    for _ in range(steps):
+        if found.where("open").isEmpty():
+            break
+        sums = (
+            alike.join(found.where("open"), F.col("source").eqNullSafe(F.col("s")))
+            .groupBy("s")
+            .agg(F.sum(words * rate).alias("taken"), F.sum(F.when(rate < most, words * rate * relative)).alias("slope"))
+        )
+        x, miss = F.col("tilt"), F.col("target") - F.col("taken")
+        low, high = F.when(miss > 0, x).otherwise(F.col("low")), F.when(miss < 0, x).otherwise(F.col("high"))
+        # no step is longer than a few times the way so far
+        reach = 4 + 3 * F.abs(x)
+        newton = x + F.greatest(-reach, F.least(reach, F.coalesce(F.try_divide(miss, F.col("slope")), F.signum(miss) * reach)))
+        inside = (newton > low) & (newton < high)
+        middle = F.when(F.abs(high - low) < infinite, (low + high) / 2).otherwise(newton)
+        met = F.coalesce(F.abs(miss) <= near * F.col("target"), F.lit(True))
+        step = {"tilt": F.when(met, x).when(inside, newton).otherwise(middle), "low": low, "high": high, "open": ~met}
+        after = found.where("open").join(sums, F.col("source").eqNullSafe(F.col("s")), "left")
+        after = after.select(*[step.get(c, F.col(c)).alias(c) for c in found.columns])
+        found = cut_lineage(found.where("not open").unionByName(after).coalesce(1))
+    return found.drop("low", "high", "open")
+
+
+def document_rate(relative: Column, most: float) -> Column:
+    """Copies of a document: its size over the mean size, tilted, up to the cap."""
+    return F.exp(F.least(F.col("tilt") * relative, F.lit(math.log(most))))
 
 
 def _round_copies(group: pd.DataFrame) -> pd.DataFrame:
@@ -111,9 +148,12 @@ def mix_sources(
     rows = docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), place.alias("place"))
     rows = cut_lineage(rows)
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    rates = balance_rates(source_targets(sizes.select("source", "source_size"), weights, total_share, most), most)
-    rates = rates.join(sizes.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    joined = rows.join(rates.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    targets = source_targets(sizes.select("source", "source_size"), weights, total_share, most)
+    counts = sizes.select(F.col("source").alias("s"), "n", F.try_divide("source_size", "n").alias("mean_size"))
+    targets = targets.join(counts, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    tilts = balance_rates(rows, targets, most)
+    joined = rows.join(tilts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    joined = joined.withColumn("rate", F.when(F.col("size") > 0, document_rate(F.col("size") / F.col("mean_size"), most)).otherwise(1.0))
     # a source of many documents is rounded in parts of bounded size
     part = F.pmod("place", F.ceil(F.col("n") / ROUNDED_TOGETHER))
     id_type = docs.schema[doc_id].dataType.simpleString()
