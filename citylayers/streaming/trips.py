@@ -3,9 +3,10 @@
 Both jobs read the feed with Structured Streaming's file source and write
 with ``foreachBatch`` into partitioned Parquet tables on shared storage.  The
 target table is its own de-duplication state: each micro-batch anti-joins its
-rows against the partitions of the table it could collide with (dynamic
-partition pruning keeps that to the days the batch touches) and appends only
-what is new.  Spark's file commit protocol makes each append all-or-nothing,
+rows against the days of the table that it touches and appends only what is
+new.  A micro-batch takes files up to a total size, so a backlog of many small
+files is read in a few batches, and each batch gathers a day's rows before it
+writes them, so the table grows by a few files per day and batch.  Spark's file commit protocol makes each append all-or-nothing,
 so a batch replayed after a crash or a restart finds its rows already present
 and adds nothing; the streaming checkpoint records which input files were
 consumed, so nothing is read twice either.  Unlike stream-side
@@ -34,22 +35,23 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def append_new(batch: DataFrame, path: str, keys: list[str], partition: str) -> None:
     """Append the rows of ``batch`` whose ``keys`` are not yet in the table."""
-    spark = batch.sparkSession
     rows = batch.dropDuplicates(keys)
-    current = _existing(spark, path, rows.schema).select(*keys)
-    new = rows.join(current, keys, "left_anti")
-    new.write.mode("append").partitionBy(partition).parquet(path)
+    touched = [r[0] for r in batch.select(partition).distinct().collect()]
+    current = _existing(batch.sparkSession, path, rows.schema).where(F.col(partition).isin(touched))
+    new = rows.join(current.select(*keys), keys, "left_anti")
+    new.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
-def trip_feed(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def trip_feed(spark: SparkSession, root: str, batch_bytes: int = 2**30) -> DataFrame:
     """The trip table read as a stream of files (a landing folder of Parquet
-    files, or a single Parquet file of the store)."""
+    files, or a single Parquet file of the store), up to ``batch_bytes`` bytes
+    of files at a time."""
     src = table_path(root, "bike_trips")
     schema = spark.read.parquet(src).schema
     # the file source lists a folder, or the files a glob names; a one-name
     # alternation makes the table file itself such a glob
     pattern = os.path.join(os.path.dirname(src), "{" + os.path.basename(src) + "}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 
 

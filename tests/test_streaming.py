@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from citylayers.streaming import trips as ST
@@ -34,3 +36,32 @@ def test_hourly_flows_rerun_is_stable(spark, out_dir):
     a = {tuple(r) for r in ST.hourly_station_flows(spark, root, out_dir=out_dir).collect()}
     b = {tuple(r) for r in ST.hourly_station_flows(spark, root, out_dir=out_dir).collect()}
     assert a == b and len(a) > 0
+
+
+def _land_trips(spark, root: str, first: int, last: int, files: int) -> None:
+    """Trips of three days, in ``files`` small files."""
+    day = F.expr("make_dt_interval(cast(id % 3 as int))")
+    at = lambda time: F.lit(f"2024-07-01 {time}Z").cast("timestamp") + day
+    trips = spark.range(first, last).select(
+        F.col("id").alias("trip_id"),
+        F.lit(10).alias("duration"),
+        at("08:00:00").alias("start_time"),
+        at("08:10:00").alias("end_time"),
+        F.lit(1).alias("start_station"),
+        F.lit(2).alias("end_station"),
+        F.lit("b").alias("bike_id"),
+        F.lit(30).alias("plan_duration"),
+        F.lit("One Way").alias("trip_route_category"),
+        F.lit("Indego30").alias("passholder_type"),
+        F.lit("standard").alias("bike_type"),
+        at("09:00:00").alias("logged_at"),
+    )
+    trips.repartition(files).write.mode("append").parquet(f"{root}/bike_trips.parquet")
+
+
+def test_hourly_flows_take_small_files_together(spark, out_dir):
+    _land_trips(spark, out_dir, 0, 600, files=6)
+    flows = ST.hourly_station_flows(spark, out_dir, out_dir=out_dir).collect()
+    assert sorted((r.station_id, r.departures, r.arrivals) for r in flows) == [(1, 200, 0)] * 3 + [(2, 0, 200)] * 3
+    assert len(glob.glob(f"{out_dir}/hourly_flows/checkpoint/commits/[0-9]*")) == 1
+    assert len(glob.glob(f"{out_dir}/hourly_flows/events/*/*.parquet")) == 3
