@@ -65,3 +65,13 @@ def test_hourly_flows_take_small_files_together(spark, out_dir):
     assert sorted((r.station_id, r.departures, r.arrivals) for r in flows) == [(1, 200, 0)] * 3 + [(2, 0, 200)] * 3
     assert len(glob.glob(f"{out_dir}/hourly_flows/checkpoint/commits/[0-9]*")) == 1
     assert len(glob.glob(f"{out_dir}/hourly_flows/events/*/*.parquet")) == 3
+
+
+def test_trip_ingest_takes_small_files_together(spark, out_dir):
+    _land_trips(spark, out_dir, 0, 600, files=6)
+    assert ST.trip_stream_ingest(spark, out_dir, out_dir=out_dir).count() == 600
+    assert len(glob.glob(f"{out_dir}/trip_stream/checkpoint/commits/[0-9]*")) == 1
+    assert len(glob.glob(f"{out_dir}/trip_stream/table/*/*.parquet")) == 3
+    _land_trips(spark, out_dir, 500, 700, files=2)  # half of these were ingested before
+    again = ST.trip_stream_ingest(spark, out_dir, out_dir=out_dir)
+    assert again.count() == again.select("trip_id").distinct().count() == 700
