@@ -17,8 +17,13 @@ the caller, so wide rows are not dragged through the cell join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import crs as C
 from ..functions import geom as G
@@ -26,6 +31,9 @@ from ..functions import geom as G
 #: Grid level of points and of the smallest boxes; cells of level n are 2**n wide.
 LOWEST_LEVEL = -20
 
+#: About how many polygons of a grid cell are compared with its points in one task.
+POLYGONS_PER_GROUP = 1000
+
 
 def _level(geom: str, grow: float) -> Column:
     """The lowest level whose cells are at least as wide as the grown box."""
@@ -173,6 +181,137 @@ def near_point_pairs(
     )
 
 
+def points_near(
+    polys: DataFrame,
+    poly_id: str,
+    points: DataFrame,
+    point_id: str,
+    x: str,
+    y: str,
+    distance: float,
+    poly_geom: str = "geom",
+    ids: str = "ids",
+) -> DataFrame:
+    """Every row of ``polys`` as its id and the ascending ids of the points
+    within ``distance`` of it.  Rows that share an id share their points.
+
+    Lists are built where polygons and points meet, so no row per pair is ever shuffled.
+    """
+    found = _near(polys, poly_id, points.where(F.col(point_id).isNotNull()), point_id, x, y, distance, poly_geom, True)
+    return found.select(F.col("_id").alias(poly_id), F.col("_near").alias(ids), F.explode(F.sequence(F.lit(1), "_rows"))).drop("col")
+
+
+def ids_near_points(
+    polys: DataFrame, poly_id: str, points: DataFrame, x: str, y: str, distance: float, poly_geom: str = "geom"
+) -> DataFrame:
+    """The ids of polygons with any point within ``distance``, each once.
+
+    A polygon's search ends at the first point found.
+    """
+    found = _near(polys, poly_id, points.withColumn("_any", F.lit(0)), "_any", x, y, distance, poly_geom, False)
+    return found.where(F.size("_near") > 0).select(F.col("_id").alias(poly_id))
+
+
+def _near(
+    polys: DataFrame, poly_id: str, points: DataFrame, point_id: str, x: str, y: str, distance: float, poly_geom: str, every: bool
+) -> DataFrame:
+    """``_id``, number of ``_rows`` and ids of ``_near`` points for each polygon id.
+
+    A grown box is no wider than a cell of its level, so it reaches from the
+    cell of its lower-left corner into the next ones at most.  The polygon goes
+    to that cell alone and each point to the four cells whose polygons may
+    reach it.  A crowded cell's polygons are dealt to several groups.
+    """
+    g = F.when(F.col(poly_id).isNotNull(), F.col(poly_geom))
+    shapes = polys.select(F.col(poly_id).alias("_id"), g.alias("_g")).groupBy("_id").agg(
+        F.count(F.lit(1)).cast("int").alias("_rows"),
+        F.collect_list("_g.parts").alias("_shapes"),
+        F.struct(*[f(f"_g.{c}").alias(c) for f, c in ((F.min, "xmin"), (F.min, "ymin"), (F.max, "xmax"), (F.max, "ymax"))]).alias("_box"),
+    )
+    cell = ["_n", "_i", "_j"]
+    index = lambda v: F.coalesce(F.floor(v / F.pow(F.lit(2.0), "_n")), F.lit(0))
+    # a little more than the distance, so that rounding never takes a box past the next cell
+    shapes = shapes.withColumn("_n", _level("_box", 1.001 * distance)).withColumns(
+        {"_i": index(F.col("_box.xmin") - distance), "_j": index(F.col("_box.ymin") - distance)}
+    )
+    cells = shapes.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / POLYGONS_PER_GROUP).alias("_groups"))
+    left = shapes.join(cells, cell).withColumn("_group", F.pmod(F.xxhash64("_id"), "_groups")).drop("_groups")
+    right = points.select(F.col(point_id).alias("_pid"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
+    right = right.dropna(subset=["_x", "_y"]).withColumn("_n", F.explode(cells.agg(F.collect_set("_n")).scalar()))
+    for c, v in (("_i", "_x"), ("_j", "_y")):
+        right = right.withColumn(c, F.explode(F.array(index(F.col(v)) - 1, index(F.col(v)))))
+    right = right.join(cells, cell).withColumn("_group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups") - 1))).drop("_groups")
+
+    id_type = right.schema["_pid"].dataType
+    schema = T.StructType([shapes.schema["_id"], shapes.schema["_rows"], T.StructField("_near", T.ArrayType(id_type))])
+
+    def match(polygons: pa.Table, near: pa.Table) -> pa.Table:
+        near = near.sort_by("_pid")  # places in this order stand for the ids
+        px, py = near["_x"].to_numpy(), near["_y"].to_numpy()
+        place = np.argsort(px, kind="stable")
+        px, py = px[place], py[place]
+        boxes = polygons["_box"].combine_chunks()
+        x0, y0, x1, y1 = (boxes.field(c).to_numpy(zero_copy_only=False).astype(float) for c in ("xmin", "ymin", "xmax", "ymax"))
+        first = np.searchsorted(px, x0 - distance, "left")
+        last = np.searchsorted(px, x1 + distance, "right")
+        lists = []
+        for k, shapes in enumerate(_shape_edges(polygons["_shapes"])):
+            rows = slice(first[k], last[k])
+            among = first[k] + np.flatnonzero((py[rows] >= y0[k] - distance) & (py[rows] <= y1[k] + distance))
+            if not every and len(among) > 64:  # points in the middle are the likeliest
+                middle = among[len(among) // 2 - 16 : len(among) // 2 + 16]
+                if any(_within(px[middle], py[middle], parts, distance).any() for parts in shapes):
+                    among = middle
+            hits = [place[among[_within(px[among], py[among], parts, distance)]] for parts in shapes] if len(among) else []
+            hits = np.sort(np.concatenate(hits)) if hits else np.zeros(0, np.int64)
+            lists.append(hits if every else hits[:1])
+        offsets = np.cumsum([0] + [len(h) for h in lists], dtype=np.int32)
+        ids = near["_pid"].combine_chunks().take(pa.array(np.concatenate(lists + [np.zeros(0, np.int64)]).astype(np.int64)))
+        return pa.table([polygons["_id"], polygons["_rows"], pa.ListArray.from_arrays(pa.array(offsets), ids)], names=["_id", "_rows", "_near"])
+
+    keys = [*cell, "_group"]
+    # points of cells without polygons are gone, so every group has polygons
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(match, schema)
+
+
+def _shape_edges(column: pa.ChunkedArray) -> Iterator[list[list[np.ndarray]]]:
+    """For each row its shapes, each a list of parts, each part the (4, n) ends ``ax, ay, bx, by`` of its edges."""
+    array, bounds = column.combine_chunks(), []
+    for _ in range(4):  # shapes of a row, parts of a shape, rings of a part, vertices of a ring
+        bounds.append(array.offsets.to_numpy())
+        array = array.values
+    shapes, parts, rings, ends = bounds
+    xy = np.stack([array.field(c).to_numpy(zero_copy_only=False) for c in ("x", "y")])
+
+    def edges(part: int) -> np.ndarray:
+        a, b = rings[part], rings[part + 1]
+        ring = xy[:, ends[a] : ends[b]]
+        both = np.concatenate([ring[:, :-1], ring[:, 1:]])
+        return both if b - a < 2 else np.delete(both, ends[a + 1 : b] - ends[a] - 1, axis=1)
+
+    for row in range(len(shapes) - 1):
+        yield [[edges(p) for p in range(parts[s], parts[s + 1])] for s in range(shapes[row], shapes[row + 1])]
+
+
+def _within(px: np.ndarray, py: np.ndarray, parts: list[np.ndarray], distance: float) -> np.ndarray:
+    """Which points are inside a polygon or within ``distance`` of it, as ``geom.within_distance`` decides."""
+    found = np.zeros(len(px), dtype=bool)
+    step = max(1, 2**18 // max(1, len(px)))
+    for part in parts:
+        odd = np.zeros(len(px), dtype=bool)
+        for s in range(0, part.shape[1], step):
+            ax, ay, bx, by = part[:, s : s + step, None]
+            dx, dy, rx, ry = bx - ax, by - ay, px - ax, py - ay
+            len2 = dx * dx + dy * dy
+            t = np.clip((rx * dx + ry * dy) / np.where(len2 == 0, 1.0, len2), 0.0, 1.0)
+            qx, qy = ax + np.where(len2 == 0, 0.0, t) * dx - px, ay + np.where(len2 == 0, 0.0, t) * dy - py
+            found |= (qx * qx + qy * qy <= distance * distance).any(axis=0)
+            crossed = ((ay > py) != (by > py)) & ((dx * ry - rx * dy > 0) == (by > ay))
+            odd ^= np.count_nonzero(crossed, axis=0) % 2 == 1
+        found |= odd
+    return found
+
+
 def near_polygon_pairs(
     left: DataFrame,
     left_id: str,

@@ -59,12 +59,11 @@ def assault_free_parcels(spark: SparkSession, root: str, distance: float = 1000.
 
 def parcel_assault_matches(spark: SparkSession, root: str, distance: float = 1000.0) -> DataFrame:
     """For each parcel, the ascending list of assaults within ``distance`` feet."""
-    pairs = _assault_pairs(spark, root, distance)
-    lists = pairs.groupBy("parcel_id").agg(F.sort_array(F.collect_list("incident_id")).alias("ids"))
-    parcels = read_layer(spark, root, "parcels").select("parcel_id")
-    j = parcels.join(lists, "parcel_id", "left")
-    ids = F.coalesce(F.col("ids"), F.array().cast("array<bigint>"))
-    return j.select("parcel_id", ids.alias("incident_ids"), F.size(ids).alias("matches"))
+    parcels = read_layer(spark, root, "parcels")
+    lists = SP.points_near(
+        parcels, "parcel_id", assault_points(spark, root), "incident_id", "x", "y", distance, ids="incident_ids"
+    )
+    return lists.withColumn("matches", F.size("incident_ids"))
 
 
 def parcel_station_access(spark: SparkSession, root: str) -> DataFrame:

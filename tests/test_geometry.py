@@ -264,3 +264,29 @@ def test_validity_of_rings_and_parts(spark):
     df = layer(spark, list(enumerate(valid + invalid)))
     got = [r.reason for r in df.select("id", validity_reason("geom").alias("reason")).orderBy("id").collect()]
     assert got[: len(valid)] == [None] * len(valid) and None not in got[len(valid) :]
+
+
+def test_points_near_equal_brute_force_in_crowded_cells(spark, monkeypatch):
+    monkeypatch.setattr(SP, "POLYGONS_PER_GROUP", 7)
+    rng = np.random.default_rng(5)
+    rects = []
+    for i in range(80):
+        x, y = rng.uniform(-300, 300, 2)
+        w, h = 10.0 ** rng.uniform(-1, 2.5, 2)
+        outer = [(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)]
+        hole = [(x + w * a, y + h * b) for a, b in ((0.1, 0.1), (0.1, 0.9), (0.9, 0.9), (0.9, 0.1), (0.1, 0.1))]
+        rects.append((i, poly(outer, hole) if i % 2 else poly(outer)))
+    rects += [rects[3], (200, None), (201, poly([(9000, 9000), (9001, 9000), (9001, 9001), (9000, 9000)]))]
+    polys = layer(spark, rects)
+    pts = [(i, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(-400, 400, (500, 2)))] + [(900, None, 1.0)]
+    points = spark.createDataFrame(pts, "pid int, x double, y double")
+
+    want = {i: set() for i, _ in rects}
+    for r in polys.crossJoin(points).where(G.within_distance("geom", "x", "y", 20.0)).select("id", "pid").collect():
+        want[r.id].add(r.pid)
+    got = SP.points_near(polys, "id", points, "pid", "x", "y", 20.0).collect()
+    assert sorted(r.id for r in got) == sorted(i for i, _ in rects)
+    # a polygon listed twice meets every point twice, as in a join
+    assert all(r.ids == sorted(list(want[r.id]) * (2 if r.id == 3 else 1)) for r in got)
+    near = [r.id for r in SP.ids_near_points(polys, "id", points, "x", "y", 20.0).collect()]
+    assert sorted(near) == sorted(i for i, found in want.items() if found)
