@@ -134,8 +134,8 @@ def proximity_filter(
     layer: DataFrame, fid: str, points: DataFrame, point_id: str, x: str, y: str, distance: float, keep: bool
 ) -> DataFrame:
     """Features with (``keep``) or without (not ``keep``) a point within
-    ``distance``: a distance join on grid cells, then a semi or anti join."""
-    near = SP.near_point_pairs(layer, fid, points, point_id, x, y, distance).select(fid)
+    ``distance``: a search in grid cells, then a semi or anti join."""
+    near = SP.ids_near_points(layer, fid, points, x, y, distance)
     return layer.join(near, fid, "left_semi" if keep else "left_anti")
 
 

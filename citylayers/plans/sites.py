@@ -44,17 +44,11 @@ def parcels_touching_parks(spark: SparkSession, root: str) -> DataFrame:
     return parcels.select("parcel_id").join(hit, "parcel_id", "left_semi")
 
 
-def _assault_pairs(spark: SparkSession, root: str, distance: float) -> DataFrame:
-    parcels = read_layer(spark, root, "parcels")
-    return SP.near_point_pairs(
-        parcels, "parcel_id", assault_points(spark, root), "incident_id", "x", "y", distance
-    )
-
-
 def assault_free_parcels(spark: SparkSession, root: str, distance: float = 1000.0) -> DataFrame:
     """Parcels with no assault within ``distance`` feet."""
-    parcels = read_layer(spark, root, "parcels").select("parcel_id")
-    return parcels.join(_assault_pairs(spark, root, distance), "parcel_id", "left_anti")
+    parcels = read_layer(spark, root, "parcels")
+    near = SP.ids_near_points(parcels, "parcel_id", assault_points(spark, root), "x", "y", distance)
+    return parcels.select("parcel_id").join(near, "parcel_id", "left_anti")
 
 
 def parcel_assault_matches(spark: SparkSession, root: str, distance: float = 1000.0) -> DataFrame:
@@ -145,10 +139,7 @@ def select_sites(
     )
     parks = read_layer(spark, root, "parks")
     band = L.band_ids(screened.select("parcel_id", "geom"), parks, inner, outer)
-    near_assault = SP.near_point_pairs(
-        screened.select("parcel_id", "geom"), "parcel_id", assault_points(spark, root),
-        "incident_id", "x", "y", assault_distance,
-    ).select("parcel_id")
+    near_assault = SP.ids_near_points(screened, "parcel_id", assault_points(spark, root), "x", "y", assault_distance)
     sites = (
         screened.join(band, "parcel_id", "left_semi")
         .join(near_assault, "parcel_id", "left_anti")
