@@ -28,8 +28,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 import struct
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +75,8 @@ PRJ_NAMES = {
 
 DEFAULT_RECORDS_PER_PARTITION = 200_000
 DEFAULT_RECORDS_PER_FILE = 1_000_000
+# records turned into Python objects at a time, however many a file or task has
+RECORDS_AT_A_TIME = 5_000
 
 
 # ------------------------------------------------------------------ files
@@ -443,10 +447,11 @@ class _Reader(DataSourceReader):
         return out or [RecordRange(None, None, 0, 0, "latin-1")]
 
     def read(self, partition: RecordRange) -> Iterator[pa.RecordBatch]:
-        r = partition
+        for start, stop in _ranges(partition.stop - partition.start, RECORDS_AT_A_TIME):
+            yield self._batch(replace(partition, start=partition.start + start, stop=partition.start + stop))
+
+    def _batch(self, r: RecordRange) -> pa.RecordBatch:
         n = r.stop - r.start
-        if n <= 0:
-            return
         names = [f.name for f in self.schema.fields if f.name != "geom" or not self.with_geom]
         cols: dict = {}
         live = np.ones(n, dtype=bool)
@@ -474,7 +479,7 @@ class _Reader(DataSourceReader):
                 a = pa.concat_arrays([a, pa.nulls(n - len(a), arrow_t)])
             arrays.append(a)
         batch = pa.RecordBatch.from_arrays(arrays, [f.name for f in self.schema.fields])
-        yield batch.filter(pa.array(live))
+        return batch.filter(pa.array(live))
 
     @staticmethod
     def _shapes(r: RecordRange) -> list:
@@ -625,9 +630,12 @@ def dbf_bytes(table: pa.Table, fields: list[tuple[str, str, str, int, int]]) ->
         struct.pack("<11sc4xBB14x", name.encode("ascii"), kind.encode("ascii"), width, dec)
         for _, name, kind, width, dec in fields
     )
-    blocks = [np.full((n, 1), 0x20, dtype=np.uint8)]
-    blocks += [_cells(table.column(c), kind, width) for c, _, kind, width, _ in fields]
-    body = np.hstack(blocks).tobytes() if n else b""
+    body = bytearray()
+    for start, stop in _ranges(n, RECORDS_AT_A_TIME):
+        rows = table.slice(start, stop - start)
+        blocks = [np.full((stop - start, 1), 0x20, dtype=np.uint8)]
+        blocks += [_cells(rows.column(c), kind, width) for c, _, kind, width, _ in fields]
+        body += np.hstack(blocks).tobytes()
     return head + desc + b"\x0d" + body + b"\x1a"
 
 
@@ -660,26 +668,25 @@ def _shp_header(stype: int, length_bytes: int, box) -> bytes:
     return struct.pack(">i20xi", 9994, length_bytes // 2) + struct.pack("<ii4d32x", 1000, stype, *box)
 
 
-def shapefile_bytes(geoms: list) -> tuple[bytes, bytes]:
-    """(.shp, .shx) contents for a list of geometry dicts."""
-    recs = [_shape_bytes(g) for g in geoms]
-    types = {t for t, _ in recs if t != NULL_SHAPE}
-    if len(types) > 1:
-        raise ValueError("a shapefile holds one kind of shape; split points, lines and polygons")
-    stype = types.pop() if types else NULL_SHAPE
-    boxes = [(g["xmin"], g["ymin"], g["xmax"], g["ymax"]) for g in geoms if g is not None]
-    b = np.array(boxes, dtype=np.float64).reshape(-1, 4)
-    box = (b[:, 0].min(), b[:, 1].min(), b[:, 2].max(), b[:, 3].max()) if len(b) else (0.0,) * 4
+def shapefile_bytes(geoms: Iterable[dict | None]) -> tuple[bytes, bytes]:
+    """(.shp, .shx) contents for geometry dicts, taken one after the other."""
+    types, boxes = set(), array("d")
     shp, shx = bytearray(), bytearray()
     offset = 100
-    for i, (_, content) in enumerate(recs, start=1):
+    for i, g in enumerate(geoms, start=1):
+        shape_type, content = _shape_bytes(g)
+        if g is not None:
+            types.add(shape_type)
+            boxes.extend((g["xmin"], g["ymin"], g["xmax"], g["ymax"]))
         shp += struct.pack(">ii", i, len(content) // 2) + content
         shx += struct.pack(">ii", offset // 2, len(content) // 2)
         offset += 8 + len(content)
-    return (
-        _shp_header(stype, 100 + len(shp), box) + bytes(shp),
-        _shp_header(stype, 100 + len(shx), box) + bytes(shx),
-    )
+    if len(types) > 1:
+        raise ValueError("a shapefile holds one kind of shape; split points, lines and polygons")
+    stype = types.pop() if types else NULL_SHAPE
+    b = np.array(boxes).reshape(-1, 4)
+    box = (b[:, 0].min(), b[:, 1].min(), b[:, 2].max(), b[:, 3].max()) if len(b) else (0.0,) * 4
+    return _shp_header(stype, 100 + len(shp), box) + shp, _shp_header(stype, 100 + len(shx), box) + shx
 
 
 @dataclass
@@ -743,7 +750,9 @@ class _Writer(DataSourceArrowWriter):
         fields = _dbf_fields(self.schema, self.with_geom, widths)
         files = {".dbf": dbf_bytes(table, fields), ".cpg": b"UTF-8"}
         if self.with_geom:
-            shp, shx = shapefile_bytes(table.column("geom").to_pylist())
+            column = table.column("geom")
+            blocks = (column.slice(a, b - a).to_pylist() for a, b in _ranges(len(column), RECORDS_AT_A_TIME))
+            shp, shx = shapefile_bytes(chain.from_iterable(blocks))
             files.update({".shp": shp, ".shx": shx, ".prj": self.crs_wkt.encode("ascii")})
         for ext, data in files.items():
             with fs.open_output_stream(stem + ext) as out:

@@ -150,3 +150,20 @@ def test_empty_layer_round_trip(spark, out_dir):
     SH.write_shapefiles(parks.coalesce(1), path)
     back = SH.read_shapefiles(spark, path)
     assert back.count() == 0 and "park_id" in back.columns
+
+
+def test_records_are_handled_in_small_blocks(spark, out_dir, monkeypatch):
+    parcels = read_layer(spark, data_dir("sf0.001"), "parcels").limit(50).toArrow()
+    sizes = []
+    shapes, cells = SH.geometry_array, SH._cells
+    monkeypatch.setattr(SH, "RECORDS_AT_A_TIME", 8)
+    monkeypatch.setattr(SH, "geometry_array", lambda s: sizes.append(len(s)) or shapes(s))
+    monkeypatch.setattr(SH, "_cells", lambda column, *kind: sizes.append(len(column)) or cells(column, *kind))
+    schema = read_layer(spark, data_dir("sf0.001"), "parcels").schema
+    writer = SH._Writer({"path": out_dir}, schema, True)
+    writer._write_set(SH._fs(out_dir)[0], f"{out_dir}/part", parcels)
+    reader = SH._Reader([f"{out_dir}/part.shp"], SH._schema([f"{out_dir}/part.dbf"], True), True, 1000, None)
+    batches = [b for p in reader.partitions() for b in reader.read(p)]
+    assert [v for b in batches for v in b["parcel_id"].to_pylist()] == parcels["parcel_id"].to_pylist()
+    assert [v for b in batches for v in b["geom"].to_pylist()] == parcels["geom"].to_pylist()
+    assert max(sizes) == 8
