@@ -112,7 +112,16 @@ def test_near_repeats_match_all_pairs(spark, odd, out_dir, spread):
     assert spread is None or want
 
 
-def test_owners_draw_the_violations_in_their_lots(spark, odd):
+def test_owners_draw_the_violations_in_their_lots(spark, odd, out_dir):
+    # the tables with one more violation, made up for the test, in the middle of a lot
+    os.symlink(f"{odd}/tax_lots.parquet", f"{out_dir}/tax_lots.parquet")
+    lot = read_layer(spark, odd, "tax_lots").where("geom is not null").orderBy("lot_id").limit(1)
+    lng, lat = C.lcc_inverse(*((F.col(f"geom.{v}min") + F.col(f"geom.{v}max")) / 2 for v in "xy"))
+    lng, lat = lot.select(lng, lat).first()
+    known = read_layer(spark, odd, "code_violations")
+    added = known.limit(1).withColumns({"violationnumber": F.lit("made-up"), "lng": F.lit(lng), "lat": F.lit(lat)})
+    known.unionByName(added).write.parquet(f"{out_dir}/code_violations.parquet")
+    odd = out_dir
     lots = defaultdict(list)
     for r in read_layer(spark, odd, "tax_lots").collect():
         lots[" ".join((r.owner_name or "").upper().split()) or None].append(r.geom)
