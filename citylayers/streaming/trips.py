@@ -2,8 +2,8 @@
 
 Both jobs read the feed with Structured Streaming's file source and write
 with ``foreachBatch`` into partitioned Parquet tables on shared storage.  The
-target table is its own de-duplication state: each micro-batch anti-joins its
-rows against the days of the table that it touches and appends only what is
+target table is its own de-duplication state: each micro-batch compares its
+rows with the days of the table that it touches and appends only what is
 new.  A micro-batch takes files up to a total size, so a backlog of many small
 files is read in a few batches, and each batch gathers a day's rows before it
 writes them, so the table grows by a few files per day and batch.  Spark's file commit protocol makes each append all-or-nothing,
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -26,20 +26,35 @@ from ..plans.bikeshare import TRIP_COLUMNS, normalize_bike_type
 from ..storage import output_path, table_path
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame:
+def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def new_rows(batch: DataFrame, path: str, keys: list[str], partition: str) -> DataFrame:
+    """One row per value of ``keys`` that is in ``batch`` and not yet in the table.
+
+    The keys on record travel with the batch, sorted by ``partition`` first, so
+    a single shuffle and sort bring together a row's copies in the batch, its
+    record in the table and the other rows of its file.
+    """
+    rows = batch.withColumn("_recorded", F.lit(False))
+    table = _existing(batch.sparkSession, path, batch.schema)
+    if table is not None:
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
+        recorded = table.where(F.col(partition).isin(touched)).select(*keys, F.lit(True).alias("_recorded"))
+        rows = rows.unionByName(recorded, allowMissingColumns=True)
+    order = [partition, *(k for k in keys if k != partition)]
+    copies = Window.partitionBy(*order).orderBy(F.desc("_recorded"))
+    first = rows.repartitionByRange(*order).withColumn("_copy", F.row_number().over(copies))
+    return first.where("_copy = 1 AND NOT _recorded").select(*batch.columns)
 
 
 def append_new(batch: DataFrame, path: str, keys: list[str], partition: str) -> None:
     """Append the rows of ``batch`` whose ``keys`` are not yet in the table."""
-    rows = batch.dropDuplicates(keys)
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
-    current = _existing(batch.sparkSession, path, rows.schema).where(F.col(partition).isin(touched))
-    new = rows.join(current.select(*keys), keys, "left_anti")
-    new.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+    new_rows(batch, path, keys, partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def trip_feed(spark: SparkSession, root: str, batch_bytes: int = 2**30) -> DataFrame:

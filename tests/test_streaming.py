@@ -31,6 +31,19 @@ def test_replayed_batch_is_idempotent(spark, out_dir):
     assert spark.read.parquet(table).count() == 2
 
 
+def test_new_rows_are_found_in_one_shuffle(spark, out_dir):
+    rows = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, "b", "y")], "id long, day string, note string")
+    table = f"{out_dir}/t"
+    for expected in [[(1, "a", "x"), (2, "b", "y")], [(3, "b", "z")]]:
+        new = ST.new_rows(rows, table, ["day", "id"], "day")
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Aggregate" not in plan and "Join" not in plan
+        assert sorted(tuple(r) for r in new.collect()) == expected
+        ST.append_new(rows, table, ["day", "id"], "day")
+        rows = rows.unionByName(spark.createDataFrame([(3, "b", "z")], rows.schema))
+    assert spark.read.parquet(table).count() == 3
+
+
 def test_hourly_flows_rerun_is_stable(spark, out_dir):
     root = data_dir("sf0.001")
     a = {tuple(r) for r in ST.hourly_station_flows(spark, root, out_dir=out_dir).collect()}
