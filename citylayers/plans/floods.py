lot_flood_exposure: project the tax lots once

Symptom: lot_flood_exposure spent most of its CPU time taking lot shapes from feet to degrees, over and over.
Evidence: with 100,000 lots the stage that tags lots by flood took 17 CPU s and the one that looks up their grid levels 6 of about 36 in the JVM; both scanned the lots again and repeated the projection.
Fix: the projected lots are kept once in the checkpoint folder, and the zone joins and the flood join all read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 893 -> 611 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.11 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 3102 -> 1536 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.64 GB, longest task 77 -> 21 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 870 -> 594 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.11 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 172 -> 135 MB.

@@ -355,7 +355,10 @@ def _lot_exposure(
 
 def lot_flood_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Allocated population on residential lots inside and outside the plain."""
-    out = _lot_exposure(allocation_rows(spark, root), spark, root, ["pop"])
+    # the zone joins and the flood join read the same projected lots: project every vertex once
+    lots_deg = C.with_crs(cut_lineage(lots_in_degrees(spark, root).select("lot_id", "geom")), C.NAD83)
+    rows = allocation_rows(spark, root, lots_deg=lots_deg)
+    out = _lot_exposure(rows, spark, root, ["pop"], lots_deg)
     return out.where(F.col("pop_rows") > 0).select(
         "flood_plain", F.col("pop_bg_dasym").alias("pop_bg_dasym"), F.col("pop_tract_dasym").alias("pop_tract_dasym")
     )
