split_residential: test intersections by vertices first

Symptom: split_residential spent most of its JVM time deciding which lots and census zones intersect.
Evidence: the two stages that join 100,000 lots with block groups and tracts took 10 of 16 JVM CPU s; every edge of a lot was held against every edge of its zone, whose list of edges was built again for each of them, before the test asked whether the lot lies inside.
Fix: the first vertices of the rings are tested first, which settles most pairs; edges are compared only for the rest, by their boxes first, and the list is built once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 528 -> 542 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 1574 -> 1237 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 578 -> 536 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -301,7 +301,8 @@ def segments_meet(e, f) -> Column:
         & (F.least(e["ay"], e["by"]) <= F.greatest(f["ay"], f["by"]))
         & (F.least(f["ay"], f["by"]) <= F.greatest(e["ay"], e["by"]))
     )
-    return (o1 * o2 <= 0) & (o3 * o4 <= 0) & boxes
+    # most segments are apart, which their boxes tell at once
+    return boxes & (o1 * o2 <= 0) & (o3 * o4 <= 0)
 
 
 def segments_cross(e, f) -> Column:
@@ -326,17 +327,17 @@ def boxes_overlap(a, b, grow: float = 0.0) -> Column:
 def intersects(a, b) -> Column:
     """Closed regions (even-odd per part) share at least one point.
 
-    Either some pair of edges meets, or a ring of one lies inside the other;
-    probing the first vertex of every ring covers the second case.
+    Either a ring of one lies inside the other, which the first vertex of every
+    ring tells, or some pair of edges meets.  The vertices come first: they
+    settle most pairs, and each needs one look at the other's edges only.
     """
 
     def test(q):
         pa, pb = q["pa"], q["pb"]
-        ea, eb = F.flatten(pa), F.flatten(pb)
-        edges_meet = F.exists(ea, lambda e: F.exists(eb, lambda f: segments_meet(e, f)))
         a_in_b = F.exists(q["sa"], lambda v: _inside_by_part_edges(pb, v["x"], v["y"]))
         b_in_a = F.exists(q["sb"], lambda v: _inside_by_part_edges(pa, v["x"], v["y"]))
-        return edges_meet | a_in_b | b_in_a
+        edges_meet = let(F.flatten(pb), lambda eb: F.exists(F.flatten(pa), lambda e: F.exists(eb, lambda f: segments_meet(e, f))))
+        return a_in_b | b_in_a | edges_meet
 
     return boxes_overlap(a, b) & _bound(
         test, pa=part_edges(a), pb=part_edges(b), sa=ring_starts(a), sb=ring_starts(b)

@@ -86,6 +86,40 @@ def test_plus_sign_rectangles_intersect(spark):
     assert SP.intersecting_pairs(a, "id", b, "bid").count() == 1
 
 
+def with_null_part(shape):
+    return {**shape, "parts": shape["parts"] + [[None]]}
+
+
+def test_intersection_of_nested_touching_and_odd_shapes(spark):
+    big, small = [(0, 0), (9, 0), (9, 9), (0, 9), (0, 0)], [(4, 4), (5, 4), (5, 5), (4, 5), (4, 4)]
+    hole = [(3, 3), (6, 3), (6, 6), (3, 6), (3, 3)]
+    wide, tall = [(-1, 4), (10, 4), (10, 6), (-1, 6), (-1, 4)], [(4, -1), (6, -1), (6, 10), (4, 10), (4, -1)]
+    low, high = [(0, 0), (9, 0), (0, 9), (0, 0)], [(9, 9), (9, 1), (1, 9), (9, 9)]
+    cases = [
+        (poly(small), poly(big), True),
+        (poly(SQUARE_A), poly(SQUARE_B), True),  # share an edge
+        (poly(small), poly(big, hole), False),
+        (poly(hole), poly(big, small), True),
+        (poly(wide), poly(tall), True),  # neither holds a vertex of the other
+        (poly(low), poly(high), False),  # only their boxes overlap
+        (poly(small), with_null_part(poly(big)), True),
+        (poly(wide), with_null_part(poly(tall)), False),  # edges of a shape with a missing ring are unknown
+        (None, poly(big), False),
+    ]
+    g = G.GEOM.simpleString()
+    df = spark.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(cases)], f"id int, a {g}, b {g}")
+    for a, b in ("ab", "ba"):
+        found = df.select("id", G.intersects(a, b).alias("met")).orderBy("id").collect()
+        assert [r.met for r in found] == [met for *_, met in cases]
+
+
+def test_a_shape_within_another_needs_no_look_at_pairs_of_edges(spark, monkeypatch):
+    monkeypatch.setattr(G, "segments_meet", lambda e, f: F.raise_error(F.lit("edges were compared")).cast("boolean"))
+    a = layer(spark, [(1, poly([(1, 1), (2, 1), (2, 2), (1, 2), (1, 1)]))])
+    b = layer(spark, [(2, poly([(0, 0), (9, 0), (9, 9), (0, 9), (0, 0)]))]).withColumnRenamed("id", "bid")
+    assert SP.intersecting_pairs(a, "id", b, "bid").count() == 1
+
+
 def test_bowtie_repairs_to_two_triangles(spark):
     df = layer(spark, [(1, poly(BOWTIE)), (2, poly(SQUARE_A))])
     reasons = {r.id: r.reason for r in df.select("id", validity_reason("geom").alias("reason")).collect()}
